@@ -134,8 +134,10 @@ def interpolated_readings(typed: DataFrame, roles: DataFrame, frame: RunFrame) -
     aggs = []
     for role in numeric:
         keep = (F.col("signal") == role) & F.col("value").isNotNull()
-        aggs.append(F.max(F.when(keep, F.struct("ts", "value"))).alias(f"{role}_last"))
-        aggs.append(F.min(F.when(keep, F.struct("ts", "value"))).alias(f"{role}_first"))
+        last = F.struct("ts", (-F.col("seq")).alias("nseq"), "value")
+        first = F.struct("ts", "seq", "value")
+        aggs.append(F.max(F.when(keep, last)).alias(f"{role}_last"))
+        aggs.append(F.min(F.when(keep, first)).alias(f"{role}_first"))
     aggs.append(F.max(latest_sample(F.col("signal") == "gcas")).alias("gcas_last"))
     aggs.append(F.max(is_numeric_value).alias("has_value"))
     slotted = samples.where(is_numeric_value | (F.col("signal") == "gcas")).groupBy(
