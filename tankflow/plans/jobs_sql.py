@@ -311,24 +311,17 @@ def _neighbours(col: str) -> str:
 
 _FILLED = ["level", "temp", "density", "kilos", "level_prev", "level_roc", "discharge_pct"]
 
-# Lab readings of every listed tank for each UTC day of the window, then the
-# per-run chain: pumps, lag, fill, cycles, capacity and phases.
-DAILY_CHAIN_CTE = f"""
-{TYPED_SAMPLES_CTE}, {ROLES_CTE},
-listed AS (
-  SELECT c.tank, c.extra_pumps, c.list_position FROM tank_config c
-  WHERE c.tank IN (SELECT tank FROM tank_catalog)
-),
-days AS (
-  SELECT CAST(unnest(generate_series(DATE '2026-02-25', DATE '2026-03-03', INTERVAL 1 DAY)) AS DATE) AS day
-),
+# Readings sources of the per-run chain.  Each defines ``lab(tank, day, ts,
+# level, temp, density, kilos, gcas, pump, discharge_pct, bad)`` with one row
+# per run row (``day`` keys the run) and ``pump_held(tank, day, ts, pump_pos,
+# state)`` with each extra pump's state at those rows before filling.
+LAB_DAILY_SOURCE = f"""
 day_grid AS (
   SELECT day, unnest(generate_series(CAST(day AS TIMESTAMP),
                                      CAST(day AS TIMESTAMP) + INTERVAL 86399 SECOND,
                                      INTERVAL 120 SECOND)) AS g
   FROM days
 ),
-run_roles AS (SELECT r.* FROM usable_roles r WHERE r.tank IN (SELECT tank FROM listed)),
 role_samples AS (
   SELECT r.tank, r.signal, CAST(d.ts AS DATE) AS day, d.ts, d.value, d.value_text, d.quality, d.bad_text
   FROM dedup d JOIN run_roles r ON d.tag = r.tag
@@ -356,11 +349,6 @@ lab AS (
     coalesce(bool_or(signal <> 'gcas' AND quality <> 0 AND bad_text), false) AS bad
   FROM held GROUP BY tank, day, g
 ),
-pump_list AS (
-  SELECT l.tank, i - 1 AS pump_pos, string_split(l.extra_pumps, ', ')[i] AS pump_tag
-  FROM listed l, generate_series(1, len(string_split(l.extra_pumps, ', '))) AS gs(i)
-  WHERE l.extra_pumps IS NOT NULL
-),
 pump_samples AS (
   SELECT d.tag, CAST(d.ts AS DATE) AS day, d.ts, CASE WHEN d.quality <> 0 THEN d.value END AS state
   FROM dedup d WHERE d.tag IN (SELECT pump_tag FROM pump_list) AND d.ts BETWEEN {SPAN_START} AND {SPAN_END}
@@ -372,7 +360,28 @@ pump_held AS (
   SELECT c.tank, c.day, c.ts, c.pump_pos, s.state
   FROM pump_cells c ASOF LEFT JOIN pump_samples s
     ON c.pump_tag = s.tag AND c.day = s.day AND c.ts >= s.ts
+)"""
+
+
+def _chain(source: str) -> str:
+    """The per-run chain over a readings source: pumps, lag, fill, cycles,
+    capacity, phases and the report measures (``audited``)."""
+    return f"""
+{TYPED_SAMPLES_CTE}, {ROLES_CTE},
+listed AS (
+  SELECT c.tank, c.extra_pumps, c.list_position FROM tank_config c
+  WHERE c.tank IN (SELECT tank FROM tank_catalog)
+),
+pump_list AS (
+  SELECT l.tank, i - 1 AS pump_pos, string_split(l.extra_pumps, ', ')[i] AS pump_tag
+  FROM listed l, generate_series(1, len(string_split(l.extra_pumps, ', '))) AS gs(i)
+  WHERE l.extra_pumps IS NOT NULL
+),
+run_roles AS (SELECT r.* FROM usable_roles r WHERE r.tank IN (SELECT tank FROM listed)),
+days AS (
+  SELECT CAST(unnest(generate_series(DATE '2026-02-25', DATE '2026-03-03', INTERVAL 1 DAY)) AS DATE) AS day
 ),
+{source},
 pump_filled AS (
   SELECT tank, day, ts, CAST(trunc(coalesce(
       last_value(state IGNORE NULLS) OVER (PARTITION BY tank, day, pump_pos ORDER BY ts
@@ -485,6 +494,9 @@ audited AS (
   FROM measured2
 )"""
 
+
+DAILY_CHAIN_CTE = _chain(LAB_DAILY_SOURCE)
+
 _REPORT_COLUMNS = (
     "event_id, duration_label, first_ts, last_ts, level_mean, level_min, level_max, temp_mean, "
     "temp_min, temp_max, seconds, total_volume, approx_rate, minutes, hours, quantity, "
@@ -568,3 +580,249 @@ SELECT t.tank, d.day, 'missing_tag' FROM (
 UNION ALL
 SELECT tank, day, 'bad_text' FROM lab GROUP BY tank, day HAVING bool_or(bad)
 """
+
+# The whole window as one run per tank: one grid, values held across midnight.
+LAB_SPAN_SOURCE = (
+    LAB_DAILY_SOURCE.replace("CAST(d.ts AS DATE) AS day", "DATE '2026-02-25' AS day")
+    .replace(
+        """day_grid AS (
+  SELECT day, unnest(generate_series(CAST(day AS TIMESTAMP),
+                                     CAST(day AS TIMESTAMP) + INTERVAL 86399 SECOND,
+                                     INTERVAL 120 SECOND)) AS g
+  FROM days
+)""",
+        f"""day_grid AS (
+  SELECT DATE '2026-02-25' AS day, unnest(generate_series({SPAN_START}, {SPAN_END}, INTERVAL 120 SECOND)) AS g
+)""",
+    )
+)
+
+RAW_SOURCE = f"""
+good AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tag, ts ORDER BY seq) AS rn FROM typed
+    WHERE quality = 3 AND ts BETWEEN {SPAN_START} AND {SPAN_END})
+  WHERE rn = 1
+),
+role_samples AS (
+  SELECT r.tank, r.signal, g.ts, g.value, g.value_text, g.quality, g.bad_text
+  FROM good g JOIN run_roles r ON g.tag = r.tag
+),
+lab AS (
+  SELECT tank, CAST(ts AS DATE) AS day, ts,
+    max(CASE WHEN signal = 'level' THEN value END) AS level,
+    max(CASE WHEN signal = 'temp' THEN value END) AS temp,
+    max(CASE WHEN signal = 'density' THEN value END) AS density,
+    max(CASE WHEN signal = 'kilos' THEN value END) AS kilos,
+    max(CASE WHEN signal = 'gcas' THEN value_text END) AS gcas,
+    max(CASE WHEN signal = 'pump' THEN value END) AS pump,
+    max(CASE WHEN signal = 'discharge' THEN value END) AS discharge_pct,
+    coalesce(bool_or(signal <> 'gcas' AND bad_text), false) AS bad
+  FROM role_samples GROUP BY tank, ts
+),
+pump_cells AS (
+  SELECT lab.tank, lab.day, lab.ts, p.pump_pos, p.pump_tag FROM lab JOIN pump_list p ON lab.tank = p.tank
+),
+pump_held AS (
+  SELECT c.tank, c.day, c.ts, c.pump_pos, g.value AS state
+  FROM pump_cells c LEFT JOIN good g ON g.tag = c.pump_tag AND g.ts = c.ts
+)"""
+
+PAYLOAD_SAMPLES_CTE = """
+unique_payloads AS (
+  SELECT tag, request_start, request_end, body, min(payload_id) AS payload_id, min(mode) AS mode
+  FROM tag_payloads GROUP BY tag, request_start, request_end, body
+),
+parsed_payloads AS (
+  SELECT payload_id, tag, mode, request_start, TRY_CAST(body AS JSON) AS j FROM unique_payloads
+),
+classified AS (
+  SELECT *, j IS NOT NULL AND json_type(j, '$.Data') = 'ARRAY' AND json_array_length(j, '$.Data') > 0 AS readable
+  FROM parsed_payloads
+),
+payload_items AS (
+  SELECT payload_id, tag, mode, CAST(i AS INTEGER) AS pos, (j -> '$.Data[0].Samples') -> ('$[' || i || ']') AS item
+  FROM classified,
+       generate_series(0, CAST(coalesce(json_array_length(j -> '$.Data[0].Samples'), 0) AS BIGINT) - 1) AS g(i)
+  WHERE readable
+),
+payload_typed AS (
+  SELECT payload_id, pos, tag, mode,
+    CASE WHEN regexp_full_match(item ->> 'TimeStamp', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z')
+         THEN try_strptime(substr(item ->> 'TimeStamp', 1, 19), '%Y-%m-%dT%H:%M:%S') END AS ts,
+    CASE WHEN regexp_full_match(trim(item ->> 'Value'), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(item ->> 'Value') AS DOUBLE) END AS value,
+    item ->> 'Value' AS value_text,
+    CAST(item ->> 'Quality' AS INTEGER) AS quality,
+    coalesce(trim(item ->> 'Value') <> ''
+      AND NOT regexp_full_match(trim(item ->> 'Value'), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+      AND NOT regexp_full_match(lower(trim(item ->> 'Value')), '[+-]?(nan|inf|infinity)'), false) AS bad_text
+  FROM payload_items
+),
+payload_first AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tag, ts ORDER BY payload_id, pos) AS rn
+    FROM payload_typed WHERE ts IS NOT NULL AND lower(mode) = 'lab')
+  WHERE rn = 1
+)"""
+
+PAYLOAD_SOURCE = f"""
+{PAYLOAD_SAMPLES_CTE},
+failed_days AS (
+  SELECT tag, CAST(request_start AS DATE) AS day FROM classified
+  GROUP BY tag, CAST(request_start AS DATE) HAVING NOT bool_or(readable)
+),
+failed_runs AS (
+  SELECT DISTINCT r.tank, f.day FROM run_roles r JOIN failed_days f ON r.tag = f.tag WHERE r.signal <> 'discharge'
+),
+role_samples AS (
+  SELECT r.tank, r.signal, p.ts, p.value, p.value_text, p.quality, p.bad_text
+  FROM payload_first p JOIN run_roles r ON p.tag = r.tag
+  WHERE p.ts BETWEEN {SPAN_START} AND {SPAN_END}
+),
+lab AS (
+  SELECT * FROM (
+    SELECT tank, CAST(ts AS DATE) AS day, ts,
+      max(CASE WHEN signal = 'level' AND quality <> 0 THEN value END) AS level,
+      max(CASE WHEN signal = 'temp' AND quality <> 0 THEN value END) AS temp,
+      max(CASE WHEN signal = 'density' AND quality <> 0 THEN value END) AS density,
+      max(CASE WHEN signal = 'kilos' AND quality <> 0 THEN value END) AS kilos,
+      max(CASE WHEN signal = 'gcas' AND quality <> 0 THEN value_text END) AS gcas,
+      max(CASE WHEN signal = 'pump' AND quality <> 0 THEN value END) AS pump,
+      max(CASE WHEN signal = 'discharge' AND quality <> 0 THEN value END) AS discharge_pct,
+      coalesce(bool_or(signal <> 'gcas' AND quality <> 0 AND bad_text), false) AS bad
+    FROM role_samples GROUP BY tank, ts) x
+  WHERE (tank, day) NOT IN (SELECT (tank, day) FROM failed_runs)
+),
+pump_cells AS (
+  SELECT lab.tank, lab.day, lab.ts, p.pump_pos, p.pump_tag FROM lab JOIN pump_list p ON lab.tank = p.tank
+),
+pump_held AS (
+  SELECT c.tank, c.day, c.ts, c.pump_pos, CASE WHEN p.quality <> 0 THEN p.value END AS state
+  FROM pump_cells c LEFT JOIN payload_first p ON p.tag = c.pump_tag AND p.ts = c.ts
+)"""
+
+RAW_MODE_EVENT_REPORT_SQL = f"""
+WITH {_chain(RAW_SOURCE)}
+SELECT {_REPORT_COLUMNS} FROM audited WHERE drop_reason IS NULL
+"""
+
+SPAN_EVENT_REPORT_SQL = f"""
+WITH {_chain(LAB_SPAN_SOURCE)}
+SELECT {_REPORT_COLUMNS} FROM audited WHERE drop_reason IS NULL
+"""
+
+PAYLOAD_EVENT_REPORT_SQL = f"""
+WITH {_chain(PAYLOAD_SOURCE)}
+SELECT {_REPORT_COLUMNS} FROM audited WHERE drop_reason IS NULL
+"""
+
+PAYLOAD_READINGS_SQL = f"""
+WITH {PAYLOAD_SAMPLES_CTE}, {ROLES_CTE},
+role_samples AS (
+  SELECT r.tank, r.signal, p.ts, p.value, p.value_text, p.quality
+  FROM payload_first p JOIN usable_roles r ON p.tag = r.tag
+)
+{_pivot('role_samples', 'CASE WHEN quality <> 0 THEN value END', 'CASE WHEN quality <> 0 THEN value_text END', 'tank, ts')}
+"""
+
+DAILY_TANK_REPORT_SQL = f"""
+WITH {DAILY_CHAIN_CTE}
+SELECT {_REPORT_COLUMNS}, CAST(a.run + 1 AS DATE) AS run_date, c.list_position AS tank_order
+FROM audited a LEFT JOIN tank_config c USING (tank)
+WHERE drop_reason IS NULL AND a.run = DATE '2026-03-01'
+"""
+
+REPORT_BACKFILL_SQL = f"""
+WITH {DAILY_CHAIN_CTE}
+SELECT {_REPORT_COLUMNS}, CAST(a.run + 1 AS DATE) AS run_date, c.list_position AS tank_order
+FROM audited a LEFT JOIN tank_config c USING (tank)
+WHERE drop_reason IS NULL
+"""
+
+# The refreshed report must equal the report over the whole table.
+LATE_SAMPLE_REFRESH_SQL = TANK_EVENT_REPORT_SQL
+
+SIGNAL_COMPLETENESS_SQL = f"""
+WITH {DAILY_CHAIN_CTE},
+all_present AS (
+  SELECT DISTINCT r.tank, CAST(d.ts AS DATE) AS day
+  FROM dedup d JOIN usable_roles r ON d.tag = r.tag
+  WHERE d.ts BETWEEN {SPAN_START} AND {SPAN_END}
+),
+all_cells AS (
+  SELECT p.tank, p.day, r.signal, dg.g
+  FROM all_present p JOIN usable_roles r ON p.tank = r.tank JOIN day_grid dg ON p.day = dg.day
+),
+all_held AS (
+  SELECT c.tank, c.day, c.signal, c.g, s.value, s.value_text, s.quality
+  FROM all_cells c ASOF LEFT JOIN (
+    SELECT r.tank, r.signal, CAST(d.ts AS DATE) AS day, d.ts, d.value, d.value_text, d.quality
+    FROM dedup d JOIN usable_roles r ON d.tag = r.tag WHERE d.ts BETWEEN {SPAN_START} AND {SPAN_END}) s
+    ON c.tank = s.tank AND c.signal = s.signal AND c.day = s.day AND c.g >= s.ts
+),
+filled_counts AS (
+  SELECT tank, day, signal,
+    count(CASE WHEN quality <> 0 THEN (CASE WHEN signal = 'gcas' THEN value_text ELSE CAST(value AS VARCHAR) END) END) AS n
+  FROM all_held GROUP BY ALL
+),
+listed_roles AS (SELECT * FROM roles WHERE signal <> 'discharge' OR tag IS NOT NULL),
+seen AS (SELECT DISTINCT tag, CAST(ts AS DATE) AS day FROM dedup)
+SELECT r.tank, r.signal, d.day, CAST(coalesce(f.n, 0) AS INTEGER) AS filled,
+  CASE WHEN r.tag IS NULL OR trim(r.tag) = '' THEN 'blank'
+       WHEN (r.tag, d.day) NOT IN (SELECT (tag, day) FROM seen) THEN 'no_samples'
+       ELSE 'ok' END AS status
+FROM listed_roles r CROSS JOIN days d
+LEFT JOIN filled_counts f ON f.tank = r.tank AND f.day = d.day AND f.signal = r.signal
+"""
+
+WIDE_UNPIVOT_SQL = f"""
+WITH {TYPED_SAMPLES_CTE}, {ROLES_CTE},
+chosen AS (
+  SELECT tank FROM tank_config WHERE tank IN (SELECT tank FROM tank_catalog)
+  ORDER BY list_position, tank LIMIT 3
+),
+good AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tag, ts ORDER BY seq) AS rn FROM typed
+    WHERE quality = 3 AND ts BETWEEN {SPAN_START} AND {SPAN_END})
+  WHERE rn = 1
+),
+role_samples AS (
+  SELECT r.tank, r.signal, g.ts, g.value, g.value_text
+  FROM good g JOIN usable_roles r ON g.tag = r.tag WHERE r.tank IN (SELECT tank FROM chosen)
+),
+raw AS ({_pivot('role_samples', 'value', 'value_text', 'tank, ts')}),
+times AS (SELECT DISTINCT ts FROM raw)
+SELECT c.tank, t.ts, r.level, r.temp, r.density, r.kilos, r.gcas, r.pump, r.discharge_pct
+FROM chosen c CROSS JOIN times t LEFT JOIN raw r ON r.tank = c.tank AND r.ts = t.ts
+"""
+
+POSITION_ALIGNED_READINGS_SQL = f"""
+WITH {TYPED_SAMPLES_CTE}, {ROLES_CTE},
+day_samples AS (
+  SELECT r.tank, r.role_pos, r.signal, d.ts,
+    CASE WHEN d.quality <> 0 THEN d.value END AS value,
+    CASE WHEN d.quality <> 0 THEN d.value_text END AS value_text,
+    row_number() OVER (PARTITION BY r.tank, r.role_pos ORDER BY d.ts) AS position
+  FROM dedup d JOIN roles r ON d.tag = r.tag
+  WHERE r.signal <> 'discharge' AND r.tag IS NOT NULL
+    AND d.ts BETWEEN TIMESTAMP '2026-03-01 00:00:00' AND TIMESTAMP '2026-03-01 23:59:59'
+),
+counts AS (SELECT tank, role_pos, count(*) AS n FROM day_samples GROUP BY ALL),
+bounds AS (
+  SELECT tank, arg_min(n, role_pos) AS n_rows, max(role_pos) AS ts_role FROM counts GROUP BY tank
+),
+positions AS (SELECT tank, unnest(generate_series(1, n_rows)) AS position, ts_role FROM bounds)
+SELECT p.tank, CAST(p.position AS INTEGER) AS position,
+  max(CASE WHEN s.role_pos = p.ts_role THEN s.ts END) AS ts,
+  max(CASE WHEN s.signal = 'level' THEN s.value END) AS level,
+  max(CASE WHEN s.signal = 'temp' THEN s.value END) AS temp,
+  max(CASE WHEN s.signal = 'density' THEN s.value END) AS density,
+  max(CASE WHEN s.signal = 'kilos' THEN s.value END) AS kilos,
+  max(CASE WHEN s.signal = 'gcas' THEN s.value_text END) AS gcas,
+  max(CASE WHEN s.signal = 'pump' THEN s.value END) AS pump,
+  CAST(NULL AS DOUBLE) AS discharge_pct
+FROM positions p LEFT JOIN day_samples s ON s.tank = p.tank AND s.position = p.position
+GROUP BY p.tank, p.position
+"""

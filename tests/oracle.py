@@ -49,6 +49,8 @@ def compare(spark_df, root: str, sql: str, keys: list[str], rel: float = 1e-7) -
     if len(got) != len(want):
         problems.append(f"row counts differ: spark {len(got)} vs duckdb {len(want)}")
     def keyed(frame):
+        if frame.empty:
+            return frame.assign(_k=pd.Series(dtype=str)).set_index("_k")
         k = frame[keys].astype(str).agg("|".join, axis=1)
         return frame.assign(_k=k).set_index("_k")
     g, w = keyed(got), keyed(want)
