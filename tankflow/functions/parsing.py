@@ -1,7 +1,9 @@
 """Column functions that type the historian's text fields.
 
 All of them are plain Spark SQL expressions, so they run inside whole-stage
-code generation with no Python in the hot path.
+code generation with no Python in the hot path.  Each takes the SQL text of
+its input (a column name or expression) and returns a Column; the ``*_sql``
+forms return the SQL text itself, for composing larger expressions.
 """
 
 from __future__ import annotations
@@ -17,61 +19,85 @@ DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 NON_FINITE_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
 
 
-def strip_text(text: Column) -> Column:
+def _quote(pattern: str) -> str:
+    """A SQL string literal holding ``pattern`` (backslashes escaped)."""
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def strip_text_sql(text: str) -> str:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return f"regexp_replace({text}, {_quote(r'^\s+|\s+$')}, '')"
+
+
+def sample_time_sql(text: str) -> str:
+    parts = ", ".join(
+        f"CAST(substring({text}, {pos}, {length}) AS INT)"
+        for pos, length in [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+    )
+    return f"CASE WHEN {text} RLIKE {_quote(ISO_UTC_TEXT)} THEN try_make_timestamp_ntz({parts}) END"
 
 
-def sample_time(text: Column) -> Column:
+def sample_time(text: str) -> Column:
     """ISO-8601 UTC text to a whole-second ``timestamp_ntz``.
 
     The fraction of a second is dropped, not rounded.  Null text, text of
     another shape and impossible dates give null.
     """
+    return F.expr(sample_time_sql(text))
 
-    def part(pos: int, length: int) -> Column:
-        return F.substring(text, pos, length).cast("int")
 
-    return F.when(
-        text.rlike(ISO_UTC_TEXT),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
+def numeric_value_sql(text: str) -> str:
+    body = strip_text_sql(text)
+    return (
+        f"CASE WHEN {body} RLIKE {_quote(DECIMAL_TEXT)} "
+        f"AND abs(try_cast({body} AS DOUBLE)) < double('inf') THEN try_cast({body} AS DOUBLE) END"
     )
 
 
-def numeric_value(text: Column) -> Column:
+def numeric_value(text: str) -> Column:
     """The reading as a double when the whole trimmed text is a number.
 
     Null text, empty text, NaN, infinity and any other text give null, so no
     NaN ever reaches an aggregate.
     """
-    body = strip_text(text)
-    number = body.try_cast("double")
-    return F.when(body.rlike(DECIMAL_TEXT) & (F.abs(number) < F.lit(float("inf"))), number)
+    return F.expr(numeric_value_sql(text))
+
+
+def bad_text_sql(text: str) -> str:
+    body = strip_text_sql(text)
+    return (
+        f"coalesce({body} <> '' AND NOT {body} RLIKE {_quote(DECIMAL_TEXT)} "
+        f"AND NOT {body} RLIKE {_quote(NON_FINITE_TEXT)}, false)"
+    )
 
 
-def is_bad_text(text: Column) -> Column:
+def is_bad_text(text: str) -> Column:
     """True for non-empty text that is neither a number, NaN nor infinity.
 
     Instrument messages such as ``Over Range`` and product codes are bad text
     for a numeric signal; null and empty text are not.
     """
-    body = strip_text(text)
-    return F.coalesce(
-        (body != F.lit("")) & ~body.rlike(DECIMAL_TEXT) & ~body.rlike(NON_FINITE_TEXT),
-        F.lit(False),
-    )
+    return F.expr(bad_text_sql(text))
 
 
-def sanitize_tag_name(tag: Column) -> Column:
+def sanitize_tag_name(tag: str) -> Column:
     """Historian lookups cannot take ``#``; it is sent as ``*``."""
-    return F.translate(tag, "#", "*")
+    return F.expr(f"translate({tag}, '#', '*')")
 
 
-def split_pump_list(text: Column) -> Column:
+def split_pump_list(text: str) -> Column:
     """Split an extra-pump list on comma-plus-space; null means no list."""
-    return F.split(text, ", ", -1)
+    return F.expr(f"split({text}, ', ', -1)")
 
 
-def ntz_literal(instant) -> Column:
+def strip_text(text: str) -> Column:
+    return F.expr(strip_text_sql(text))
+
+
+def ntz_sql(instant) -> str:
     """A wall-clock ``timestamp_ntz`` literal, independent of any time zone."""
-    return F.lit(instant.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return f"TIMESTAMP_NTZ '{instant.strftime('%Y-%m-%d %H:%M:%S')}'"
+
+
+def ntz_literal(instant) -> Column:
+    return F.expr(ntz_sql(instant))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tankflow.functions.parsing import split_pump_list, strip_text
+from tankflow.functions.parsing import split_pump_list, strip_text_sql
 
 # Signal roles in fetch order, with the catalog column naming each one's tag.
 ROLE_COLUMNS = [
@@ -33,26 +33,23 @@ def catalog_roles(catalog: DataFrame) -> DataFrame:
     The optional discharge role is listed only where the catalog names it.
     No shuffle: each catalog row expands in place.
     """
-    entries = [
-        F.struct(
-            F.lit(role).alias("signal"),
-            F.col(column).alias("tag"),
-            F.lit(role != "discharge").alias("required"),
-            F.lit(pos).alias("role_pos"),
-        )
+    entries = ", ".join(
+        f"named_struct('signal', '{role}', 'tag', {column}, 'required', {str(role != 'discharge').lower()}, "
+        f"'role_pos', {pos})"
         for pos, (role, column) in enumerate(ROLE_COLUMNS)
-    ]
-    roles = catalog.select("tank", F.inline(F.array(*entries)))
-    return roles.where((F.col("signal") != "discharge") | F.col("tag").isNotNull())
+    )
+    roles = catalog.selectExpr("tank", f"inline(array({entries}))")
+    return roles.where("signal <> 'discharge' OR tag IS NOT NULL")
 
 
-def is_blank(tag) -> F.Column:
-    return tag.isNull() | (strip_text(tag) == F.lit(""))
+def is_blank(tag: str) -> F.Column:
+    """Null, empty or only white space."""
+    return F.expr(f"{tag} IS NULL OR {strip_text_sql(tag)} = ''")
 
 
 def matchable_roles(catalog: DataFrame) -> DataFrame:
     """Roles whose tag can match samples: null and blank tags match nothing."""
-    return catalog_roles(catalog).where(~is_blank(F.col("tag")))
+    return catalog_roles(catalog).where(~is_blank("tag"))
 
 
 def sample_tags(samples: DataFrame) -> DataFrame:
@@ -66,7 +63,7 @@ def catalog_signals(catalog: DataFrame, samples: DataFrame) -> DataFrame:
     uses = F.count(F.lit(1)).over(Window.partitionBy("tank", "tag"))
     present = sample_tags(samples).withColumn("present", F.lit(True))
     status = (
-        F.when(is_blank(F.col("tag")), "blank")
+        F.when(is_blank("tag"), "blank")
         .when(uses > 1, "shared")
         .when(F.col("present").isNull(), "unmatched")
         .otherwise("ok")
@@ -79,7 +76,7 @@ def catalog_signals(catalog: DataFrame, samples: DataFrame) -> DataFrame:
 def extra_pump_entries(config: DataFrame) -> DataFrame:
     """Each tank's extra pumps as rows ``(tank, pos, pump)``, 0-based."""
     return config.where(F.col("extra_pumps").isNotNull()).select(
-        "tank", F.posexplode(split_pump_list(F.col("extra_pumps"))).alias("pos", "pump")
+        "tank", F.posexplode(split_pump_list("extra_pumps")).alias("pos", "pump")
     )
 
 

@@ -9,10 +9,9 @@ the chain needs a single exchange however many steps it has.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tankflow.functions.measures import kg_per_pct, usable_volume
-from tankflow.operators.series import forward_fill, interpolate_by_position, ordered, past, whole
+from tankflow.functions.measures import kg_per_pct_sql, usable_volume_sql
+from tankflow.operators.series import forward_fill_sql, interpolate_by_position_sql, over, whole_sql
 
 RUN_KEYS = ["tank", "run"]
 FILLED_SIGNALS = ["level", "temp", "density", "kilos", "level_prev", "level_roc", "discharge_pct"]
@@ -30,32 +29,29 @@ def filled_series(readings: DataFrame) -> DataFrame:
       are filled by row position; gcas is left as it is.
     * ``bad_run``: some row of the run took a bad-text value.
     """
-    w = ordered(RUN_KEYS)
-    first = F.row_number().over(w) == 1
-    next_level = F.lead("level").over(w)
-    prev_level = F.lag("level").over(w)
-    step1 = readings.select(
+    w = over(RUN_KEYS, frame=None)
+    step1 = readings.selectExpr(
         "*",
-        forward_fill(F.col("pump"), RUN_KEYS).alias("main_pump"),
-        F.when(first, F.when(F.lead("pos").over(w).isNotNull(), F.col("level")))
-        .otherwise(prev_level)
-        .alias("level_prev"),
-        F.when(first, (next_level - F.col("level")) * F.lit(100.0))
-        .otherwise((F.col("level") - prev_level) * F.lit(100.0))
-        .alias("level_roc"),
-        F.max(F.col("bad")).over(whole(RUN_KEYS)).alias("bad_run"),
+        f"{forward_fill_sql('pump', RUN_KEYS)} AS main_pump",
+        f"CASE WHEN row_number() {w} = 1 THEN CASE WHEN lead(pos) {w} IS NOT NULL THEN level END "
+        f"ELSE lag(level) {w} END AS level_prev",
+        f"CASE WHEN row_number() {w} = 1 THEN (lead(level) {w} - level) * 100.0D "
+        f"ELSE (level - lag(level) {w}) * 100.0D END AS level_roc",
+        f"max(bad) {whole_sql(RUN_KEYS)} AS bad_run",
     )
-    gap = F.max(F.col("main_pump").isNull()).over(whole(RUN_KEYS))
-    main = F.when(F.col("has_extras") & gap, F.lit(0)).otherwise(F.col("main_pump").cast("int"))
-    combined = F.when(F.col("extra_pump").isNotNull(), main.bitwiseOR(F.col("extra_pump"))).otherwise(main)
-    return step1.select(
+    gap = f"max(main_pump IS NULL) {whole_sql(RUN_KEYS)}"
+    main = f"CASE WHEN has_extras AND {gap} THEN 0 ELSE CAST(main_pump AS INT) END"
+    combined = f"CASE WHEN extra_pump IS NOT NULL THEN ({main}) | extra_pump ELSE {main} END"
+
+    def fill(c: str) -> str:
+        return f"{interpolate_by_position_sql(c, RUN_KEYS)} AS {c}"
+
+    return step1.selectExpr(
         "tank", "run", "pos", "ts",
-        *[interpolate_by_position(c, RUN_KEYS).alias(c) for c in FILLED_SIGNALS[:4]],
+        *[fill(c) for c in ["level", "temp", "density", "kilos"]],
         "gcas",
-        combined.alias("pump"),
-        interpolate_by_position("discharge_pct", RUN_KEYS).alias("discharge_pct"),
-        interpolate_by_position("level_prev", RUN_KEYS).alias("level_prev"),
-        interpolate_by_position("level_roc", RUN_KEYS).alias("level_roc"),
+        f"{combined} AS pump",
+        *[fill(c) for c in ["discharge_pct", "level_prev", "level_roc"]],
         "bad_run",
     )
 
@@ -67,23 +63,19 @@ def pump_cycles(filled: DataFrame) -> DataFrame:
     exactly 1 from a known previous state; ``event_id`` is the time of the
     latest start at or before the row.
     """
-    w = ordered(RUN_KEYS)
-    rise = (F.col("pump") - F.lag("pump").over(w)) == 1
-    starts = filled.withColumn(
-        "is_start", (F.row_number().over(w) == 1) | F.coalesce(rise, F.lit(False))
+    w = over(RUN_KEYS, frame=None)
+    starts = filled.selectExpr(
+        "*", f"row_number() {w} = 1 OR coalesce(pump - lag(pump) {w} = 1, false) AS is_start"
     )
-    event_id = F.last(F.when(F.col("is_start"), F.col("ts")), ignorenulls=True).over(past(RUN_KEYS))
-    return starts.withColumn("event_id", event_id)
+    return starts.selectExpr("*", f"last(CASE WHEN is_start THEN ts END, true) {over(RUN_KEYS)} AS event_id")
 
 
 def with_capacity(cycles: DataFrame) -> DataFrame:
     """Mass per level percent, usable volume and the run's mean tank size."""
-    ratio = cycles.select(
-        "*",
-        kg_per_pct(F.col("kilos"), F.col("level")).alias("kg_per_pct"),
-        usable_volume(F.col("kilos"), F.col("level")).alias("usable_volume"),
+    ratio = cycles.selectExpr(
+        "*", f"{kg_per_pct_sql('kilos', 'level')} AS kg_per_pct", f"{usable_volume_sql('kilos', 'level')} AS usable_volume"
     )
-    return ratio.withColumn("tank_size", F.avg("usable_volume").over(whole(RUN_KEYS)))
+    return ratio.selectExpr("*", f"avg(usable_volume) {whole_sql(RUN_KEYS)} AS tank_size")
 
 
 def run_series(readings: DataFrame) -> DataFrame:

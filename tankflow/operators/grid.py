@@ -20,9 +20,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from tankflow.functions.parsing import ntz_literal
+from tankflow.functions.parsing import ntz_sql
 from tankflow.settings import ReportSettings
 
 
@@ -50,32 +49,38 @@ class RunFrame:
     def one_run(cls, settings: ReportSettings) -> "RunFrame":
         return cls(settings.span_start, settings.span_end, settings.interval_s, False)
 
-    def in_window(self, ts: Column) -> Column:
-        return ts.between(ntz_literal(self.start), ntz_literal(self.end))
+    def in_window_sql(self, ts: str = "ts") -> str:
+        return f"{ts} BETWEEN {ntz_sql(self.start)} AND {ntz_sql(self.end)}"
 
-    def run_of(self, ts: Column) -> Column:
-        return F.to_date(ts) if self.daily else F.lit(self.start.date())
+    def in_window(self, ts: str = "ts") -> Column:
+        return F.expr(self.in_window_sql(ts))
 
-    def run_start(self, run: Column) -> Column:
-        return run.cast("timestamp_ntz") if self.daily else ntz_literal(self.start)
+    def run_sql(self, ts: str = "ts") -> str:
+        return f"to_date({ts})" if self.daily else f"DATE '{self.start.date().isoformat()}'"
+
+    def run_start_sql(self, run: str = "run") -> str:
+        return f"CAST({run} AS TIMESTAMP_NTZ)" if self.daily else ntz_sql(self.start)
 
     @property
     def last_slot(self) -> int:
         length = 86399 if self.daily else int((self.end - self.start).total_seconds())
         return length // self.interval_s
 
-    def slot_of(self, ts: Column, run: Column) -> Column:
-        offset = F.timestamp_diff("SECOND", self.run_start(run), ts)
-        return F.floor((offset + F.lit(self.interval_s - 1)) / F.lit(self.interval_s))
+    def slot_sql(self, ts: str = "ts", run: str = "run") -> str:
+        step = self.interval_s
+        offset = f"timestampdiff(SECOND, {self.run_start_sql(run)}, {ts})"
+        return f"CAST(floor(({offset} + {step - 1}) / {step}) AS BIGINT)"
+
+    def grid_ts_sql(self, run: str = "run", slot: str = "slot") -> str:
+        return f"{self.run_start_sql(run)} + make_dt_interval(0, 0, 0, {slot} * {self.interval_s})"
 
-    def grid_ts(self, run: Column, slot: Column) -> Column:
-        return self.run_start(run) + F.make_dt_interval(secs=slot * F.lit(self.interval_s))
+    def grid_ts(self, run: str = "run", slot: str = "slot") -> Column:
+        return F.expr(self.grid_ts_sql(run, slot))
 
     def assign(self, samples: DataFrame) -> DataFrame:
         """Keep samples inside the window and add ``run`` and ``slot``."""
-        kept = samples.where(self.in_window(F.col("ts")))
-        kept = kept.withColumn("run", self.run_of(F.col("ts")))
-        return kept.withColumn("slot", self.slot_of(F.col("ts"), F.col("run")))
+        kept = samples.where(self.in_window())
+        return kept.selectExpr("*", f"{self.run_sql()} AS run").selectExpr("*", f"{self.slot_sql()} AS slot")
 
 
 def fill_grid(
@@ -92,93 +97,82 @@ def fill_grid(
     each column in ``hold`` the result carries the latest non-null value at or
     before the slot (null before the first).  For each column in ``ahead``
     it carries, as ``<col>_next``, the first non-null value in a strictly later
-    occupied slot.  ``carry`` columns are copied from the occupied row.  The
-    column ``own`` is true on the occupied slot itself.  Every group spans
-    slots ``0 .. frame.last_slot``; slots past the grid only mark the group as
-    present.
+    occupied slot.  ``carry`` columns are copied from the occupied row.  Every
+    group spans slots ``0 .. frame.last_slot``; slots past the grid only mark
+    the group as present.
     """
-    order = Window.partitionBy(*keys).orderBy("slot")
-    past = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = Window.partitionBy(*keys).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    last_slot = F.lit(frame.last_slot)
-
-    lo = F.when(F.row_number().over(order) == 1, F.lit(0)).otherwise(F.col("slot"))
-    hi = F.least(F.coalesce(F.lead("slot").over(order) - 1, last_slot), last_slot)
-    held = [F.last(c, ignorenulls=True).over(past).alias(c) for c in hold]
-    nexts = [F.last(c, ignorenulls=True).over(later).alias(f"{c}_next") for c in ahead]
-    spans = slotted.select(
+    part = ", ".join(keys)
+    order = f"PARTITION BY {part} ORDER BY slot"
+    past = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    later = f"OVER (PARTITION BY {part} ORDER BY slot DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    k = frame.last_slot
+    spans = slotted.selectExpr(
         *keys,
-        F.col("slot").alias("occupied"),
-        lo.cast("long").alias("lo"),
-        hi.cast("long").alias("hi"),
-        *held,
-        *nexts,
+        "slot AS occupied",
+        f"CAST(CASE WHEN row_number() OVER ({order}) = 1 THEN 0 ELSE slot END AS BIGINT) AS lo",
+        f"CAST(least(coalesce(lead(slot) OVER ({order}) - 1, {k}), {k}) AS BIGINT) AS hi",
+        *[f"last({c}, true) {past} AS {c}" for c in hold],
+        *[f"last({c}, true) {later} AS {c}_next" for c in ahead],
         *carry,
     )
-    slots = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi")).otherwise(
-        F.array().cast("array<bigint>")
+    grid = spans.selectExpr(
+        "*", "explode(CASE WHEN lo <= hi THEN sequence(lo, hi) ELSE CAST(array() AS ARRAY<BIGINT>) END) AS slot"
     )
-    grid = spans.select("*", F.explode(slots).alias("slot"))
-    reached = F.col("slot") >= F.col("occupied")
-    return grid.select(
+    return grid.selectExpr(
         *keys,
         "slot",
-        (F.col("slot") == F.col("occupied")).alias("own"),
-        *[F.when(reached, F.col(c)).alias(c) for c in hold],
-        *[F.col(f"{c}_next") for c in ahead],
-        *[F.when(F.col("slot") == F.col("occupied"), F.col(c)).alias(c) for c in carry],
+        *[f"CASE WHEN slot >= occupied THEN {c} END AS {c}" for c in hold],
+        *[f"{c}_next" for c in ahead],
+        *[f"CASE WHEN slot = occupied THEN {c} END AS {c}" for c in carry],
     )
 
 
-def latest_sample(keep: Column | None = None) -> Column:
+def latest_sample_sql(keep: str | None = None) -> str:
     """The per-slot winner: greatest ``ts``, then lowest ``seq``.
 
     Ordering structs field by field makes ``max`` pick exactly that row, which
     also de-duplicates replays and same-second resends in the same pass.
     """
-    sample = F.struct(
-        F.col("ts").alias("ts"),
-        (-F.col("seq")).alias("nseq"),
-        F.col("value").alias("value"),
-        F.col("value_text").alias("value_text"),
-        F.col("quality").alias("quality"),
-        F.col("bad_text").alias("bad_text"),
+    sample = (
+        "named_struct('ts', ts, 'nseq', -seq, 'value', value, 'value_text', value_text, "
+        "'quality', quality, 'bad_text', bad_text)"
     )
-    return sample if keep is None else F.when(keep, sample)
+    return sample if keep is None else f"CASE WHEN {keep} THEN {sample} END"
 
 
-def interpolate_at(prev: Column, nxt: Column, at: Column) -> Column:
+def interpolate_at_sql(prev: str, nxt: str, at: str) -> str:
     """Time-weighted value at ``at`` between ``prev`` and ``nxt`` samples.
 
     A sample exactly at ``at`` wins; otherwise both neighbours are needed.
     """
-    span = F.timestamp_diff("SECOND", prev["ts"], nxt["ts"])
-    part = F.timestamp_diff("SECOND", prev["ts"], at)
-    blend = prev["value"] + F.try_divide((nxt["value"] - prev["value"]) * part, span.cast("double"))
-    return F.when(prev["ts"] == at, prev["value"]).when(
-        prev.isNotNull() & nxt.isNotNull(), blend
+    span = f"timestampdiff(SECOND, {prev}.ts, {nxt}.ts)"
+    part = f"timestampdiff(SECOND, {prev}.ts, {at})"
+    blend = f"{prev}.value + try_divide(({nxt}.value - {prev}.value) * {part}, CAST({span} AS DOUBLE))"
+    return (
+        f"CASE WHEN {prev}.ts = {at} THEN {prev}.value "
+        f"WHEN {prev} IS NOT NULL AND {nxt} IS NOT NULL THEN {blend} END"
     )
 
 
-def resample_hold(deduped_source: DataFrame, frame: RunFrame) -> DataFrame:
+def resample_hold(typed: DataFrame, frame: RunFrame) -> DataFrame:
     """Every tag on the grid, holding its last sample (any quality).
 
-    ``deduped_source`` is typed samples; replays and same-second resends are
-    resolved by the per-slot winner rule.
+    ``typed`` is typed samples; replays and same-second resends are resolved
+    by the per-slot winner rule.
     """
     slotted = (
-        frame.assign(deduped_source.where(F.col("ts").isNotNull()))
+        frame.assign(typed.where("ts IS NOT NULL"))
         .groupBy("tag", "run", "slot")
-        .agg(F.max(latest_sample()).alias("s"))
+        .agg(F.expr(f"max({latest_sample_sql()}) AS s"))
     )
     grid = fill_grid(slotted, ["tag", "run"], frame, hold=["s"])
-    return grid.select(
+    return grid.selectExpr(
         "tag",
-        frame.grid_ts(F.col("run"), F.col("slot")).alias("ts"),
-        F.col("s.ts").alias("sample_ts"),
-        F.col("s.value").alias("value"),
-        F.col("s.value_text").alias("value_text"),
-        F.col("s.quality").alias("quality"),
+        f"{frame.grid_ts_sql()} AS ts",
+        "s.ts AS sample_ts",
+        "s.value AS value",
+        "s.value_text AS value_text",
+        "s.quality AS quality",
     )
 
 
@@ -189,15 +183,11 @@ def resample_linear(deduped: DataFrame, frame: RunFrame) -> DataFrame:
     numeric value are skipped.  Null before the first and after the last
     sample.
     """
-    usable = frame.assign(deduped.where(F.col("value").isNotNull()))
+    usable = frame.assign(deduped.where("value IS NOT NULL"))
     slotted = usable.groupBy("tag", "run", "slot").agg(
-        F.max(F.struct("ts", "value")).alias("last"),
-        F.min(F.struct("ts", "value")).alias("first"),
+        F.expr("max(named_struct('ts', ts, 'value', value)) AS last"),
+        F.expr("min(named_struct('ts', ts, 'value', value)) AS first"),
     )
     grid = fill_grid(slotted, ["tag", "run"], frame, hold=["last"], ahead=["first"])
-    at = frame.grid_ts(F.col("run"), F.col("slot"))
-    return grid.select(
-        "tag",
-        at.alias("ts"),
-        interpolate_at(F.col("last"), F.col("first_next"), at).alias("value"),
-    )
+    at = frame.grid_ts_sql()
+    return grid.selectExpr("tag", f"{at} AS ts", f"{interpolate_at_sql('last', 'first_next', at)} AS value")

@@ -75,11 +75,11 @@ def payload_samples(payloads: DataFrame) -> DataFrame:
         "payload_id",
         F.col("pos").cast("int").alias("pos"),
         "tag",
-        sample_time(F.col("s.TimeStamp")).alias("ts"),
-        numeric_value(F.col("s.Value")).alias("value"),
+        sample_time("s.TimeStamp").alias("ts"),
+        numeric_value("s.Value").alias("value"),
         F.col("s.Value").alias("value_text"),
         F.col("s.Quality").alias("quality"),
-        is_bad_text(F.col("s.Value")).alias("bad_text"),
+        is_bad_text("s.Value").alias("bad_text"),
         "mode",
         "request_start",
     )

@@ -23,98 +23,85 @@ PHASE_STAT_COLUMNS = [
 ]
 
 
-def phase_type():
-    return F.when(F.col("pump") == 0, F.lit("Discharge")).when(F.col("pump") == 1, F.lit("Unloading"))
-
-
 def phase_summary(cycles: DataFrame) -> DataFrame:
     """One row per ``(tank, run, event_id, event_type)`` with its statistics.
 
     Rows whose pump is neither 0 nor 1 belong to no phase.  Every statistic
     skips nulls.  ``tank_size`` (a per-run constant) is carried along.
     """
-    typed = cycles.withColumn("event_type", phase_type()).where(F.col("event_type").isNotNull())
-    return typed.groupBy("tank", "run", "event_id", "event_type").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.avg("level").alias("level_mean"),
-        F.min("level").alias("level_min"),
-        F.max("level").alias("level_max"),
-        F.avg("level_roc").alias("roc_mean"),
-        F.min("level_roc").alias("roc_min"),
-        F.max("level_roc").alias("roc_max"),
-        F.avg("temp").alias("temp_mean"),
-        F.min("temp").alias("temp_min"),
-        F.max("temp").alias("temp_max"),
-        F.avg("usable_volume").alias("total_volume"),
-        F.avg("kg_per_pct").alias("kg_per_pct_mean"),
-        F.avg("density").alias("density_mean"),
-        F.avg("discharge_pct").alias("discharge_pct_mean"),
-        F.max("tank_size").alias("tank_size"),
+    typed = cycles.where("pump IN (0, 1)").selectExpr(
+        "*", "CASE WHEN pump = 0 THEN 'Discharge' ELSE 'Unloading' END AS event_type"
     )
+    stats = [
+        "min(ts) AS first_ts", "max(ts) AS last_ts",
+        "avg(level) AS level_mean", "min(level) AS level_min", "max(level) AS level_max",
+        "avg(level_roc) AS roc_mean", "min(level_roc) AS roc_min", "max(level_roc) AS roc_max",
+        "avg(temp) AS temp_mean", "min(temp) AS temp_min", "max(temp) AS temp_max",
+        "avg(usable_volume) AS total_volume", "avg(kg_per_pct) AS kg_per_pct_mean",
+        "avg(density) AS density_mean", "avg(discharge_pct) AS discharge_pct_mean",
+        "max(tank_size) AS tank_size",
+    ]
+    return typed.groupBy("tank", "run", "event_id", "event_type").agg(*[F.expr(s) for s in stats])
+
+
+def _measure_sql(settings: ReportSettings) -> list[str]:
+    """The report's measures over a phase row joined with its tank factor, in kg."""
+    seconds = M.phase_seconds_sql("first_ts", "last_ts")
+    span = "(level_max - level_min)"
+    mass = M.moved_mass_sql(span, "density_mean", "kg_per_pct_mean")
+    quantity = M.moved_quantity_sql(span, "factor", mass)
+    return [
+        f"{seconds} AS seconds",
+        f"{seconds} / 60.0D AS minutes",
+        f"{seconds} / 3600.0D AS hours",
+        f"{M.duration_label_sql(seconds)} AS duration_label",
+        f"{M.approx_flow_rate_sql(span, 'tank_size', seconds)} AS approx_rate",
+        f"try_divide({mass}, {seconds} / 60.0D) AS rate_per_minute",
+        f"try_divide({mass}, {seconds} / 3600.0D) AS rate_per_hour",
+        f"{quantity} AS quantity",
+        f"{M.rail_spot_ratio_sql(quantity, 'event_type', settings.rail_divisor)} AS rail_spot_ratio",
+    ]
 
 
 def phase_measures(phases: DataFrame, factors: DataFrame, settings: ReportSettings) -> DataFrame:
     """Add the report's measures to phases, before any filter.
 
-    Quantities and rates are still in kilograms here; ``to_report`` converts.
-    The tank factor table is tiny per tank and joins on the tank id as text.
+    Quantities and rates are still in kilograms here; ``report_columns``
+    converts.  The tank factor table is one row per tank at most.
     """
-    span = F.col("level_max") - F.col("level_min")
-    seconds = M.phase_seconds(F.col("first_ts"), F.col("last_ts"))
     joined = phases.join(factors.select("tank", "factor"), "tank", "left")
-    base = joined.select(
-        "*",
-        span.alias("span"),
-        seconds.alias("seconds"),
-        (seconds / F.lit(60.0)).alias("minutes"),
-        (seconds / F.lit(3600.0)).alias("hours"),
-    )
-    mass = M.moved_mass(F.col("span"), F.col("density_mean"), F.col("kg_per_pct_mean"))
-    with_mass = base.select(
-        "*",
-        M.duration_label(F.col("seconds")).alias("duration_label"),
-        M.approx_flow_rate(F.col("span"), F.col("tank_size"), F.col("seconds")).alias("approx_rate"),
-        F.try_divide(mass, F.col("minutes")).alias("rate_per_minute"),
-        F.try_divide(mass, F.col("hours")).alias("rate_per_hour"),
-        M.moved_quantity(F.col("span"), F.col("factor"), mass).alias("quantity"),
-    )
-    return with_mass.withColumn(
-        "rail_spot_ratio", M.rail_spot_ratio(F.col("quantity"), F.col("event_type"), settings.rail_divisor)
-    )
+    return joined.selectExpr("*", *_measure_sql(settings))
 
 
 def report_columns(measured: DataFrame, settings: ReportSettings, extra: list[str] = ()) -> DataFrame:
     """Convert to tonnes, add week and site columns, select the 25 columns."""
-    tonnes = F.lit(settings.kg_per_tonne)
-    shaped = measured.select(
-        "*",
-        F.lit(settings.site).alias("site"),
-        F.lit(settings.plant_code).cast("int").alias("plant_code"),
-        M.sunday_week(F.col("event_id")).alias("week"),
-    )
-    for column in ["total_volume", "approx_rate", "quantity", "rate_per_hour", "rate_per_minute"]:
-        shaped = shaped.withColumn(column, F.col(column) / tonnes)
-    return shaped.select(*REPORT_COLUMNS, *extra)
-
-
-def level_in_range(settings: ReportSettings):
+    tonnes = float(settings.kg_per_tonne)
+    converted = {c: f"{c} / {tonnes!r}D AS {c}" for c in
+                 ["total_volume", "approx_rate", "quantity", "rate_per_hour", "rate_per_minute"]}
+    site = settings.site.replace("'", "''")
+    computed = {
+        "site": f"'{site}' AS site",
+        "plant_code": f"CAST({int(settings.plant_code)} AS INT) AS plant_code",
+        "week": f"{M.sunday_week_sql('event_id')} AS week",
+    }
+    columns = [converted.get(c) or computed.get(c) or c for c in REPORT_COLUMNS]
+    return measured.selectExpr(*columns, *extra)
+
+
+def level_in_range_sql(settings: ReportSettings) -> str:
     lo, hi = settings.level_low, settings.level_high
-    return (
-        M.in_range_or_null(F.col("level_mean"), lo, hi)
-        & M.in_range_or_null(F.col("level_min"), lo, hi)
-        & M.in_range_or_null(F.col("level_max"), lo, hi)
-    )
+    return " AND ".join(M.in_range_or_null_sql(c, lo, hi) for c in ["level_mean", "level_min", "level_max"])
 
 
-def long_enough(settings: ReportSettings):
-    return F.col("minutes") > F.lit(settings.min_minutes)
+def long_enough_sql(settings: ReportSettings) -> str:
+    return f"minutes > {float(settings.min_minutes)!r}D"
 
 
 def event_report(phases: DataFrame, factors: DataFrame, settings: ReportSettings, extra: list[str] = ()) -> DataFrame:
     """The 25-column report: phases longer than the minimum, levels in range."""
-    measured = phase_measures(phases, factors, settings).where(long_enough(settings))
-    return report_columns(measured, settings, extra).where(level_in_range(settings))
+    measured = phase_measures(phases, factors, settings)
+    kept = measured.where(f"({long_enough_sql(settings)}) AND {level_in_range_sql(settings)}")
+    return report_columns(kept, settings, extra)
 
 
 def audited_phases(phases: DataFrame, factors: DataFrame, settings: ReportSettings) -> DataFrame:
@@ -125,23 +112,21 @@ def audited_phases(phases: DataFrame, factors: DataFrame, settings: ReportSettin
     the phase is in the report.
     """
     measured = phase_measures(phases, factors, settings)
-    marked = measured.withColumn("drop_reason", _drop_reason(settings))
-    return report_columns(marked, settings, extra=["drop_reason"])
-
-
-def _drop_reason(settings: ReportSettings):
-    short = ~F.coalesce(F.col("minutes") > F.lit(settings.min_minutes), F.lit(False))
-    return F.when(short, F.lit("short")).when(~level_in_range(settings), F.lit("level_range"))
+    reason = (
+        f"CASE WHEN NOT coalesce({long_enough_sql(settings)}, false) THEN 'short' "
+        f"WHEN NOT ({level_in_range_sql(settings)}) THEN 'level_range' END AS drop_reason"
+    )
+    return report_columns(measured, settings, extra=[reason])
 
 
 def weekly_unload_summary(report: DataFrame) -> DataFrame:
     """Deliveries per tank and report week: count, tonnes and rail spots."""
-    unloads = report.where(F.col("event_type") == "Unloading")
+    unloads = report.where("event_type = 'Unloading'")
     return unloads.groupBy("tank", "week").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.sum("quantity").alias("quantity_t"),
-        F.sum("rail_spot_ratio").alias("rail_spots"),
-        F.min("event_id").alias("first_event"),
+        F.expr("count(1) AS deliveries"),
+        F.expr("sum(quantity) AS quantity_t"),
+        F.expr("sum(rail_spot_ratio) AS rail_spots"),
+        F.expr("min(event_id) AS first_event"),
     )
 
 
@@ -151,19 +136,14 @@ def daily_calibration(cycles: DataFrame) -> DataFrame:
     Uses every row whatever the pump state; days with any missing statistic
     are dropped.  Values stay in kilograms.
     """
-    day = F.to_date("event_id")
-    stats = cycles.groupBy("tank", day.alias("day")).agg(
-        F.avg("kg_per_pct").alias("kg_per_pct_mean"),
-        F.min("kg_per_pct").alias("kg_per_pct_min"),
-        F.max("kg_per_pct").alias("kg_per_pct_max"),
-        F.avg("usable_volume").alias("usable_volume_mean"),
-        F.min("usable_volume").alias("usable_volume_min"),
-        F.max("usable_volume").alias("usable_volume_max"),
-        F.avg("density").alias("density_mean"),
+    stats = cycles.groupBy("tank", F.expr("to_date(event_id) AS day")).agg(
+        *[F.expr(s) for s in [
+            "avg(kg_per_pct) AS kg_per_pct_mean", "min(kg_per_pct) AS kg_per_pct_min",
+            "max(kg_per_pct) AS kg_per_pct_max", "avg(usable_volume) AS usable_volume_mean",
+            "min(usable_volume) AS usable_volume_min", "max(usable_volume) AS usable_volume_max",
+            "avg(density) AS density_mean",
+        ]]
     )
-    return stats.dropna(how="any").select(
-        "*",
-        F.year("day").alias("year"),
-        F.month("day").alias("month"),
-        F.dayofmonth("day").alias("day_of_month"),
+    return stats.dropna(how="any").selectExpr(
+        "*", "year(day) AS year", "month(day) AS month", "dayofmonth(day) AS day_of_month"
     )

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankflow.operators.catalog import extra_pump_entries
-from tankflow.operators.grid import RunFrame, fill_grid, latest_sample
-from tankflow.operators.series import backward_fill, forward_fill
+from tankflow.operators.grid import RunFrame, fill_grid, latest_sample_sql
+from tankflow.operators.series import backward_fill_sql, forward_fill_sql
 
 RUN_KEYS = ["tank", "run"]
 
@@ -25,9 +25,13 @@ def _combine(states: DataFrame, order: str) -> DataFrame:
     <order>, state`` (double, null where unknown).
     """
     keys = ["tank", "run", "pump_pos"]
-    carried = F.coalesce(forward_fill(F.col("state"), keys, order), backward_fill(F.col("state"), keys, order))
-    filled = states.select("tank", "run", order, F.coalesce(carried, F.lit(0.0)).cast("int").alias("state"))
-    return filled.groupBy("tank", "run", order).agg(F.bit_or("state").alias("extra_pump"))
+    carried = f"coalesce({forward_fill_sql('state', keys, order)}, {backward_fill_sql('state', keys, order)}, 0.0)"
+    filled = states.selectExpr("tank", "run", order, f"CAST({carried} AS INT) AS state")
+    return filled.groupBy("tank", "run", order).agg(F.expr("bit_or(state) AS extra_pump"))
+
+
+def _pump_tags(config: DataFrame) -> DataFrame:
+    return extra_pump_entries(config).selectExpr("tank", "pos AS pump_pos", "pump AS tag")
 
 
 def extra_pumps_on_grid(typed: DataFrame, config: DataFrame, frame: RunFrame) -> DataFrame:
@@ -36,13 +40,11 @@ def extra_pumps_on_grid(typed: DataFrame, config: DataFrame, frame: RunFrame) ->
     Each extra pump tag is held onto the grid like any lab signal (quality-0
     samples give null), then carried forward and back-filled.
     """
-    pumps = extra_pump_entries(config).select("tank", F.col("pos").alias("pump_pos"), F.col("pump").alias("tag"))
-    samples = frame.assign(typed.where(F.col("ts").isNotNull()).join(pumps, "tag"))
-    slotted = samples.groupBy("tank", "run", "pump_pos", "slot").agg(F.max(latest_sample()).alias("s"))
+    samples = frame.assign(typed.where("ts IS NOT NULL").join(_pump_tags(config), "tag"))
+    slotted = samples.groupBy("tank", "run", "pump_pos", "slot").agg(F.expr(f"max({latest_sample_sql()}) AS s"))
     grid = fill_grid(slotted, ["tank", "run", "pump_pos"], frame, hold=["s"])
-    states = grid.select(
-        "tank", "run", "pump_pos", (F.col("slot") + 1).alias("pos"),
-        F.when(F.col("s")["quality"] != 0, F.col("s")["value"]).alias("state"),
+    states = grid.selectExpr(
+        "tank", "run", "pump_pos", "slot + 1 AS pos", "CASE WHEN s.quality <> 0 THEN s.value END AS state"
     )
     return _combine(states, "pos")
 
@@ -53,14 +55,14 @@ def extra_pumps_at_rows(rows: DataFrame, pump_samples: DataFrame, config: DataFr
     ``rows`` holds ``tank, run, pos, ts`` of the readings; ``pump_samples``
     one value per ``(tag, ts)``.  Samples at other times are not used.
     """
-    pumps = extra_pump_entries(config).select("tank", F.col("pos").alias("pump_pos"), F.col("pump").alias("tag"))
-    per_pump = rows.select("tank", "run", "pos", "ts").join(pumps, "tank")
-    joined = per_pump.join(pump_samples.select("tag", "ts", F.col("value").alias("state")), ["tag", "ts"], "left")
+    per_pump = rows.select("tank", "run", "pos", "ts").join(_pump_tags(config), "tank")
+    values = pump_samples.selectExpr("tag", "ts", "value AS state")
+    joined = per_pump.join(values, ["tag", "ts"], "left")
     return _combine(joined.select("tank", "run", "pump_pos", "pos", "state"), "pos")
 
 
 def combine_pump_state(readings: DataFrame, extra: DataFrame, config: DataFrame) -> DataFrame:
     """Attach ``has_extras`` and ``extra_pump`` to readings (left join)."""
-    flags = config.select("tank", F.col("extra_pumps").isNotNull().alias("has_extras"))
+    flags = config.selectExpr("tank", "extra_pumps IS NOT NULL AS has_extras")
     joined = readings.join(extra, ["tank", "run", "pos"], "left").join(flags, "tank", "left")
-    return joined.withColumn("has_extras", F.coalesce(F.col("has_extras"), F.lit(False)))
+    return joined.withColumn("has_extras", F.expr("coalesce(has_extras, false)"))

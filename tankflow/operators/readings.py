@@ -14,14 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tankflow.functions.parsing import ntz_literal
+from tankflow.functions.parsing import ntz_literal, ntz_sql
 from tankflow.operators.catalog import NUMERIC_ROLES, ROLE_COLUMNS, tag_samples_by_role
-from tankflow.operators.grid import (
-    RunFrame,
-    fill_grid,
-    interpolate_at,
-    latest_sample,
-)
+from tankflow.operators.grid import RunFrame, fill_grid, interpolate_at_sql, latest_sample_sql
 from tankflow.schemas import READING_COLUMNS
 
 ROLES = [role for role, _ in ROLE_COLUMNS]
@@ -37,19 +32,29 @@ ROLE_TO_COLUMN = {
 }
 
 
-def _signal_columns(pick) -> list[Column]:
-    """Reading columns in standard order from a role -> Column function."""
-    by_column = {ROLE_TO_COLUMN[role]: pick(role).alias(ROLE_TO_COLUMN[role]) for role in ROLES}
+def _signal_sql(pick) -> list[str]:
+    """Reading columns in standard order, as SQL, from a role -> SQL function."""
+    by_column = {ROLE_TO_COLUMN[role]: f"{pick(role)} AS {ROLE_TO_COLUMN[role]}" for role in ROLES}
     return [by_column[c] for c in READING_COLUMNS[2:]]
 
 
-def _bad_flag(taken) -> Column:
+def _bad_sql(taken) -> str:
     """True when a numeric role took a bad-text value from a usable sample."""
-    flags = [F.coalesce(taken(role), F.lit(False)) for role in NUMERIC_ROLES]
-    out = flags[0]
-    for flag in flags[1:]:
-        out = out | flag
-    return out
+    return " OR ".join(f"coalesce({taken(role)}, false)" for role in NUMERIC_ROLES)
+
+
+def _is_role(role: str) -> str:
+    return f"signal = '{role}'"
+
+
+def _value_sql(role: str, struct: str) -> str:
+    """The reading a held sample gives: its value (text for gcas), null for quality 0."""
+    field = "value_text" if role == "gcas" else "value"
+    return f"CASE WHEN {struct}.quality <> 0 THEN {struct}.{field} END"
+
+
+def _took_bad_sql(struct: str) -> str:
+    return f"({struct}.quality <> 0 AND {struct}.bad_text)"
 
 
 def lab_readings_runs(typed: DataFrame, roles: DataFrame, frame: RunFrame) -> DataFrame:
@@ -60,25 +65,17 @@ def lab_readings_runs(typed: DataFrame, roles: DataFrame, frame: RunFrame) -> Da
     tank has rows in a run when any of its role tags has a sample in the
     run's window.
     """
-    samples = frame.assign(tag_samples_by_role(typed.where(F.col("ts").isNotNull()), roles))
-    winners = [F.max(latest_sample(F.col("signal") == role)).alias(role) for role in ROLES]
+    samples = frame.assign(tag_samples_by_role(typed.where("ts IS NOT NULL"), roles))
+    winners = [F.expr(f"max({latest_sample_sql(_is_role(role))}) AS {role}") for role in ROLES]
     slotted = samples.groupBy("tank", "run", "slot").agg(*winners)
     grid = fill_grid(slotted, ["tank", "run"], frame, hold=ROLES)
-
-    def value(role: str) -> Column:
-        field = "value_text" if role == "gcas" else "value"
-        return F.when(F.col(role)["quality"] != 0, F.col(role)[field])
-
-    def took_bad(role: str) -> Column:
-        return (F.col(role)["quality"] != 0) & F.col(role)["bad_text"]
-
-    return grid.select(
+    return grid.selectExpr(
         "tank",
-        frame.grid_ts(F.col("run"), F.col("slot")).alias("ts"),
-        *_signal_columns(value),
+        f"{frame.grid_ts_sql()} AS ts",
+        *_signal_sql(lambda role: _value_sql(role, role)),
         "run",
-        (F.col("slot") + 1).alias("pos"),
-        _bad_flag(took_bad).alias("bad"),
+        "slot + 1 AS pos",
+        f"{_bad_sql(_took_bad_sql)} AS bad",
     )
 
 
@@ -87,37 +84,27 @@ def exact_time_readings(tagged: DataFrame) -> DataFrame:
 
     ``tagged`` holds role-labelled samples (``tank``, ``signal``, ``ts``,
     ``seq``, ``value``, ``value_text``, ``quality``, ``bad_text``).  Per role
-    the lowest ``seq`` at a second wins; a quality-0 winner gives null.  One grouped aggregate both
-    de-duplicates and pivots, combining map-side.
+    the lowest ``seq`` at a second wins; a quality-0 winner gives null.  One
+    grouped aggregate both de-duplicates and pivots, combining map-side.
     """
-    def first_of(role: str) -> Column:
-        sample = F.struct("seq", "value", "value_text", "quality", "bad_text")
-        return F.min(F.when(F.col("signal") == role, sample)).alias(role)
-
-    aligned = tagged.groupBy("tank", "ts").agg(*[first_of(role) for role in ROLES])
-
-    def value(role: str) -> Column:
-        field = "value_text" if role == "gcas" else "value"
-        return F.when(F.col(role)["quality"] != 0, F.col(role)[field])
-
-    def took_bad(role: str) -> Column:
-        return (F.col(role)["quality"] != 0) & F.col(role)["bad_text"]
-
-    return aligned.select("tank", "ts", *_signal_columns(value), _bad_flag(took_bad).alias("bad"))
+    sample = "named_struct('seq', seq, 'value', value, 'value_text', value_text, 'quality', quality, 'bad_text', bad_text)"
+    firsts = [F.expr(f"min(CASE WHEN signal = '{role}' THEN {sample} END) AS {role}") for role in ROLES]
+    aligned = tagged.groupBy("tank", "ts").agg(*firsts)
+    return aligned.selectExpr(
+        "tank", "ts", *_signal_sql(lambda role: _value_sql(role, role)), f"{_bad_sql(_took_bad_sql)} AS bad"
+    )
 
 
 def raw_readings(typed: DataFrame, roles: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Raw mode: good (quality 3) samples aligned on their exact seconds."""
-    good = typed.where((F.col("quality") == 3) & F.col("ts").between(ntz_literal(start), ntz_literal(end)))
+    good = typed.where(f"quality = 3 AND ts BETWEEN {ntz_sql(start)} AND {ntz_sql(end)}")
     return exact_time_readings(tag_samples_by_role(good, roles))
 
 
 def daily_positions(readings: DataFrame) -> DataFrame:
     """Cut exact-time readings into UTC-day runs with 1-based row positions."""
-    run = F.to_date("ts")
-    with_run = readings.withColumn("run", run)
-    order = Window.partitionBy("tank", "run").orderBy("ts")
-    return with_run.withColumn("pos", F.row_number().over(order))
+    with_run = readings.selectExpr("*", "to_date(ts) AS run")
+    return with_run.selectExpr("*", "row_number() OVER (PARTITION BY tank, run ORDER BY ts) AS pos")
 
 
 def interpolated_readings(typed: DataFrame, roles: DataFrame, frame: RunFrame) -> DataFrame:
@@ -127,22 +114,18 @@ def interpolated_readings(typed: DataFrame, roles: DataFrame, frame: RunFrame) -
     and later good samples (null when either is missing); gcas holds the text
     of the latest good sample.
     """
-    good = typed.where((F.col("quality") == 3) & F.col("ts").isNotNull())
+    good = typed.where("quality = 3 AND ts IS NOT NULL")
     samples = frame.assign(tag_samples_by_role(good, roles))
     numeric = [r for r in ROLES if r != "gcas"]
-    is_numeric_value = F.col("signal").isin(*numeric) & F.col("value").isNotNull()
+    is_numeric_value = "(signal IN ({}) AND value IS NOT NULL)".format(", ".join(f"'{r}'" for r in numeric))
     aggs = []
     for role in numeric:
-        keep = (F.col("signal") == role) & F.col("value").isNotNull()
-        last = F.struct("ts", (-F.col("seq")).alias("nseq"), "value")
-        first = F.struct("ts", "seq", "value")
-        aggs.append(F.max(F.when(keep, last)).alias(f"{role}_last"))
-        aggs.append(F.min(F.when(keep, first)).alias(f"{role}_first"))
-    aggs.append(F.max(latest_sample(F.col("signal") == "gcas")).alias("gcas_last"))
-    aggs.append(F.max(is_numeric_value).alias("has_value"))
-    slotted = samples.where(is_numeric_value | (F.col("signal") == "gcas")).groupBy(
-        "tank", "run", "slot"
-    ).agg(*aggs)
+        keep = f"signal = '{role}' AND value IS NOT NULL"
+        aggs.append(F.expr(f"max(CASE WHEN {keep} THEN named_struct('ts', ts, 'nseq', -seq, 'value', value) END) AS {role}_last"))
+        aggs.append(F.expr(f"min(CASE WHEN {keep} THEN named_struct('ts', ts, 'seq', seq, 'value', value) END) AS {role}_first"))
+    aggs.append(F.expr(f"max({latest_sample_sql(_is_role('gcas'))}) AS gcas_last"))
+    aggs.append(F.expr(f"max({is_numeric_value}) AS has_value"))
+    slotted = samples.where(f"{is_numeric_value} OR signal = 'gcas'").groupBy("tank", "run", "slot").agg(*aggs)
     grid = fill_grid(
         slotted,
         ["tank", "run"],
@@ -151,15 +134,17 @@ def interpolated_readings(typed: DataFrame, roles: DataFrame, frame: RunFrame) -
         ahead=[f"{r}_first" for r in numeric],
         carry=["has_value"],
     )
-    present = F.max(F.coalesce(F.col("has_value"), F.lit(False))).over(Window.partitionBy("tank", "run"))
-    at = frame.grid_ts(F.col("run"), F.col("slot"))
+    at = frame.grid_ts_sql()
 
-    def value(role: str) -> Column:
+    def value(role: str) -> str:
         if role == "gcas":
-            return F.col("gcas_last")["value_text"]
-        return interpolate_at(F.col(f"{role}_last"), F.col(f"{role}_first_next"), at)
+            return "gcas_last.value_text"
+        return interpolate_at_sql(f"{role}_last", f"{role}_first_next", at)
 
-    shaped = grid.select("tank", at.alias("ts"), *_signal_columns(value), present.alias("present"))
+    shaped = grid.selectExpr(
+        "tank", f"{at} AS ts", *_signal_sql(value),
+        "max(coalesce(has_value, false)) OVER (PARTITION BY tank, run) AS present",
+    )
     return shaped.where("present").drop("present")
 
 

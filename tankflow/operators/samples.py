@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankflow.functions.parsing import is_bad_text, ntz_literal, numeric_value, sample_time
+from tankflow.functions.parsing import bad_text_sql, ntz_literal, numeric_value_sql, sample_time_sql
 from tankflow.sources.tables import time_text_window
 
 TYPED_COLUMNS = ["seq", "tag", "ts", "value", "value_text", "bad_text", "quality", "received_at"]
@@ -19,13 +19,13 @@ def type_samples(raw: DataFrame) -> DataFrame:
     Replayed landing batches repeat a row exactly, ``seq`` included; operators
     that key on ``(tag, ts)`` absorb them, so this stays a narrow projection.
     """
-    return raw.select(
+    return raw.selectExpr(
         "seq",
         "tag",
-        sample_time(F.col("time_stamp")).alias("ts"),
-        numeric_value(F.col("value")).alias("value"),
-        F.col("value").alias("value_text"),
-        is_bad_text(F.col("value")).alias("bad_text"),
+        f"{sample_time_sql('time_stamp')} AS ts",
+        f"{numeric_value_sql('value')} AS value",
+        "value AS value_text",
+        f"{bad_text_sql('value')} AS bad_text",
         "quality",
         "received_at",
     )

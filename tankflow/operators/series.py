@@ -5,46 +5,60 @@ row position, so consecutive steps share one exchange.  Frames that look
 ahead are written as backward frames over the reversed order: Spark evaluates
 a growing frame incrementally, while a current-row-to-unbounded-following
 frame is re-evaluated per row.
+
+Expressions are composed as SQL text and handed to Spark once per column,
+which keeps plan construction cheap however many columns are filled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window, WindowSpec
 
 
-def ordered(keys: list[str], order: str = "pos") -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order)
+def over(keys: list[str], order: str = "pos", reverse: bool = False, frame: str | None = "past") -> str:
+    """``OVER (...)`` text: the run's rows in order (or reversed).
+
+    ``frame`` is ``past`` (first row to current), ``before`` (first row to the
+    previous one) or ``None`` (no frame, as ranking and offset functions need).
+    """
+    spec = f"PARTITION BY {', '.join(keys)} ORDER BY {order}{' DESC' if reverse else ''}"
+    if frame == "past":
+        spec += " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    elif frame == "before":
+        spec += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"OVER ({spec})"
 
 
-def past(keys: list[str], order: str = "pos") -> WindowSpec:
-    """From the run's first row up to the current row."""
-    return ordered(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def whole_sql(keys: list[str]) -> str:
+    """``OVER (...)`` text for the entire run, evaluated once per partition."""
+    return f"OVER (PARTITION BY {', '.join(keys)})"
 
 
-def future(keys: list[str], order: str = "pos") -> WindowSpec:
-    """From the run's last row back to the current row (reversed order)."""
-    return (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc(order))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+def forward_fill_sql(col: str, keys: list[str], order: str = "pos") -> str:
+    return f"last({col}, true) {over(keys, order)}"
 
 
-def whole(keys: list[str]) -> WindowSpec:
-    """The entire run, evaluated once per partition."""
-    return Window.partitionBy(*keys)
+def backward_fill_sql(col: str, keys: list[str], order: str = "pos") -> str:
+    return f"last({col}, true) {over(keys, order, reverse=True)}"
 
 
-def forward_fill(col: Column, keys: list[str], order: str = "pos") -> Column:
+def forward_fill(col: str, keys: list[str], order: str = "pos") -> Column:
     """Last known value at or before each row, without limit."""
-    return F.last(col, ignorenulls=True).over(past(keys, order))
+    return F.expr(forward_fill_sql(col, keys, order))
 
 
-def backward_fill(col: Column, keys: list[str], order: str = "pos") -> Column:
+def backward_fill(col: str, keys: list[str], order: str = "pos") -> Column:
     """Next known value at or after each row."""
-    return F.last(col, ignorenulls=True).over(future(keys, order))
+    return F.expr(backward_fill_sql(col, keys, order))
+
+
+def interpolate_by_position_sql(col: str, keys: list[str], order: str = "pos") -> str:
+    point = f"CASE WHEN {col} IS NOT NULL THEN named_struct('p', {order}, 'v', {col}) END"
+    before = f"(last({point}, true) {over(keys, order)})"
+    after = f"(last({point}, true) {over(keys, order, reverse=True)})"
+    blend = f"{before}.v + ({after}.v - {before}.v) * ({order} - {before}.p) / ({after}.p - {before}.p)"
+    return f"coalesce({col}, CASE WHEN {after} IS NOT NULL THEN {blend} END, {before}.v)"
 
 
 def interpolate_by_position(col: str, keys: list[str], order: str = "pos") -> Column:
@@ -55,8 +69,4 @@ def interpolate_by_position(col: str, keys: list[str], order: str = "pos") -> Co
     stay null, nulls after the last take it.  Known values never change.
     Spacing in time is deliberately ignored.
     """
-    point = F.when(F.col(col).isNotNull(), F.struct(F.col(order).alias("p"), F.col(col).alias("v")))
-    before = F.last(point, ignorenulls=True).over(past(keys, order))
-    after = F.last(point, ignorenulls=True).over(future(keys, order))
-    blend = before["v"] + (after["v"] - before["v"]) * (F.col(order) - before["p"]) / (after["p"] - before["p"])
-    return F.coalesce(F.col(col), F.when(after.isNotNull(), blend), before["v"])
+    return F.expr(interpolate_by_position_sql(col, keys, order))

@@ -33,7 +33,7 @@ def windowed_samples(tables: Tables, frame: RunFrame) -> DataFrame:
     the Parquet scan so other days are skipped before parsing."""
     raw = tables.samples.where(time_text_window(F.col("time_stamp"), frame.start, frame.end))
     typed = type_samples(raw)
-    return typed.where(frame.in_window(F.col("ts")))
+    return typed.where(frame.in_window("ts"))
 
 
 def tank_rejects(tables: Tables) -> DataFrame:
@@ -42,36 +42,54 @@ def tank_rejects(tables: Tables) -> DataFrame:
     ``not_in_catalog`` when the catalog has no row for the tank,
     ``missing_tag`` when a required role's tag is null or blank.
     """
+    return tables.memo("tank_rejects", lambda: _tank_rejects(tables))
+
+
+def _tank_rejects(tables: Tables) -> DataFrame:
     listed = tables.config.select("tank")
     missing = listed.join(tables.catalog.select("tank"), "tank", "left_anti").select(
         "tank", F.lit("not_in_catalog").alias("reason")
     )
     roles = catalog_roles(tables.catalog).where(F.col("signal").isin(*REQUIRED_ROLES))
-    blank = roles.where(is_blank(F.col("tag"))).select("tank").distinct()
+    blank = roles.where(is_blank("tag")).select("tank").distinct()
     blank = blank.join(listed, "tank", "left_semi").select("tank", F.lit("missing_tag").alias("reason"))
     return missing.unionByName(blank)
 
 
-def eligible_tanks(tables: Tables) -> DataFrame:
-    """Listed, catalogued tanks with every required tag named."""
-    listed = tables.config.select("tank").join(tables.catalog.select("tank"), "tank", "left_semi")
-    return listed.join(tank_rejects(tables).select("tank"), "tank", "left_anti")
-
-
 def listed_tanks(tables: Tables) -> DataFrame:
     """Listed tanks that have a catalog entry, whatever their tags."""
-    return tables.config.select("tank").join(tables.catalog.select("tank"), "tank", "left_semi")
+    return tables.memo(
+        "listed_tanks",
+        lambda: tables.config.select("tank").join(tables.catalog.select("tank"), "tank", "left_semi"),
+    )
+
+
+def eligible_tanks(tables: Tables) -> DataFrame:
+    """Listed, catalogued tanks with every required tag named."""
+    return tables.memo(
+        "eligible_tanks",
+        lambda: listed_tanks(tables).join(tank_rejects(tables).select("tank"), "tank", "left_anti"),
+    )
 
 
 def report_roles(tables: Tables, only_eligible: bool = True) -> DataFrame:
     """Matchable catalog roles of the tanks that may report."""
-    tanks = eligible_tanks(tables) if only_eligible else listed_tanks(tables)
-    return matchable_roles(tables.catalog).join(tanks, "tank", "left_semi")
+
+    def build() -> DataFrame:
+        tanks = eligible_tanks(tables) if only_eligible else listed_tanks(tables)
+        return matchable_roles(tables.catalog).join(tanks, "tank", "left_semi")
+
+    return tables.memo(f"report_roles:{only_eligible}", build)
 
 
 def report_config(tables: Tables, only_eligible: bool = True) -> DataFrame:
-    tanks = eligible_tanks(tables) if only_eligible else listed_tanks(tables)
-    return tables.config.join(tanks, "tank", "left_semi")
+    """Tank config rows of the tanks that may report."""
+
+    def build() -> DataFrame:
+        tanks = eligible_tanks(tables) if only_eligible else listed_tanks(tables)
+        return tables.config.join(tanks, "tank", "left_semi")
+
+    return tables.memo(f"report_config:{only_eligible}", build)
 
 
 def lab_runs(
@@ -122,7 +140,7 @@ def payload_runs(tables: Tables, settings: ReportSettings) -> DataFrame:
     (see :func:`payload_failures`).
     """
     frame = RunFrame.daily_runs(settings)
-    samples = lab_payload_samples(tables).where(frame.in_window(F.col("ts")))
+    samples = lab_payload_samples(tables).where(frame.in_window("ts"))
     config = report_config(tables)
     tagged = samples.join(report_roles(tables).select("tank", "signal", "tag"), "tag")
     readings = daily_positions(exact_time_readings(tagged))

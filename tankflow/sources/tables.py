@@ -7,7 +7,7 @@ readers keep every id as text so tank ids such as ``100104`` stay strings.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,14 @@ class Tables:
     catalog: DataFrame
     config: DataFrame
     factors: DataFrame
+    # Frames derived from the small lists (catalog roles, eligible tanks),
+    # built once per table set so every job plan reuses the same subtree.
+    derived: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def memo(self, name: str, build) -> DataFrame:
+        if name not in self.derived:
+            self.derived[name] = build()
+        return self.derived[name]
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Tables":
@@ -42,7 +50,8 @@ class Tables:
         )
 
     def with_samples(self, samples: DataFrame) -> "Tables":
-        return Tables(samples, self.payloads, self.catalog, self.config, self.factors)
+        """The same lists with other samples; list-derived frames are shared."""
+        return Tables(samples, self.payloads, self.catalog, self.config, self.factors, self.derived)
 
 
 def _iso_text(instant: datetime) -> str:
@@ -77,7 +86,7 @@ def scan_raw_samples(
         samples = samples.where(F.col("tag").isin(tags))
     elif tags is not None:
         samples = samples.join(tags.select(F.col(tags.columns[0]).alias("tag")), "tag", "left_semi")
-    ts = sample_time(F.col("time_stamp"))
+    ts = sample_time("time_stamp")
     return samples.where(ts.between(ntz_literal(start), ntz_literal(end)))
 
 
