@@ -34,13 +34,20 @@ def _pump_tags(config: DataFrame) -> DataFrame:
     return extra_pump_entries(config).selectExpr("tank", "pos AS pump_pos", "pump AS tag")
 
 
-def extra_pumps_on_grid(typed: DataFrame, config: DataFrame, frame: RunFrame) -> DataFrame:
+def pump_tags(config: DataFrame) -> DataFrame:
+    """Each tank's extra pump tags: ``tank, pump_pos, tag``."""
+    return _pump_tags(config)
+
+
+def extra_pumps_on_grid(pump_samples: DataFrame, frame: RunFrame) -> DataFrame:
     """Extra pump states on each run's lab grid: ``tank, run, pos, extra_pump``.
 
-    Each extra pump tag is held onto the grid like any lab signal (quality-0
-    samples give null), then carried forward and back-filled.
+    ``pump_samples`` are typed samples of extra pump tags labelled with
+    ``tank`` and ``pump_pos``.  Each pump is held onto the grid like any lab
+    signal (quality-0 samples give null), then carried forward and
+    back-filled.
     """
-    samples = frame.assign(typed.where("ts IS NOT NULL").join(_pump_tags(config), "tag"))
+    samples = frame.assign(pump_samples.where("ts IS NOT NULL"))
     slotted = samples.groupBy("tank", "run", "pump_pos", "slot").agg(F.expr(f"max({latest_sample_sql()}) AS s"))
     grid = fill_grid(slotted, ["tank", "run", "pump_pos"], frame, hold=["s"])
     states = grid.selectExpr(

@@ -57,15 +57,16 @@ def _took_bad_sql(struct: str) -> str:
     return f"({struct}.quality <> 0 AND {struct}.bad_text)"
 
 
-def lab_readings_runs(typed: DataFrame, roles: DataFrame, frame: RunFrame) -> DataFrame:
+def lab_readings_runs(role_samples: DataFrame, frame: RunFrame) -> DataFrame:
     """Lab mode: each role held onto the run's grid, quality-0 values blanked.
 
+    ``role_samples`` are typed samples labelled with ``tank`` and ``signal``.
     Grid instant ``g`` takes the latest sample at or before ``g`` within the
     run (nothing before the run's start); a quality-0 winner gives null.  A
     tank has rows in a run when any of its role tags has a sample in the
     run's window.
     """
-    samples = frame.assign(tag_samples_by_role(typed.where("ts IS NOT NULL"), roles))
+    samples = frame.assign(role_samples.where("ts IS NOT NULL"))
     winners = [F.expr(f"max({latest_sample_sql(_is_role(role))}) AS {role}") for role in ROLES]
     slotted = samples.groupBy("tank", "run", "slot").agg(*winners)
     grid = fill_grid(slotted, ["tank", "run"], frame, hold=ROLES)
@@ -95,10 +96,10 @@ def exact_time_readings(tagged: DataFrame) -> DataFrame:
     )
 
 
-def raw_readings(typed: DataFrame, roles: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Raw mode: good (quality 3) samples aligned on their exact seconds."""
-    good = typed.where(f"quality = 3 AND ts BETWEEN {ntz_sql(start)} AND {ntz_sql(end)}")
-    return exact_time_readings(tag_samples_by_role(good, roles))
+def raw_readings(role_samples: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Raw mode: good (quality 3) role samples aligned on their exact seconds."""
+    good = role_samples.where(f"quality = 3 AND ts BETWEEN {ntz_sql(start)} AND {ntz_sql(end)}")
+    return exact_time_readings(good)
 
 
 def daily_positions(readings: DataFrame) -> DataFrame:
@@ -107,15 +108,14 @@ def daily_positions(readings: DataFrame) -> DataFrame:
     return with_run.selectExpr("*", "row_number() OVER (PARTITION BY tank, run ORDER BY ts) AS pos")
 
 
-def interpolated_readings(typed: DataFrame, roles: DataFrame, frame: RunFrame) -> DataFrame:
+def interpolated_readings(role_samples: DataFrame, frame: RunFrame) -> DataFrame:
     """Interpolated mode: good samples interpolated in time onto the grid.
 
     Numeric roles use time-weighted interpolation between the nearest earlier
     and later good samples (null when either is missing); gcas holds the text
     of the latest good sample.
     """
-    good = typed.where("quality = 3 AND ts IS NOT NULL")
-    samples = frame.assign(tag_samples_by_role(good, roles))
+    samples = frame.assign(role_samples.where("quality = 3 AND ts IS NOT NULL"))
     numeric = [r for r in ROLES if r != "gcas"]
     is_numeric_value = "(signal IN ({}) AND value IS NOT NULL)".format(", ".join(f"'{r}'" for r in numeric))
     aggs = []

@@ -13,13 +13,16 @@ from tankflow.sources.tables import time_text_window
 TYPED_COLUMNS = ["seq", "tag", "ts", "value", "value_text", "bad_text", "quality", "received_at"]
 
 
-def type_samples(raw: DataFrame) -> DataFrame:
+def type_samples(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Type raw sample rows without removing replays.
 
     Replayed landing batches repeat a row exactly, ``seq`` included; operators
     that key on ``(tag, ts)`` absorb them, so this stays a narrow projection.
+    ``keep`` names extra columns (such as ``tank`` and ``signal`` after a
+    role join) to carry along.
     """
     return raw.selectExpr(
+        *keep,
         "seq",
         "tag",
         f"{sample_time_sql('time_stamp')} AS ts",

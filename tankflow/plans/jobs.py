@@ -100,22 +100,21 @@ def lab_readings(spark: SparkSession, root: str, settings: ReportSettings = DEFA
     """Lab-mode readings of every catalog tank on one grid over the window."""
     t = _tables(spark, root)
     frame = RunFrame.one_run(settings)
-    typed = R.windowed_samples(t, frame)
-    return public_readings(lab_readings_runs(typed, C.matchable_roles(t.catalog), frame))
+    return public_readings(lab_readings_runs(R.role_samples(t, frame, C.matchable_roles(t.catalog)), frame))
 
 
 def raw_readings(spark: SparkSession, root: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Raw-mode readings: good samples aligned on their exact seconds."""
     t = _tables(spark, root)
-    typed = R.windowed_samples(t, RunFrame.one_run(settings))
-    return public_readings(align_raw(typed, C.matchable_roles(t.catalog), settings.span_start, settings.span_end))
+    tagged = R.role_samples(t, RunFrame.one_run(settings), C.matchable_roles(t.catalog))
+    return public_readings(align_raw(tagged, settings.span_start, settings.span_end))
 
 
 def interpolated_readings(spark: SparkSession, root: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Interpolated-mode readings on the window's grid."""
     t = _tables(spark, root)
     frame = RunFrame.one_run(settings)
-    return interpolate_readings(R.windowed_samples(t, frame), C.matchable_roles(t.catalog), frame)
+    return interpolate_readings(R.role_samples(t, frame, C.matchable_roles(t.catalog)), frame)
 
 
 def resample_hold(spark: SparkSession, root: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

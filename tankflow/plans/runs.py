@@ -5,6 +5,10 @@ for a whole window.  Each builder returns readings ready for
 :func:`tankflow.operators.cycles.run_series`: ``tank, run, pos, ts``, the
 signal columns, ``bad``, ``has_extras`` and ``extra_pump``, restricted to
 tanks that may report (listed, catalogued, no blank required tag).
+
+The tank lists are small; they are combined by a single join of the config
+with the catalog, and every eligibility rule is a per-row expression on that
+join, so the plan carries one small broadcast instead of a cascade of them.
 """
 
 from __future__ import annotations
@@ -12,28 +16,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tankflow.operators.catalog import (
-    REQUIRED_ROLES,
-    catalog_roles,
-    extra_pump_entries,
-    is_blank,
-    matchable_roles,
-)
+from tankflow.functions.parsing import strip_text_sql
+from tankflow.operators.catalog import REQUIRED_ROLES, ROLE_COLUMNS, catalog_roles, extra_pump_entries, is_blank
 from tankflow.operators.grid import RunFrame
 from tankflow.operators.payloads import failed_payload_days, payload_samples
-from tankflow.operators.pumps import combine_pump_state, extra_pumps_at_rows, extra_pumps_on_grid
+from tankflow.operators.pumps import combine_pump_state, extra_pumps_at_rows, extra_pumps_on_grid, pump_tags
 from tankflow.operators.readings import daily_positions, exact_time_readings, lab_readings_runs
 from tankflow.operators.samples import type_samples
 from tankflow.settings import ReportSettings
 from tankflow.sources.tables import Tables, time_text_window
 
+_REQUIRED_COLUMNS = [column for role, column in ROLE_COLUMNS if role in REQUIRED_ROLES]
 
-def windowed_samples(tables: Tables, frame: RunFrame) -> DataFrame:
-    """Typed samples of the frame's window; the time-text prefilter reaches
-    the Parquet scan so other days are skipped before parsing."""
-    raw = tables.samples.where(time_text_window(F.col("time_stamp"), frame.start, frame.end))
-    typed = type_samples(raw)
-    return typed.where(frame.in_window("ts"))
+
+def _blank_sql(column: str) -> str:
+    return f"({column} IS NULL OR {strip_text_sql(column)} = '')"
+
+
+def listed(tables: Tables) -> DataFrame:
+    """Every listed tank with its catalog row (null tags when uncatalogued).
+
+    ``in_catalog`` and ``tags_complete`` flag the two whole-tank rejections.
+    """
+
+    def build() -> DataFrame:
+        catalog = tables.catalog.withColumn("in_catalog", F.lit(True))
+        joined = tables.config.join(catalog, "tank", "left")
+        complete = " AND ".join(f"NOT {_blank_sql(c)}" for c in _REQUIRED_COLUMNS)
+        return joined.selectExpr(
+            "*", "coalesce(in_catalog, false) AS catalogued", f"coalesce({complete}, false) AS tags_complete"
+        ).drop("in_catalog")
+
+    return tables.memo("listed", build)
 
 
 def tank_rejects(tables: Tables) -> DataFrame:
@@ -42,54 +56,59 @@ def tank_rejects(tables: Tables) -> DataFrame:
     ``not_in_catalog`` when the catalog has no row for the tank,
     ``missing_tag`` when a required role's tag is null or blank.
     """
-    return tables.memo("tank_rejects", lambda: _tank_rejects(tables))
-
+    reason = "CASE WHEN NOT catalogued THEN 'not_in_catalog' WHEN NOT tags_complete THEN 'missing_tag' END"
+    return listed(tables).selectExpr("tank", f"{reason} AS reason").where("reason IS NOT NULL")
 
-def _tank_rejects(tables: Tables) -> DataFrame:
-    listed = tables.config.select("tank")
-    missing = listed.join(tables.catalog.select("tank"), "tank", "left_anti").select(
-        "tank", F.lit("not_in_catalog").alias("reason")
-    )
-    roles = catalog_roles(tables.catalog).where(F.col("signal").isin(*REQUIRED_ROLES))
-    blank = roles.where(is_blank("tag")).select("tank").distinct()
-    blank = blank.join(listed, "tank", "left_semi").select("tank", F.lit("missing_tag").alias("reason"))
-    return missing.unionByName(blank)
 
-
-def listed_tanks(tables: Tables) -> DataFrame:
-    """Listed tanks that have a catalog entry, whatever their tags."""
-    return tables.memo(
-        "listed_tanks",
-        lambda: tables.config.select("tank").join(tables.catalog.select("tank"), "tank", "left_semi"),
-    )
+def _tanks(tables: Tables, only_eligible: bool) -> DataFrame:
+    keep = "catalogued AND tags_complete" if only_eligible else "catalogued"
+    return listed(tables).where(keep)
 
 
 def eligible_tanks(tables: Tables) -> DataFrame:
     """Listed, catalogued tanks with every required tag named."""
-    return tables.memo(
-        "eligible_tanks",
-        lambda: listed_tanks(tables).join(tank_rejects(tables).select("tank"), "tank", "left_anti"),
-    )
+    return _tanks(tables, True).select("tank")
 
 
-def report_roles(tables: Tables, only_eligible: bool = True) -> DataFrame:
-    """Matchable catalog roles of the tanks that may report."""
+def listed_tanks(tables: Tables) -> DataFrame:
+    """Listed tanks that have a catalog entry, whatever their tags."""
+    return _tanks(tables, False).select("tank")
 
-    def build() -> DataFrame:
-        tanks = eligible_tanks(tables) if only_eligible else listed_tanks(tables)
-        return matchable_roles(tables.catalog).join(tanks, "tank", "left_semi")
 
-    return tables.memo(f"report_roles:{only_eligible}", build)
+def report_roles(tables: Tables, only_eligible: bool = True) -> DataFrame:
+    """Matchable catalog roles (``tank, signal, tag``) of the tanks that may report."""
+    rows = _tanks(tables, only_eligible).select("tank", *[c for _, c in ROLE_COLUMNS])
+    return catalog_roles(rows).where(~is_blank("tag")).select("tank", "signal", "tag")
 
 
 def report_config(tables: Tables, only_eligible: bool = True) -> DataFrame:
     """Tank config rows of the tanks that may report."""
+    return _tanks(tables, only_eligible).select("tank", "extra_pumps", "list_position")
+
+
+def _window_raw(tables: Tables, frame: RunFrame) -> DataFrame:
+    return tables.samples.where(time_text_window(F.col("time_stamp"), frame.start, frame.end))
+
+
+def windowed_samples(tables: Tables, frame: RunFrame) -> DataFrame:
+    """Typed samples of the frame's window; the time-text prefilter reaches
+    the Parquet scan so other days are skipped before parsing."""
+    return type_samples(_window_raw(tables, frame)).where(frame.in_window("ts"))
+
+
+def role_samples(tables: Tables, frame: RunFrame, roles: DataFrame) -> DataFrame:
+    """Typed samples of the window labelled with ``tank`` and ``signal``.
+
+    The role join comes first, so only samples some tank reads are parsed.
+    """
+    raw = _window_raw(tables, frame).join(roles.select("tank", "signal", "tag"), "tag")
+    return type_samples(raw, keep=["tank", "signal"]).where(frame.in_window("ts"))
 
-    def build() -> DataFrame:
-        tanks = eligible_tanks(tables) if only_eligible else listed_tanks(tables)
-        return tables.config.join(tanks, "tank", "left_semi")
 
-    return tables.memo(f"report_config:{only_eligible}", build)
+def pump_samples(tables: Tables, frame: RunFrame, config: DataFrame) -> DataFrame:
+    """Typed samples of extra pump tags, labelled with ``tank`` and ``pump_pos``."""
+    raw = _window_raw(tables, frame).join(pump_tags(config), "tag")
+    return type_samples(raw, keep=["tank", "pump_pos"]).where(frame.in_window("ts"))
 
 
 def lab_runs(
@@ -101,29 +120,26 @@ def lab_runs(
     be listed and catalogued either way.
     """
     frame = RunFrame.daily_runs(settings) if daily else RunFrame.one_run(settings)
-    typed = windowed_samples(tables, frame)
     config = report_config(tables, only_eligible)
-    readings = lab_readings_runs(typed, report_roles(tables, only_eligible), frame)
-    extras = extra_pumps_on_grid(typed, config, frame)
+    readings = lab_readings_runs(role_samples(tables, frame, report_roles(tables, only_eligible)), frame)
+    extras = extra_pumps_on_grid(pump_samples(tables, frame, config), frame)
     return combine_pump_state(readings, extras, config)
 
 
-def _pump_samples(good: DataFrame, config: DataFrame) -> DataFrame:
+def _first_pump_values(samples: DataFrame) -> DataFrame:
     """One value per extra-pump tag and second (lowest ``seq`` wins)."""
-    pump_tags = extra_pump_entries(config).select(F.col("pump").alias("tag")).distinct()
-    mine = good.join(pump_tags, "tag", "left_semi")
-    first = F.min(F.struct("seq", F.when(F.col("quality") != 0, F.col("value")).alias("value")))
-    return mine.groupBy("tag", "ts").agg(first.alias("s")).select("tag", "ts", "s.value")
+    first = "min(named_struct('seq', seq, 'value', CASE WHEN quality <> 0 THEN value END)) AS s"
+    return samples.groupBy("tag", "ts").agg(F.expr(first)).selectExpr("tag", "ts", "s.value AS value")
 
 
 def raw_runs(tables: Tables, settings: ReportSettings) -> DataFrame:
     """Raw-mode runs: good samples at their own seconds, cut by UTC day."""
     frame = RunFrame.daily_runs(settings)
-    good = windowed_samples(tables, frame).where(F.col("quality") == 3)
     config = report_config(tables)
-    tagged = good.join(report_roles(tables).select("tank", "signal", "tag"), "tag")
+    tagged = role_samples(tables, frame, report_roles(tables)).where("quality = 3")
     readings = daily_positions(exact_time_readings(tagged))
-    extras = extra_pumps_at_rows(readings, _pump_samples(good, config), config)
+    pumps = pump_samples(tables, frame, config).where("quality = 3")
+    extras = extra_pumps_at_rows(readings, _first_pump_values(pumps), config)
     return combine_pump_state(readings, extras, config)
 
 
@@ -142,15 +158,16 @@ def payload_runs(tables: Tables, settings: ReportSettings) -> DataFrame:
     frame = RunFrame.daily_runs(settings)
     samples = lab_payload_samples(tables).where(frame.in_window("ts"))
     config = report_config(tables)
-    tagged = samples.join(report_roles(tables).select("tank", "signal", "tag"), "tag")
+    tagged = samples.join(report_roles(tables), "tag")
     readings = daily_positions(exact_time_readings(tagged))
     readings = readings.join(payload_failures(tables), ["tank", "run"], "left_anti")
-    extras = extra_pumps_at_rows(readings, _pump_samples(samples, config), config)
+    pumps = samples.join(pump_tags(config).select("tag").distinct(), "tag", "left_semi")
+    extras = extra_pumps_at_rows(readings, _first_pump_values(pumps), config)
     return combine_pump_state(readings, extras, config)
 
 
 def payload_failures(tables: Tables) -> DataFrame:
     """``(tank, run)`` whose required tag had only rejected payloads that day."""
-    roles = matchable_roles(tables.catalog).where(F.col("signal").isin(*REQUIRED_ROLES))
+    roles = report_roles(tables).where(F.col("signal").isin(*REQUIRED_ROLES))
     failed = failed_payload_days(tables.payloads)
     return roles.join(failed, "tag").select("tank", F.col("day").alias("run")).distinct()
