@@ -48,7 +48,7 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     writer.options(**CSV_OPTIONS).partitionBy("run_date").csv(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
@@ -68,7 +68,7 @@ def upsert_runs(spark: SparkSession, path: str, fresh: DataFrame, touched: DataF
     """
     marker = touched.select("tank", "run").distinct().withColumn("placeholder", F.lit(True))
     rows = fresh.withColumn("placeholder", F.lit(False))
-    if _table_exists(spark, path):
+    if table_exists(spark, path):
         stored = spark.read.parquet(path)
         days = touched.select("run").distinct()
         kept = (
