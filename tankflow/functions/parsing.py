@@ -24,9 +24,17 @@ def _quote(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# The white space a regular expression's ``\s`` matches: space, tab, line
+# feed, vertical tab, form feed and carriage return.
+WHITE_SPACE_SQL = "' \\t\\n\\u000B\\u000C\\r'"
+
+
 def strip_text_sql(text: str) -> str:
-    """Remove leading and trailing white space of any kind."""
-    return f"regexp_replace({text}, {_quote(r'^\s+|\s+$')}, '')"
+    """Remove leading and trailing white space of any kind.
+
+    A character trim, not a regular expression, so typing stays cheap.
+    """
+    return f"trim(BOTH {WHITE_SPACE_SQL} FROM {text})"
 
 
 def sample_time_sql(text: str) -> str:
