@@ -27,7 +27,8 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from tankflow.operators.samples import dedup_samples, type_samples
 from tankflow.plans import pipeline as P
-from tankflow.plans.daily import recompute_runs, touched_runs
+from tankflow.plans.daily import recompute_runs, samples_of_runs, touched_runs
+from tankflow.plans.runs import lab_runs
 from tankflow.schemas import CALIBRATION_COLUMNS, REPORT_COLUMNS, TAG_SAMPLES
 from tankflow.settings import DEFAULT_SETTINGS, ReportSettings
 from tankflow.sources import sinks
@@ -190,8 +191,6 @@ def report_stream(tables: Tables, store: str, settings: ReportSettings = DEFAULT
 
 def calibration_stream(tables: Tables, store: str, settings: ReportSettings = DEFAULT_SETTINGS) -> TankDayStream:
     """The daily calibration kept per tank-day (``run`` is the calibration day)."""
-    from tankflow.plans.daily import samples_of_runs
-    from tankflow.plans.runs import lab_runs
 
     def build(subset: Tables, runs: DataFrame) -> DataFrame:
         scoped = subset.with_samples(samples_of_runs(subset.samples, runs, subset))
@@ -205,6 +204,7 @@ def start_report_stream(
     stream: DataFrame, tables: Tables, store: str, progress: str,
     settings: ReportSettings = DEFAULT_SETTINGS, available_now: bool = True,
 ) -> StreamingQuery:
+    """Keep the event report under ``store`` current from a sample stream."""
     return report_stream(tables, store, settings).start(stream, progress, available_now, "event-report")
 
 
@@ -212,4 +212,5 @@ def start_calibration_stream(
     stream: DataFrame, tables: Tables, store: str, progress: str,
     settings: ReportSettings = DEFAULT_SETTINGS, available_now: bool = True,
 ) -> StreamingQuery:
+    """Keep the daily calibration under ``store`` current from a sample stream."""
     return calibration_stream(tables, store, settings).start(stream, progress, available_now, "calibration")
