@@ -83,3 +83,17 @@ def test_report_stream_ends_equal_to_the_batch_report(spark, small_root, scratch
     want = jobs.tank_event_report(spark, small_root).collect()
     assert len(got) == len(want) > 0
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_replayed_batch_changes_nothing(spark, small_root, scratch):
+    tables = Tables.load(spark, small_root)
+    raw = read_table(spark, small_root, "tag_samples")
+    job = S.calibration_stream(tables, os.path.join(scratch, "store"))
+    # The same batch id handled twice, as after a crash before its commit.
+    job.apply(raw, 0)
+    first = sorted(map(tuple, job.read(spark).collect()), key=repr)
+    job.apply(raw, 0)
+    again = sorted(map(tuple, job.read(spark).collect()), key=repr)
+    want = sorted(map(tuple, jobs.daily_calibration(spark, small_root).collect()), key=repr)
+    assert first == again == want
+    assert len(want) > 0
