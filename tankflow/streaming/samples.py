@@ -10,8 +10,9 @@ is an ordinary DataFrame:
 * ``start_calibration_stream`` keeps the daily calibration current per tank-day.
 
 No job holds streaming state.  Each batch only rewrites the day folders its
-rows touch, and every write is keyed by what it covers, so a batch replayed
-after a crash rewrites the same folders with the same rows.  Progress (source
+rows touch, and every merge is idempotent (a minimum, or a set of exact
+rows), so a batch replayed after a crash rewrites the same folders with the
+same rows.  Progress (source
 offsets and commits) lives in the checkpoint location, so a restarted query
 resumes after the last committed batch without losing or repeating rows.
 Late rows are handled by recomputing the tank-days they touch, however late
@@ -23,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tankflow.operators.samples import dedup_samples, type_samples
 from tankflow.plans import pipeline as P
@@ -36,12 +37,9 @@ from tankflow.sources.tables import Tables
 
 DEDUP_COLUMNS = ["seq", "tag", "ts", "value", "value_text", "quality"]
 
-# Landed raw rows carry the day their time text names and the batch that
-# landed them; both are partition columns, so a day's rows are read alone and
-# a replayed batch replaces exactly its own files.
-LANDED = StructType(
-    list(TAG_SAMPLES.fields) + [StructField("day", DateType(), True), StructField("batch", LongType(), True)]
-)
+# Landed raw rows carry the day their time text names as a partition column,
+# so the rows of a day are read alone and rewritten as one folder.
+LANDED = StructType(list(TAG_SAMPLES.fields) + [StructField("day", DateType(), True)])
 
 DAY_OF_TEXT = "try_to_date(substring(time_stamp, 1, 10))"
 
@@ -122,23 +120,29 @@ def read_sample_table(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- tank-day tables
 
 
-def land_batch(batch: DataFrame, landed: str, batch_id: int) -> None:
-    """Keep one batch's raw rows under ``day=<d>/batch=<id>``."""
-    keyed = batch.withColumn("day", F.expr(DAY_OF_TEXT)).withColumn("batch", F.lit(batch_id).cast("long"))
-    _overwrite_days(keyed, landed, "day", "batch")
+def merge_landed(spark: SparkSession, batch: DataFrame, landed: str, days: list) -> DataFrame:
+    """Fold one batch into the landed raw rows of the days it touches.
 
-
-def landed_samples(spark: SparkSession, landed: str, days: list) -> DataFrame:
-    """Raw rows landed so far for some days (partition-pruned)."""
-    rows = spark.read.schema(LANDED).parquet(landed).where(F.col("day").isin(days))
-    return rows.select(*TAG_SAMPLES.fieldNames())
+    Stored rows of those days and the batch's rows are unioned, and exact
+    copies are kept once (a replayed landing repeats a row whole, ``seq``
+    included).  The result is checkpointed, then replaces those day folders,
+    so each day stays one folder however many batches touched it, and a
+    replayed batch leaves the same rows.  Returns the merged raw rows.
+    """
+    keyed = batch.withColumn("day", F.expr(DAY_OF_TEXT)).where(F.col("day").isin(days))
+    if sinks.table_exists(spark, landed):
+        stored = spark.read.schema(LANDED).parquet(landed).where(F.col("day").isin(days))
+        keyed = stored.unionByName(keyed)
+    merged = keyed.dropDuplicates().checkpoint()
+    _overwrite_days(merged, landed, "day")
+    return merged.select(*TAG_SAMPLES.fieldNames())
 
 
 class TankDayStream:
     """A table of rows keyed by tank-day, kept current from a sample stream.
 
     ``store`` holds two folders: ``landed`` keeps the raw rows seen so far
-    (by day and batch) and ``rows`` the published rows (by run day).  For each
+    (by day, copies once) and ``rows`` the published rows (by run day).  For each
     batch the touched tank-days are found, recomputed from every landed row
     of their days with ``build``, and upserted; a tank-day whose rows all
     disappear is withdrawn.
@@ -160,12 +164,12 @@ class TankDayStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        land_batch(batch, self.landed, batch_id)
         days = _batch_days(batch, DAY_OF_TEXT)
         if not days:
             return
+        merged = merge_landed(spark, batch, self.landed, days)
         runs = touched_runs(batch, self.tables).checkpoint()
-        subset = self.tables.with_samples(landed_samples(spark, self.landed, days))
+        subset = self.tables.with_samples(merged)
         sinks.upsert_runs(spark, self.rows, self.build(subset, runs), runs)
 
     def start(self, stream: DataFrame, progress: str, available_now: bool = True, name: str = "tank-days"):
