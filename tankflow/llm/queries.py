@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tankflow.llm import language_id, packing, repetition_rules, sentencepiece_codec, token_counts, token_store
+from tankflow.llm import (
+    html_wrapper,
+    language_id,
+    metric_tree,
+    ngram_join,
+    packing,
+    repeated_phrases,
+    repetition_rules,
+    sentencepiece_codec,
+    token_counts,
+    token_store,
+)
 from tankflow.session import fresh_folder
 
 
@@ -70,3 +81,29 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts.token_counts(
         read_table(spark, root, "documents"), vocabulary("byte_bpe_50k.json"), keep=["doc_id"]
     )
+
+
+def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Digest of what is left of every document without passages that an earlier one has."""
+    left = repeated_phrases.remove_repeats(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the size of its n-gram set and its group of near-duplicates."""
+    return ngram_join.near_duplicates(read_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    embeddings = read_table(spark, root, "embeddings")
+    finite = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    whole = F.expr("transform(embedding, x -> floor(1024 * double(x)))")
+    vectors = embeddings.where(finite).select("vec_id", whole.alias("vector"))
+    return metric_tree.top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_wrapper.extract_main_text(read_table(spark, root, "pages"), keep=["page_id", "url"])
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

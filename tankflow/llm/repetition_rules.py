@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tankflow.llm.blocks import append_columns
-from tankflow.llm.words import Words, split_words
+from tankflow.llm.words import Words, covered, split_words
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -55,14 +55,6 @@ def suffix_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, common
 
 
-def covered(starts: np.ndarray, lengths: np.ndarray, total: int) -> np.ndarray:
-    """Which of total positions the spans cover."""
-    steps = np.zeros(total + 1, np.int64)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + lengths, -1)
-    return np.cumsum(steps[:-1]) > 0
-
-
 def repeats(words: np.ndarray) -> np.ndarray:
     """For each word, the length of the longest substring from it that occurs elsewhere too."""
     order, common = suffix_order(words)
@@ -126,7 +118,7 @@ def measure_repetition(
             in_words = np.concatenate([[0], np.cumsum(points[words.ends] - points[words.starts])])
             symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[words.data])])
             starts, owner = _repeated_grams(words)
-            hit = covered(starts, np.full(len(starts), 5), len(words.hashes))
+            hit = covered(starts, 5, len(words.hashes))
             sums = np.concatenate([[0], np.cumsum(hit)])
             n_repeat = sums[words.first[1:]] - sums[words.first[:-1]]
             base_failed = (n_words < 10) | (100 * n_repeat > 20 * n_words)

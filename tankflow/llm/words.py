@@ -79,6 +79,12 @@ class Words:
         return starts, mix(total)[starts]
 
 
+def covered(starts: np.ndarray, lengths: np.ndarray | int, total: int) -> np.ndarray:
+    """Which of total positions the spans cover."""
+    steps = np.bincount(starts, minlength=total + 1) - np.bincount(starts + lengths, minlength=total + 1)
+    return np.cumsum(steps[:total]) > 0
+
+
 def split_words(column: pa.Array, lower: bool = False) -> Words:
     """Words of a text column; null counts as empty, lower folds A-Z only."""
     data, offsets = utf8(column)
