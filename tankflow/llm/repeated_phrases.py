@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tankflow.llm.blocks import text_blocks
-from tankflow.llm.stages import settle
+from tankflow.llm.stages import Steps
 from tankflow.llm.words import Words, covered, split_words
 
 ANCHOR_WORDS = 5
@@ -118,11 +118,12 @@ def remove_repeats(
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(total // shard_bytes + 1)).alias("shard")
 
+    steps = Steps(documents.sparkSession, "repeated-phrases")
     anchors = _anchors(documents, size)
     ends = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    recurring = settle(ends.where("low < high").select("anchor"), "recurring-anchors")
+    recurring = steps.write(ends.where("low < high").select("anchor"), "recurring")
     places = anchors.join(recurring, "anchor").select(shard, "anchor").distinct()
-    places = settle(places, "anchors-by-shard")
+    places = steps.write(places, "places")
 
     def candidates(_, docs: pa.Table, held: pa.Table) -> pa.Table:
         docs = docs.combine_chunks()
@@ -152,10 +153,12 @@ def remove_repeats(
     windows = dealt.cogroup(places.groupBy("shard")).applyInArrow(
         candidates, "shard long, phrase long, low long, high long"
     )
-    windows = settle(windows, "candidate-phrases")
+    windows = steps.write(windows, "windows")
+    steps.drop("recurring", "places")
     first = windows.groupBy("phrase").agg(F.min("low").alias("first"), F.max("high").alias("last"))
     confirmed = windows.join(first.where("first < last"), "phrase").where("high > first")
-    phrases = settle(confirmed.select("shard", "phrase", "first"), "phrases-by-shard")
+    phrases = steps.write(confirmed.select("shard", "phrase", "first"), "phrases")
+    steps.drop("windows")
 
     def clean(_, docs: pa.Table, phrases: pa.Table) -> pa.Table:
         wanted = phrases.column("phrase").to_numpy().view(np.uint64)
