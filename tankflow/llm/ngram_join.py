@@ -149,7 +149,10 @@ def near_duplicates(documents: DataFrame, *, percent: int = 80, star_rounds: int
     links, labels = None, None
     for turn in range(star_rounds + 1):
         pairs = _star_pairs(meeting, labels, turn) if turn < star_rounds else _open_pairs(meeting, labels)
-        pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").distinct()
+        # A pair's overlap is at most what neither keeps to itself, and its union holds that too.
+        most = "least(n_a - alone_a, n_b - alone_b)"
+        pairs = pairs.where(f"100 * {most} >= {percent} * ({most} + alone_a + alone_b)")
+        pairs = pairs.where(f"100 * {most} >= {percent} * greatest(n_a, n_b)").select("a", "b", "n_a", "n_b").distinct()
         found = settle(_linked(settle(pairs, "pairs"), parts, percent), "links")
         links = found if links is None else links.unionByName(found)
         labels = components(links)
@@ -181,20 +184,24 @@ def _labelled(meeting: DataFrame, labels: DataFrame | None) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    """rows with their columns named for one side of a pair."""
+    renamed = {"doc_id": name, "n_shingles": f"n_{name}", "alone": f"alone_{name}", "component": f"c_{name}"}
+    return rows.select("gram", *(F.col(old).alias(new) for old, new in renamed.items()))
+
+
 def _star_pairs(meeting: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Each document with the most central one that shares an n-gram with it.
+    """Each document with one text for each n-gram that it shares, if not in its component yet.
 
-    Central is the text with the fewest n-grams of its own: the original of
-    edited copies.  Later turns choose by chance, and leave out joined texts.
+    At first that is the text with the fewest n-grams of its own, the original
+    of edited copies.  Later each n-gram draws its text by chance, so that a
+    document meets many others of a large group.
     """
     rows = _labelled(meeting, labels)
-    order = F.col("alone") if turn == 0 else F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20))
-    center = F.struct(order.alias("order"), "doc_id", "n_shingles", "component")
-    centers = rows.groupBy("gram").agg(F.min(center).alias("c")).select(
-        "gram", F.col("c.doc_id").alias("a"), F.col("c.n_shingles").alias("n_a"), F.col("c.component").alias("c_a")
-    )
-    pairs = rows.join(centers, "gram").where("component != c_a")
-    return pairs.select("a", F.col("doc_id").alias("b"), "n_a", F.col("n_shingles").alias("n_b"))
+    order = F.col("alone") if turn == 0 else F.xxhash64("doc_id", "gram", F.lit(turn))
+    center = F.struct(order.alias("order"), "doc_id", "n_shingles", "alone", "component")
+    centers = rows.groupBy("gram").agg(F.min(center).alias("center")).select("gram", "center.*")
+    return _side(centers, "a").join(_side(rows, "b"), "gram").where("c_a != c_b")
 
 
 def _open_pairs(meeting: DataFrame, labels: DataFrame) -> DataFrame:
@@ -202,6 +209,4 @@ def _open_pairs(meeting: DataFrame, labels: DataFrame) -> DataFrame:
     rows = _labelled(meeting, labels)
     mixed = rows.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rows = settle(rows.join(mixed.where("low < high").select("gram"), "gram"), "open-grams")
-    left = rows.select("gram", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("c_a"))
-    right = rows.select("gram", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("c_b"))
-    return left.join(right, "gram").where("c_a < c_b").select("a", "b", "n_a", "n_b")
+    return _side(rows, "a").join(_side(rows, "b"), "gram").where("c_a < c_b")
