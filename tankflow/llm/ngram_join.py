@@ -152,7 +152,10 @@ def near_duplicates(documents: DataFrame, *, percent: int = 80, star_rounds: int
         # A pair's overlap is at most what neither keeps to itself, and its union holds that too.
         most = "least(n_a - alone_a, n_b - alone_b)"
         pairs = pairs.where(f"100 * {most} >= {percent} * ({most} + alone_a + alone_b)")
-        pairs = pairs.where(f"100 * {most} >= {percent} * greatest(n_a, n_b)").select("a", "b", "n_a", "n_b").distinct()
+        # At the first n-gram in the order that both have, all common ones are still to come.
+        rest = "(1 + least(n_a - place_a, n_b - place_b))"
+        pairs = pairs.where(f"{100 + percent} * {rest} >= {percent} * (n_a + n_b)")
+        pairs = pairs.select("a", "b", "n_a", "n_b").distinct()
         found = settle(_linked(settle(pairs, "pairs"), parts, percent), "links")
         links = found if links is None else links.unionByName(found)
         labels = components(links)
@@ -174,7 +177,8 @@ def _rarest(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     ).join(sizes.select("doc_id", "n_shingles"), "doc_id")
     # N-grams of one text come first in the order, and use up part of the prefix.
     kept = ranked.where(f"n_shingles - n_shared + place <= floor({100 - percent} * n_shingles / 100) + 1")
-    return kept.select("gram", "doc_id", "n_shingles", (F.col("n_shingles") - F.col("n_shared")).alias("alone"))
+    alone = F.col("n_shingles") - F.col("n_shared")
+    return kept.select("gram", "doc_id", "n_shingles", alone.alias("alone"), (alone + F.col("place")).alias("place"))
 
 
 def _labelled(meeting: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -186,7 +190,8 @@ def _labelled(meeting: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
     """rows with their columns named for one side of a pair."""
-    renamed = {"doc_id": name, "n_shingles": f"n_{name}", "alone": f"alone_{name}", "component": f"c_{name}"}
+    renamed = {"doc_id": name, "component": f"c_{name}", "n_shingles": f"n_{name}"}
+    renamed |= {"alone": f"alone_{name}", "place": f"place_{name}"}
     return rows.select("gram", *(F.col(old).alias(new) for old, new in renamed.items()))
 
 
@@ -199,7 +204,7 @@ def _star_pairs(meeting: DataFrame, labels: DataFrame | None, turn: int) -> Data
     """
     rows = _labelled(meeting, labels)
     order = F.col("alone") if turn == 0 else F.xxhash64("doc_id", "gram", F.lit(turn))
-    center = F.struct(order.alias("order"), "doc_id", "n_shingles", "alone", "component")
+    center = F.struct(order.alias("order"), "doc_id", "n_shingles", "alone", "place", "component")
     centers = rows.groupBy("gram").agg(F.min(center).alias("center")).select("gram", "center.*")
     return _side(centers, "a").join(_side(rows, "b"), "gram").where("c_a != c_b")
 
