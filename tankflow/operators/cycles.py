@@ -27,6 +27,7 @@ def filled_series(readings: DataFrame) -> DataFrame:
       difference times 100, per row; the first row takes the second row's.
     * level, temp, density, kilos, level_prev, level_roc and discharge_pct
       are filled by row position; gcas is left as it is.
+    * pump: a main state that no int holds is null, neither on nor off.
     * ``bad_run``: some row of the run took a bad-text value.
     """
     w = over(RUN_KEYS, frame=None)
@@ -40,7 +41,7 @@ def filled_series(readings: DataFrame) -> DataFrame:
         f"max(bad) {whole_sql(RUN_KEYS)} AS bad_run",
     )
     gap = f"max(main_pump IS NULL) {whole_sql(RUN_KEYS)}"
-    main = f"CASE WHEN has_extras AND {gap} THEN 0 ELSE CAST(main_pump AS INT) END"
+    main = f"CASE WHEN has_extras AND {gap} THEN 0 ELSE TRY_CAST(main_pump AS INT) END"
     combined = f"CASE WHEN extra_pump IS NOT NULL THEN ({main}) | extra_pump ELSE {main} END"
 
     def fill(c: str) -> str:

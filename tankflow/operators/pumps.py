@@ -22,11 +22,12 @@ def _combine(states: DataFrame, order: str) -> DataFrame:
     """Fill each pump's series, then OR the pumps per run row.
 
     ``states`` has one row per run row and pump: ``tank, run, pump_pos,
-    <order>, state`` (double, null where unknown).
+    <order>, state`` (double, null where unknown).  A state that no int holds
+    does not count.
     """
     keys = ["tank", "run", "pump_pos"]
     carried = f"coalesce({forward_fill_sql('state', keys, order)}, {backward_fill_sql('state', keys, order)}, 0.0)"
-    filled = states.selectExpr("tank", "run", order, f"CAST({carried} AS INT) AS state")
+    filled = states.selectExpr("tank", "run", order, f"TRY_CAST({carried} AS INT) AS state")
     return filled.groupBy("tank", "run", order).agg(F.expr("bit_or(state) AS extra_pump"))
 
 

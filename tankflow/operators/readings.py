@@ -126,13 +126,14 @@ def interpolated_readings(role_samples: DataFrame, frame: RunFrame) -> DataFrame
     aggs.append(F.expr(f"max({latest_sample_sql(_is_role('gcas'))}) AS gcas_last"))
     aggs.append(F.expr(f"max({is_numeric_value}) AS has_value"))
     slotted = samples.where(f"{is_numeric_value} OR signal = 'gcas'").groupBy("tank", "run", "slot").agg(*aggs)
+    # Decided before the grid is laid: a value after its last instant counts too.
+    present = slotted.selectExpr("*", "max(coalesce(has_value, false)) OVER (PARTITION BY tank, run) AS present")
     grid = fill_grid(
-        slotted,
+        present.where("present").drop("present", "has_value"),
         ["tank", "run"],
         frame,
         hold=[f"{r}_last" for r in numeric] + ["gcas_last"],
         ahead=[f"{r}_first" for r in numeric],
-        carry=["has_value"],
     )
     at = frame.grid_ts_sql()
 
@@ -141,11 +142,7 @@ def interpolated_readings(role_samples: DataFrame, frame: RunFrame) -> DataFrame
             return "gcas_last.value_text"
         return interpolate_at_sql(f"{role}_last", f"{role}_first_next", at)
 
-    shaped = grid.selectExpr(
-        "tank", f"{at} AS ts", *_signal_sql(value),
-        "max(coalesce(has_value, false)) OVER (PARTITION BY tank, run) AS present",
-    )
-    return shaped.where("present").drop("present")
+    return grid.selectExpr("tank", f"{at} AS ts", *_signal_sql(value))
 
 
 def position_aligned_readings(deduped: DataFrame, catalog: DataFrame, day: date) -> DataFrame:

@@ -9,7 +9,9 @@ still rewrites its day and readers see it empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tankflow.schemas import REPORT_COLUMNS, REPORT_DISPLAY_NAMES
@@ -31,21 +33,29 @@ def display_report(report: DataFrame) -> DataFrame:
     return ordered.select(*named, "run_date")
 
 
-def write_daily_csv(report: DataFrame, path: str) -> None:
+def write_daily_csv(report: DataFrame, path: str, run_dates: list[date]) -> None:
     """Write the report as CSV under ``<path>/run_date=<date>/``.
 
-    Only the dates present in ``report`` are replaced; other dates' earlier
-    output stays.  Rows are ordered by tank list position, Discharge before
-    Unloading, then cycle start.
+    The folders of ``run_dates`` are replaced, with a header alone where the
+    report has no rows; other dates' earlier output stays.  Rows are ordered by
+    tank list position, Discharge before Unloading, then cycle start.
     """
-    writer = display_report(report).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**CSV_OPTIONS).partitionBy("run_date").csv(path)
+    _replace_dates(display_report(report), path, run_dates)
+
+
+def write_rejects(rejects: DataFrame, path: str, run_dates: list[date]) -> None:
+    """Write the rejects table ``(tank, day, reason)`` under each of ``run_dates``."""
+    _replace_dates(rejects, path, run_dates)
 
 
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Write the rejects table ``(tank, day, reason)`` under each run date."""
-    writer = rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _replace_dates(rows: DataFrame, path: str, run_dates: list[date]) -> None:
+    seen = Observation()
+    watched = rows.observe(seen, F.collect_set("run_date").alias("run_dates"))
+    writer = watched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.options(**CSV_OPTIONS).partitionBy("run_date").csv(path)
+    empty = rows.sparkSession.createDataFrame([], rows.drop("run_date").schema)
+    for run_date in sorted(set(run_dates) - set(seen.get["run_dates"] or [])):
+        empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/run_date={run_date}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
