@@ -123,7 +123,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def top_products(
-    vectors: DataFrame, queries: DataFrame, *, count: int = 10, tree_rows: int = 100_000, query_rows: int = 2_000
+    vectors: DataFrame, queries: DataFrame, *, count: int = 10, tree_rows: int = 20_000, query_rows: int = 2_000
 ) -> DataFrame:
     """query_id, rank, vec_id and score of the count best vectors for each query.
 
