@@ -83,13 +83,14 @@ READINGS = _schema(
 )
 
 # The 25-column event report, in output order.
-REPORT_COLUMNS = [
-    "event_id", "duration_label", "first_ts", "last_ts", "level_mean", "level_min",
-    "level_max", "temp_mean", "temp_min", "temp_max", "seconds", "total_volume",
-    "approx_rate", "minutes", "hours", "quantity", "rate_per_hour", "rate_per_minute",
-    "event_type", "tank", "discharge_pct_mean", "rail_spot_ratio", "week", "site",
-    "plant_code",
-]
+REPORT_DDL = (
+    "event_id timestamp_ntz, duration_label string, first_ts timestamp_ntz, last_ts timestamp_ntz, "
+    "level_mean double, level_min double, level_max double, temp_mean double, temp_min double, temp_max double, "
+    "seconds double, total_volume double, approx_rate double, minutes double, hours double, quantity double, "
+    "rate_per_hour double, rate_per_minute double, event_type string, tank string, discharge_pct_mean double, "
+    "rail_spot_ratio double, week string, site string, plant_code int"
+)
+REPORT_COLUMNS = [column.split()[0] for column in REPORT_DDL.split(", ")]
 
 # Display names of the report file, in the same order.
 REPORT_DISPLAY_NAMES = [
@@ -100,14 +101,15 @@ REPORT_DISPLAY_NAMES = [
     "TFMEUnloadSpotRail", "TFMEWeek_", "Site", "Plant Code",
 ]
 
-CALIBRATION_COLUMNS = [
-    "tank", "day", "kg_per_pct_mean", "kg_per_pct_min", "kg_per_pct_max",
-    "usable_volume_mean", "usable_volume_min", "usable_volume_max", "density_mean",
-    "year", "month", "day_of_month",
-]
+CALIBRATION_DDL = (
+    "tank string, day date, kg_per_pct_mean double, kg_per_pct_min double, kg_per_pct_max double, "
+    "usable_volume_mean double, usable_volume_min double, usable_volume_max double, density_mean double, "
+    "year int, month int, day_of_month int"
+)
+CALIBRATION_COLUMNS = [column.split()[0] for column in CALIBRATION_DDL.split(", ")]
 
 __all__ = [
     "BooleanType", "TAG_SAMPLES", "TAG_PAYLOADS", "TANK_CATALOG", "TANK_CONFIG",
     "TANK_FACTORS", "TABLES", "READINGS", "READING_COLUMNS", "REPORT_COLUMNS",
-    "REPORT_DISPLAY_NAMES", "CALIBRATION_COLUMNS",
+    "REPORT_DISPLAY_NAMES", "CALIBRATION_COLUMNS", "REPORT_DDL", "CALIBRATION_DDL",
 ]

@@ -1,11 +1,4 @@
-"""Writers: the daily CSV report and run-keyed upserts of stored tables.
-
-Stored tables are partitioned by ``run`` (the UTC day a run covers).  An
-upsert replaces only the day folders it touches, through Spark's dynamic
-partition overwrite, so rows of other days are never rewritten.  Each touched
-run also leaves a placeholder row, so a run whose rows were all withdrawn
-still rewrites its day and readers see it empty.
-"""
+"""Writers of the files that a daily run leaves: the CSV report and its rejects."""
 
 from __future__ import annotations
 
@@ -56,46 +49,3 @@ def _replace_dates(rows: DataFrame, path: str, run_dates: list[date]) -> None:
     empty = rows.sparkSession.createDataFrame([], rows.drop("run_date").schema)
     for run_date in sorted(set(run_dates) - set(seen.get["run_dates"] or [])):
         empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/run_date={run_date}")
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:  # a missing path raises an analysis error
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
-
-
-def upsert_runs(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame) -> None:
-    """Replace the rows of ``touched`` runs in the table at ``path``.
-
-    ``fresh`` holds the recomputed rows of those runs (with ``tank`` and
-    ``run``); ``touched`` lists ``(tank, run)``.  Rows of untouched runs on
-    the same days are carried over; the merged days are checkpointed (cutting
-    the lineage to the files about to be replaced) and overwritten.
-    """
-    marker = touched.select("tank", "run").distinct().withColumn("placeholder", F.lit(True))
-    rows = fresh.withColumn("placeholder", F.lit(False))
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path)
-        days = touched.select("run").distinct()
-        kept = (
-            stored.join(days, "run", "left_semi")
-            .where(~F.col("placeholder"))
-            .join(touched.select("tank", "run"), ["tank", "run"], "left_anti")
-        )
-        rows = kept.unionByName(rows, allowMissingColumns=True)
-    merged = rows.unionByName(marker, allowMissingColumns=True).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run")
-        .parquet(path)
-    )
-
-
-def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """Current rows of a run-keyed table, placeholders removed."""
-    return spark.read.parquet(path).where(~F.col("placeholder")).drop("placeholder")

@@ -5,14 +5,13 @@ sample schema and does its work in ``foreachBatch``, where each micro-batch
 is an ordinary DataFrame:
 
 * ``start_sample_ingest`` keeps a typed, de-duplicated sample table (one row
-  per tag and whole second, lowest ``seq``), partitioned by sample day.
+  per tag and whole second, lowest ``seq``).
 * ``start_report_stream`` keeps the event report current per tank-day.
 * ``start_calibration_stream`` keeps the daily calibration current per tank-day.
 
-No job holds streaming state.  Each batch only rewrites the day folders its
-rows touch, and every merge is idempotent (a minimum, or a set of exact
-rows), so a batch replayed after a crash rewrites the same folders with the
-same rows.  Progress (source
+No job holds streaming state, and no batch rewrites what an earlier one stored:
+each adds a folder of its own (see :mod:`tankflow.sources.batches`), and readers
+take the lowest ``seq`` or the latest version of a tank-day.  Progress (source
 offsets and commits) lives in the checkpoint location, so a restarted query
 resumes after the last committed batch without losing or repeating rows.
 Late rows are handled by recomputing the tank-days they touch, however late
@@ -24,25 +23,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tankflow.operators.samples import dedup_samples, type_samples
 from tankflow.plans import pipeline as P
-from tankflow.plans.daily import recompute_runs, samples_of_runs, touched_runs
+from tankflow.plans.daily import recompute_runs, samples_of_runs, tank_tags, touched_runs
 from tankflow.plans.runs import lab_runs
-from tankflow.schemas import CALIBRATION_COLUMNS, REPORT_COLUMNS, TAG_SAMPLES
+from tankflow.schemas import CALIBRATION_DDL, REPORT_DDL, TAG_SAMPLES
 from tankflow.settings import DEFAULT_SETTINGS, ReportSettings
-from tankflow.sources import sinks
+from tankflow.sources.batches import read_batches, read_runs, write_batch, write_runs
 from tankflow.sources.tables import Tables
 
-DEDUP_COLUMNS = ["seq", "tag", "ts", "value", "value_text", "quality"]
+STORED_SAMPLES = "seq long, tag string, ts timestamp_ntz, value double, value_text string, quality int"
 
-# Landed raw rows carry the day their time text names as a partition column,
-# so the rows of a day are read alone and rewritten as one folder.
-LANDED = StructType(list(TAG_SAMPLES.fields) + [StructField("day", DateType(), True)])
+LANDED_ROWS = (
+    "seq long, tag string, time_stamp string, value string, quality int, received_at timestamp_ntz, "
+    "day date, bucket int"
+)
 
 DAY_OF_TEXT = "try_to_date(substring(time_stamp, 1, 10))"
 
+# Tags of one tank share the text before the '#', so a tank's rows mostly lie in one
+# bucket of a day.  Any other naming only means that more buckets are read.
+BUCKETS = 8
+BUCKET_OF_TAG = f"CAST(pmod(xxhash64(substring_index(tag, '#', 1)), {BUCKETS}) AS INT)"
+
 
 def read_sample_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder of raw sample files as a stream, in landing order.
@@ -63,42 +67,12 @@ def _start(stream: DataFrame, handle, progress: str, available_now: bool, name:
     return writer.start()
 
 
-def _overwrite_days(frame: DataFrame, path: str, *partitions: str) -> None:
-    (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
-
-
-def _batch_days(batch: DataFrame, day: str) -> list:
-    """Distinct days of one micro-batch; bounded by the days of history."""
-    return [r[0] for r in batch.select(F.expr(day).alias("d")).where("d IS NOT NULL").distinct().collect()]
-
-
 # ---------------------------------------------------------------- de-duplicated sample table
 
 
-def merge_sample_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Fold one batch of raw rows into the de-duplicated table at ``path``.
-
-    The stored rows of the days the batch touches are unioned with the typed
-    batch and reduced again to the lowest ``seq`` per tag and second.  That
-    minimum is idempotent, so replays add nothing, and a late row with a lower
-    ``seq`` replaces the row written before it.  The merged days are
-    checkpointed before they overwrite the folders they were read from.
-    """
-    typed = type_samples(batch).where("ts IS NOT NULL")
-    days = _batch_days(typed, "to_date(ts)")
-    if not days:
-        return
-    rows = typed.select(*DEDUP_COLUMNS)
-    if sinks.table_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col("day").isin(days)).select(*DEDUP_COLUMNS)
-        rows = stored.unionByName(rows)
-    merged = dedup_samples(rows).withColumn("day", F.to_date("ts")).checkpoint()
-    _overwrite_days(merged, path, "day")
+def add_sample_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch of raw rows, typed, with the lowest ``seq`` per tag and second."""
+    write_batch(dedup_samples(type_samples(batch)), path, batch_id)
 
 
 def start_sample_ingest(
@@ -107,81 +81,60 @@ def start_sample_ingest(
     """Keep the de-duplicated sample table at ``path`` up to date from ``stream``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_sample_batch(batch.sparkSession, batch, path)
+        add_sample_batch(batch, path, batch_id)
 
     return _start(stream, handle, progress, available_now, "sample-ingest")
 
 
 def read_sample_table(spark: SparkSession, path: str) -> DataFrame:
-    """The de-duplicated sample table, in its published columns."""
-    return spark.read.parquet(path).select(*DEDUP_COLUMNS)
+    """The sample table: over all batches, the lowest ``seq`` per tag and second."""
+    return dedup_samples(read_batches(spark, path, STORED_SAMPLES))
 
 
 # ---------------------------------------------------------------- tank-day tables
 
 
-def merge_landed(spark: SparkSession, batch: DataFrame, landed: str, days: list) -> DataFrame:
-    """Fold one batch into the landed raw rows of the days it touches.
-
-    Stored rows of those days and the batch's rows are unioned, and exact
-    copies are kept once (a replayed landing repeats a row whole, ``seq``
-    included).  The result is checkpointed, then replaces those day folders,
-    so each day stays one folder however many batches touched it, and a
-    replayed batch leaves the same rows.  Returns the merged raw rows.
-    """
-    keyed = batch.withColumn("day", F.expr(DAY_OF_TEXT)).where(F.col("day").isin(days))
-    if sinks.table_exists(spark, landed):
-        stored = spark.read.schema(LANDED).parquet(landed).where(F.col("day").isin(days))
-        keyed = stored.unionByName(keyed)
-    merged = keyed.dropDuplicates().checkpoint()
-    _overwrite_days(merged, landed, "day")
-    return merged.select(*TAG_SAMPLES.fieldNames())
-
-
 class TankDayStream:
     """A table of rows keyed by tank-day, kept current from a sample stream.
 
-    ``store`` holds two folders: ``landed`` keeps the raw rows seen so far
-    (by day, copies once) and ``rows`` the published rows (by run day).  For each
-    batch the touched tank-days are found, recomputed from every landed row
-    of their days with ``build``, and upserted; a tank-day whose rows all
-    disappear is withdrawn.
+    ``store`` holds three tables of batches: ``landed``, the raw rows by day and
+    tag bucket; ``touched``, the tank-days that each batch has rows for; and
+    ``versions``, the published rows.  Each batch recomputes the tank-days it
+    touches with ``build``, from the landed rows of their days and buckets alone,
+    and publishes them as a new version; one whose rows all disappear is withdrawn.
     """
 
-    def __init__(self, tables: Tables, store: str, build, columns: list[str]):
+    def __init__(self, tables: Tables, store: str, build, columns: str):
         self.tables = tables
         self.store = store.rstrip("/")
         self.build = build
         self.columns = columns
 
-    @property
-    def landed(self) -> str:
-        return f"{self.store}/landed"
-
-    @property
-    def rows(self) -> str:
-        return f"{self.store}/rows"
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        days = _batch_days(batch, DAY_OF_TEXT)
-        if not days:
+        landed, touched = f"{self.store}/landed", f"{self.store}/touched"
+        keyed = batch.selectExpr("*", f"{DAY_OF_TEXT} AS day", f"{BUCKET_OF_TAG} AS bucket")
+        write_batch(keyed.where("day IS NOT NULL"), landed, batch_id, "day", "bucket")
+        stored = read_batches(spark, landed, LANDED_ROWS)
+        own = stored.where(F.col("batch") == batch_id).select(*TAG_SAMPLES.fieldNames())
+        write_batch(touched_runs(own, self.tables), touched, batch_id)
+        runs = read_batches(spark, touched, "tank string, run date").where(F.col("batch") == batch_id)
+        # At most the days of history and the fixed number of buckets.
+        tags = runs.join(tank_tags(self.tables), "tank")
+        found = tags.agg(F.collect_set("run").alias("days"), F.collect_set(F.expr(BUCKET_OF_TAG)).alias("buckets")).first()
+        if not found.days:
             return
-        merged = merge_landed(spark, batch, self.landed, days)
-        runs = touched_runs(batch, self.tables).checkpoint()
-        subset = self.tables.with_samples(merged)
-        sinks.upsert_runs(spark, self.rows, self.build(subset, runs), runs)
+        needed = stored.where(F.col("day").isin(found.days) & F.col("bucket").isin(found.buckets))
+        subset = self.tables.with_samples(needed.select(*TAG_SAMPLES.fieldNames()))
+        runs = runs.select("tank", "run")
+        write_runs(self.build(subset, runs), runs, f"{self.store}/versions", batch_id)
 
     def start(self, stream: DataFrame, progress: str, available_now: bool = True, name: str = "tank-days"):
         return _start(stream, self.apply, progress, available_now, name)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not sinks.table_exists(spark, self.rows):
-            # Nothing landed yet: the same plan over no samples gives the
-            # table's columns and types with no rows.
-            none = self.tables.with_samples(spark.createDataFrame([], TAG_SAMPLES))
-            return self.build(none, spark.createDataFrame([], "tank string, run date")).select(*self.columns)
-        return sinks.read_runs(spark, self.rows).select(*self.columns)
+        names = [column.split()[0] for column in self.columns.split(", ")]
+        return read_runs(spark, f"{self.store}/versions", self.columns).select(*names)
 
 
 def report_stream(tables: Tables, store: str, settings: ReportSettings = DEFAULT_SETTINGS) -> TankDayStream:
@@ -190,7 +143,7 @@ def report_stream(tables: Tables, store: str, settings: ReportSettings = DEFAULT
     def build(subset: Tables, runs: DataFrame) -> DataFrame:
         return recompute_runs(subset, runs, settings)
 
-    return TankDayStream(tables, store, build, REPORT_COLUMNS)
+    return TankDayStream(tables, store, build, REPORT_DDL)
 
 
 def calibration_stream(tables: Tables, store: str, settings: ReportSettings = DEFAULT_SETTINGS) -> TankDayStream:
@@ -201,7 +154,7 @@ def calibration_stream(tables: Tables, store: str, settings: ReportSettings = DE
         rows = P.calibration_rows(lab_runs(scoped, settings, daily=True, only_eligible=True))
         return rows.withColumn("run", F.col("day")).join(runs, ["tank", "run"], "left_semi")
 
-    return TankDayStream(tables, store, build, CALIBRATION_COLUMNS)
+    return TankDayStream(tables, store, build, CALIBRATION_DDL)
 
 
 def start_report_stream(

@@ -9,10 +9,12 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tankflow.operators.samples import dedup_samples, type_samples
-from tankflow.plans import jobs
+from tankflow.operators.wide import WIDE_NAMES
+from tankflow.plans import daily, jobs
 from tankflow.schemas import TAG_SAMPLES
 from tankflow.sources.tables import Tables, read_table
 from tankflow.streaming import samples as S
@@ -97,3 +99,47 @@ def test_replayed_batch_changes_nothing(spark, small_root, scratch):
     want = sorted(map(tuple, jobs.daily_calibration(spark, small_root).collect()), key=repr)
     assert first == again == want
     assert len(want) > 0
+
+
+def _rows(frame):
+    return sorted(map(tuple, frame.collect()), key=repr)
+
+
+def test_stop_halfway_keeps_the_last_version_and_a_replay_completes_it(spark, small_root, scratch):
+    tables = Tables.load(spark, small_root)
+    raw = read_table(spark, small_root, "tag_samples")
+    job = S.calibration_stream(tables, os.path.join(scratch, "store"))
+    early = F.col("received_at") < F.lit("2026-03-01 00:00:00").cast("timestamp_ntz")
+    # A first batch whose tags belong to no tank leaves an empty table.
+    job.apply(raw.limit(5).withColumn("tag", F.lit("UNKNOWN#LIT")), 0)
+    assert _rows(job.read(spark)) == []
+    job.apply(raw.where(early), 1)
+    before = _rows(job.read(spark))
+    build = job.build
+
+    def stopped(subset, runs):
+        raise RuntimeError("stopped")
+
+    job.build = stopped
+    with pytest.raises(RuntimeError, match="stopped"):
+        job.apply(raw.where(~early), 2)
+    assert _rows(job.read(spark)) == before
+    job.build = build
+    job.apply(raw.where(~early), 2)
+    assert _rows(job.read(spark)) == _rows(jobs.daily_calibration(spark, small_root)) != before
+
+
+def test_refresh_starts_from_an_empty_report(spark, small_root):
+    got = daily.late_sample_refresh(spark, small_root, cutoff=datetime(2026, 2, 1))
+    assert _rows(got) == _rows(jobs.tank_event_report(spark, small_root))
+
+
+def test_wide_export_has_every_catalog_tank(spark, small_root):
+    tanks = [r.tank for r in read_table(spark, small_root, "tank_catalog").select("tank").collect()]
+    wide = daily.wide_tank_export(spark, small_root)
+    assert sorted(wide.columns) == sorted(["Time"] + [n.format(t=t) for t in tanks for _, n in WIDE_NAMES])
+    readings = jobs.lab_readings(spark, small_root)
+    for tank in [r.tank for r in readings.select("tank").distinct().collect()]:
+        names = [F.col(f"`{n.format(t=tank)}`") for _, n in WIDE_NAMES]
+        want = readings.where(F.col("tank") == tank).select("ts", *[c for c, _ in WIDE_NAMES])
+        assert _rows(wide.select("Time", *names)) == _rows(want)
