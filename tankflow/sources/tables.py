@@ -90,11 +90,43 @@ def scan_raw_samples(
     return samples.where(ts.between(ntz_literal(start), ntz_literal(end)))
 
 
+# Header names of the two hand-kept CSV lists, by column of ours.
+CATALOG_HEADER = {
+    "tank": "Tank number", "temp_tag": "tIT", "level_tag": "LIT", "pump_tag": "Unload Pump",
+    "density_tag": "Density", "kilos_tag": "Kilo", "gcas_tag": "GCAS",
+}
+CONFIG_HEADER = {"tank": "Tank", "extra_pumps": "Extra Pumps"}
+
+
+def _scan_list(spark: SparkSession, path: str, header: dict[str, str]) -> DataFrame:
+    """The named columns of a CSV list as text, and each row's number in the file.
+
+    A missing column is an error, others are ignored.  Empty cells are null.  With
+    ``multiLine`` one task reads the file, so its row ids count up without gaps.
+    """
+    rows = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    cells = [F.nullif(F.col(f"`{name}`"), F.lit("")).alias(column) for column, name in header.items()]
+    numbered = rows.select(*cells, (F.monotonically_increasing_id() + 1).cast("int").alias("list_position"))
+    return numbered.where("tank IS NOT NULL")
+
+
 def scan_tag_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """Read a tag catalog CSV (header row, one tank per line, all text)."""
-    return spark.read.schema(TANK_CATALOG).option("header", True).csv(path)
+    """The tag catalog from its CSV list, which names no discharge tags."""
+    return _scan_list(spark, path, CATALOG_HEADER).select(
+        "*", F.lit(None).cast("string").alias("discharge_tag")
+    ).select(*TANK_CATALOG.fieldNames())
 
 
 def scan_tank_config(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV of tanks to report on and their extra pump lists."""
-    return spark.read.schema(TANK_CONFIG).option("header", True).csv(path)
+    """The tanks to report with their extra pumps, in the order of their CSV list."""
+    return _scan_list(spark, path, CONFIG_HEADER).select(*TANK_CONFIG.fieldNames())
+
+
+def tank_lists(spark: SparkSession, catalog_path: str, config_path: str) -> DataFrame:
+    """One row per tank of either CSV list, with ``in_catalog`` and its list position."""
+    catalog = scan_tag_catalog(spark, catalog_path).drop("discharge_tag").withColumn("in_catalog", F.lit(True))
+    joined = catalog.join(scan_tank_config(spark, config_path), "tank", "full")
+    tags = [column for column in CATALOG_HEADER if column != "tank"]
+    return joined.select(
+        "tank", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), *tags, "extra_pumps", "list_position"
+    )
