@@ -162,26 +162,23 @@ def position_aligned_readings(deduped: DataFrame, catalog: DataFrame, day: date)
         ])),
     ).where(F.col("tag").isNotNull())
     day_samples = deduped.where(F.col("ts").between(ntz_literal(start), ntz_literal(end)))
-    tagged = day_samples.join(roles, "tag")
-    numbered = tagged.withColumn(
-        "position", F.row_number().over(Window.partitionBy("tank", "role_pos").orderBy("ts"))
-    )
-    counts = numbered.groupBy("tank", "role_pos").agg(F.count(F.lit(1)).alias("n"))
-    bounds = counts.groupBy("tank").agg(
-        F.min_by("n", "role_pos").alias("n_rows"), F.max("role_pos").alias("ts_role")
-    )
-    rows = bounds.select("tank", F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("position"))
+    by_tank = Window.partitionBy("tank")
+    numbered = day_samples.join(roles, "tag").select(
+        "*",
+        F.min("role_pos").over(by_tank).alias("count_role"),
+        F.max("role_pos").over(by_tank).alias("ts_role"),
+    ).withColumn("position", F.row_number().over(Window.partitionBy("tank", "role_pos").orderBy("ts")))
     masked_value = F.when(F.col("quality") != 0, F.col("value"))
     masked_text = F.when(F.col("quality") != 0, F.col("value_text"))
-    cells = numbered.join(bounds, "tank").groupBy("tank", "position").agg(
+    cells = numbered.groupBy("tank", "position").agg(
         *[
             F.max(F.when(F.col("signal") == role, masked_text if role == "gcas" else masked_value)).alias(role)
             for _, role, _ in required
         ],
         F.max(F.when(F.col("role_pos") == F.col("ts_role"), F.col("ts"))).alias("ts"),
+        F.max(F.col("role_pos") == F.col("count_role")).alias("counted"),
     )
-    out = rows.join(cells, ["tank", "position"], "left")
-    return out.select(
+    return cells.where("counted").select(
         "tank",
         F.col("position").cast("int").alias("position"),
         "ts",

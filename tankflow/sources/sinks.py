@@ -1,10 +1,10 @@
-"""Writers of the files that a daily run leaves: the CSV report and its rejects."""
+"""Writers of the files that a daily run leaves, in one folder per date."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tankflow.schemas import REPORT_COLUMNS, REPORT_DISPLAY_NAMES
@@ -41,11 +41,17 @@ def write_rejects(rejects: DataFrame, path: str, run_dates: list[date]) -> None:
     _replace_dates(rejects, path, run_dates)
 
 
-def _replace_dates(rows: DataFrame, path: str, run_dates: list[date]) -> None:
+def write_days(rows: DataFrame, path: str, days: list[date]) -> None:
+    """Write rows with a ``day`` as Parquet under ``<path>/day=<day>/``, replacing only ``days``."""
+    _replace_dates(rows, path, days, "day", "parquet")
+
+
+def _replace_dates(rows: DataFrame, path: str, dates: list[date], key: str = "run_date", kind: str = "csv") -> None:
+    options = CSV_OPTIONS if kind == "csv" else {}
     seen = Observation()
-    watched = rows.observe(seen, F.collect_set("run_date").alias("run_dates"))
-    writer = watched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**CSV_OPTIONS).partitionBy("run_date").csv(path)
-    empty = rows.sparkSession.createDataFrame([], rows.drop("run_date").schema)
-    for run_date in sorted(set(run_dates) - set(seen.get["run_dates"] or [])):
-        empty.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path}/run_date={run_date}")
+    watched = rows.observe(seen, F.collect_set(key).alias("dates"))
+    writer = watched.write.format(kind).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.options(**options).partitionBy(key).save(path)
+    empty = rows.sparkSession.createDataFrame([], rows.drop(key).schema)
+    for one in sorted(set(dates) - set(seen.get["dates"] or [])):
+        empty.write.format(kind).mode("overwrite").options(**options).save(f"{path}/{key}={one}")

@@ -25,3 +25,8 @@ def test_no_python_and_no_unbounded_following(spark, small_root, name):
 def test_time_filter_reaches_the_scan(spark, small_root):
     plan = _plan(jobs.previous_day_samples(spark, small_root))
     assert "PushedFilters: [IsNotNull(time_stamp), GreaterThanOrEqual(time_stamp," in plan
+
+
+def test_position_alignment_reads_samples_once(spark, small_root):
+    plan = _plan(jobs.position_aligned_readings(spark, small_root))
+    assert sum("FileScan parquet" in line and "time_stamp" in line for line in plan.splitlines()) == 1
