@@ -162,6 +162,8 @@ def near_duplicates(documents: DataFrame, *, percent: int = 80, star_rounds: int
 
     members = first.withColumnRenamed("doc_id", "node").join(labels, "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node")).select(*same, "component")
+    # Written first, so that Spark can split the join where one text has very many copies.
+    members = settle(members, "classes")
     joined = sizes.join(members, same, "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
