@@ -44,6 +44,10 @@ ASIDE_WORDS = frozenset(
     " replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
+#: Most words of a label inside an article, such as "Share this", and the mark of its key.
+LABEL_WORDS = 4
+LABEL = "label "
+_SENTENCE = re.compile(r"[.!?:;…。！？\d]")
 
 
 @dataclass
@@ -162,16 +166,31 @@ def merge(wrapper: Layout, page: Layout) -> None:
     wrapper.children += [child for child in page.children if id(child) not in matched]
 
 
-def _digest(path: tuple[str, ...], text: str) -> int:
-    return xxhash.xxh64_intdigest("\x1f".join((*path, text))) - (1 << 63)
+def in_article(block: Block) -> bool:
+    return any(re.match(r"(?:article|main)\b", name) for name in block.path)
+
+
+def template_key(block: Block) -> str | None:
+    """What the block is counted by as a part of the template; None if it is none on any account.
+
+    Passages and headlines of an article belong to it however many pages share
+    them.  Only a label of a few words that is no sentence may be template there.
+    """
+    digest = xxhash.xxh64_hexdigest("\x1f".join((*block.path, block.text)))
+    if not in_article(block):
+        return digest
+    heading = any(re.match(r"h[1-6]\b", name) for name in block.path)
+    label = len(block.text.split()) <= LABEL_WORDS and not _SENTENCE.search(block.text)
+    return LABEL + digest if label and not heading else None
 
 
 def learn_wrappers(pages: DataFrame, *, least_pages: int = 10, template_share: float = 0.5) -> DataFrame:
     """host, slots and template of each host of pages (host, html).
 
-    ``slots`` are the paths of the aligned layouts.  ``template`` holds digests
-    of the texts that stand at one path in over template_share of the host's
-    pages; a host of fewer than least_pages pages has none.
+    ``slots`` are the paths of the aligned layouts.  ``template`` holds keys of
+    the texts that stand at one path in over template_share of the host's pages,
+    and of labels inside articles that all pages have.  Pages with the same
+    content count once; a host of fewer than least_pages such pages has none.
     """
 
     def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,17 +199,21 @@ def learn_wrappers(pages: DataFrame, *, least_pages: int = 10, template_share: f
             for host, html in zip(block.column("host").to_pylist(), block.column("html").to_pylist()):
                 blocks = read_blocks(html)
                 kinds = [*dict.fromkeys("\x1f".join(one.path) for one in blocks)]
-                rows.append((host, "\x1e".join(kinds), [*{_digest(one.path, one.text) for one in blocks}]))
+                shown = [one for one in blocks if not one.aside]
+                content = xxhash.xxh64_intdigest("\x1f".join(one.text for one in shown)) - (1 << 63)
+                rows.append((host, "\x1e".join(kinds), content, sorted({*map(template_key, shown)} - {None})))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, k) for x, k in zip(zip(*rows), (pa.string(), pa.string(), pa.list_(pa.int64())))],
-                names=["host", "layout", "texts"],
+                [pa.array(x, k) for x, k in zip(zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.list_(pa.string())))],
+                names=["host", "layout", "content", "texts"],
             )
 
-    seen = settle(pages.mapInArrow(layouts, "host string, layout string, texts array<long>"), "layouts")
-    counts = seen.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    texts = seen.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
+    seen = settle(pages.mapInArrow(layouts, "host string, layout string, content long, texts array<string>"), "layouts")
+    unlike = seen.groupBy("host", "content").agg(F.min("texts").alias("texts"))
+    counts = unlike.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where(F.col("n_pages") >= least_pages)
+    texts = unlike.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
     often = texts.where(F.col("n") >= template_share * least_pages).join(counts, "host")
-    often = often.where((F.col("n_pages") >= least_pages) & (F.col("n") > template_share * F.col("n_pages")))
+    everywhere = (F.col("n") == F.col("n_pages")) | ~F.col("text").startswith(LABEL)
+    often = often.where(everywhere & (F.col("n") > template_share * F.col("n_pages")))
     template = often.groupBy("host").agg(F.collect_list("text").alias("template"))
 
     def align(key, table):
@@ -235,15 +258,15 @@ def extract_main_text(pages: DataFrame, *, keep: list[str] | None = None, templa
     return joined.mapInArrow(run, schema)
 
 
-def main_text(html: str | None, slots: list[str], template: list[int]) -> str:
+def main_text(html: str | None, slots: list[str], template: list[str]) -> str:
     """Text of the blocks of a page that are content under its host's wrapper."""
     blocks = read_blocks(html)
     known, constant = set(slots), set(template)
-    mains = [any(re.match(r"(?:article|main)\b", name) for name in one.path) for one in blocks]
+    mains = [in_article(one) for one in blocks]
     out = []
     for one, main in zip(blocks, mains):
         if one.aside or (any(mains) and not main) or (one.path and "\x1f".join(one.path) not in known):
             continue
-        if _digest(one.path, one.text) not in constant:
+        if template_key(one) not in constant:
             out.append(one.text)
     return " ".join(out)

@@ -271,6 +271,16 @@ def test_template_text_is_left_out(spark):
     assert {r.text for r in html_wrapper.extract_main_text(frame).collect()} == {f"story {k}" for k in range(20)}
 
 
+def test_passages_that_articles_share_are_kept(spark):
+    shared = "<h1>Weekly letter</h1><p>This passage opens every letter.</p>"
+    rows = [(k, "http://a.example/", f"<article>{shared}<p>story {k}</p></article>") for k in range(20)]
+    rows += [(k, "http://b.example/", "<div><p>One text, many copies</p></div>") for k in range(20, 40)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_wrapper.extract_main_text(frame).collect()}
+    letters = {k: f"Weekly letter This passage opens every letter. story {k}" for k in range(20)}
+    assert found == letters | {k: "One text, many copies" for k in range(20, 40)}
+
+
 def test_word_hashes_of_a_long_text():
     from tankflow.llm.words import split_words
 
