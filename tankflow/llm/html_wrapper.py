@@ -28,6 +28,8 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
+_STATE = re.compile(r"(?:has|with|without|no|is)[-_]")
+_HEADING = re.compile(r"h[1-6]")
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that flow inside a line of text.
 INLINE = frozenset(
@@ -43,6 +45,10 @@ ASIDE_WORDS = frozenset(
     " disclaimer footer form header menu nav navbar navigation newsletter notice notices popup promo promoted related"
     " replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Elements whose labels describe the page or the article as a whole.
+FRAME = frozenset("html body main article".split())
+#: Words that tell the header of an article from that of the site.
+OWN_WORDS = frozenset("article content entry post story".split())
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 #: Most words of a label inside an article, such as "Share this", and the mark of its key.
 LABEL_WORDS = 4
@@ -50,33 +56,72 @@ LABEL = "label "
 _SENTENCE = re.compile(r"[.!?:;…。！？\d]")
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open block element; the flags of its ancestors hold for it too once settled."""
+
+    tag: str
+    name: str
+    above: Element | None
+    aside: bool
+    labelled: bool
+    article: bool
+    #: The article or main elements found in it so far.
+    holds: set[str] = field(default_factory=set)
+    doubtful: bool = False
+
+    def settle(self) -> None:
+        """Decide what a label means, now that all that the element holds is known."""
+        above = self.above
+        if self.labelled and "main" not in self.holds:
+            self.doubtful = bool(self.holds)
+            self.aside = self.aside or not self.holds
+        if above:
+            self.aside, self.doubtful = self.aside or above.aside, self.doubtful or above.doubtful
+
+
+@dataclass(slots=True)
 class Block:
-    """A run of text, the path of block elements to it, and whether those mark it as an aside."""
+    """A run of text and the path of block elements to it.
+
+    ``aside`` marks text of menus, adverts and the like.  ``doubtful`` text lies
+    in an element that is labelled so but holds an article: it may be a list of
+    comments or teasers as well as the frame of the page.
+    """
 
     path: tuple[str, ...]
     text: str
     aside: bool
+    doubtful: bool
+    article: bool
+
+
+def _labels(attributes: str) -> str:
+    return " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)).lower() if "=" in attributes else ""
 
 
-def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool]:
-    words = " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)).lower() if "=" in attributes else ""
-    name = f"{tag}.{words}" if words else tag
-    marked = not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words)) if words else False
-    return name, marked or tag in ASIDE or (tag == "header" and not inside_article)
+def _marks_aside(tag: str, labels: str, in_article: bool) -> bool:
+    """Whether class, id or role call the element something other than the article."""
+    if not labels or tag in FRAME:
+        return False
+    words = {word for label in labels.split() if not _STATE.match(label) for word in re.split(r"[^a-z]+", label)}
+    if "header" in words and (in_article or _HEADING.fullmatch(tag) or not OWN_WORDS.isdisjoint(words)):
+        words.remove("header")
+    return not ASIDE_WORDS.isdisjoint(words)
 
 
 def read_blocks(html: str | None) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space joined."""
-    out: list[Block] = []
-    open_: list[tuple[str, str, bool]] = []  # tag, name with its labels, aside
+    found: list[tuple[Element | None, tuple[str, ...], str]] = []
+    elements: list[Element] = []
+    open_: list[Element] = []
     text: list[str] = []
 
     def flush() -> None:
         joined = _SPACE.sub(" ", unescape("".join(text))).strip(" ")
         text.clear()
         if joined:
-            out.append(Block(tuple(name for _, name, _ in open_), joined, bool(open_) and open_[-1][2]))
+            found.append((open_[-1] if open_ else None, tuple(one.name for one in open_), joined))
 
     for match in _TOKEN.finditer(html or ""):
         hidden, closing, tag, attributes, plain = match.groups()
@@ -91,17 +136,43 @@ def read_blocks(html: str | None) -> list[Block]:
         flush()
         if closing:
             for k in range(len(open_) - 1, -1, -1):
-                if open_[k][0] == tag:
+                if open_[k].tag == tag:
                     del open_[k:]
                     break
         elif tag not in VOID and not attributes.endswith("/"):
-            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_ and open_[-1][0] == tag:
+            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_ and open_[-1].tag == tag:
                 open_.pop()
-            inside = any(name == "article" for name, _, _ in open_)
-            name, aside = _kind(tag, attributes, inside)
-            open_.append((tag, name, aside or (bool(open_) and open_[-1][2])))
+            above, labels = open_[-1] if open_ else None, _labels(attributes)
+            inside = above is not None and above.article
+            aside = tag in ASIDE or (tag == "header" and not inside)
+            name = f"{tag}.{labels}" if labels else tag
+            one = Element(tag, name, above, aside, _marks_aside(tag, labels, inside), inside or tag in ("article", "main"))
+            if tag in ("article", "main"):
+                for outer in open_:
+                    outer.holds.add(tag)
+            elements.append(one)
+            open_.append(one)
     flush()
-    return out
+    for one in elements:
+        one.settle()
+    return [
+        Block(path, text, one.aside, one.doubtful, one.article) if one else Block(path, text, False, False, False)
+        for one, path, text in found
+    ]
+
+
+def content_blocks(html: str | None) -> list[Block]:
+    """The blocks of a page that are no aside, and only those in its article or main element if it has one.
+
+    Doubtful blocks count if the page has no other article and they hold more
+    text than the rest: then they are the page, not an addition to it.
+    """
+    shown = [one for one in read_blocks(html) if not one.aside]
+    clear = [one for one in shown if not one.doubtful]
+    if any(one.article for one in clear):
+        return [one for one in clear if one.article]
+    length = sum(len(one.text) for one in clear)
+    return shown if sum(len(one.text) for one in shown) > 2 * length else clear
 
 
 @dataclass
@@ -166,10 +237,6 @@ def merge(wrapper: Layout, page: Layout) -> None:
     wrapper.children += [child for child in page.children if id(child) not in matched]
 
 
-def in_article(block: Block) -> bool:
-    return any(re.match(r"(?:article|main)\b", name) for name in block.path)
-
-
 def template_key(block: Block) -> str | None:
     """What the block is counted by as a part of the template; None if it is none on any account.
 
@@ -177,9 +244,9 @@ def template_key(block: Block) -> str | None:
     them.  Only a label of a few words that is no sentence may be template there.
     """
     digest = xxhash.xxh64_hexdigest("\x1f".join((*block.path, block.text)))
-    if not in_article(block):
+    if not block.article:
         return digest
-    heading = any(re.match(r"h[1-6]\b", name) for name in block.path)
+    heading = any(_HEADING.fullmatch(name.split(".")[0]) for name in block.path)
     label = len(block.text.split()) <= LABEL_WORDS and not _SENTENCE.search(block.text)
     return LABEL + digest if label and not heading else None
 
@@ -197,11 +264,10 @@ def learn_wrappers(pages: DataFrame, *, least_pages: int = 10, template_share: f
         for block in text_blocks(batches, "html"):
             rows = []
             for host, html in zip(block.column("host").to_pylist(), block.column("html").to_pylist()):
-                blocks = read_blocks(html)
+                blocks = content_blocks(html)
                 kinds = [*dict.fromkeys("\x1f".join(one.path) for one in blocks)]
-                shown = [one for one in blocks if not one.aside]
-                content = xxhash.xxh64_intdigest("\x1f".join(one.text for one in shown)) - (1 << 63)
-                rows.append((host, "\x1e".join(kinds), content, sorted({*map(template_key, shown)} - {None})))
+                content = xxhash.xxh64_intdigest("\x1f".join(one.text for one in blocks)) - (1 << 63)
+                rows.append((host, "\x1e".join(kinds), content, sorted({*map(template_key, blocks)} - {None})))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, k) for x, k in zip(zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.list_(pa.string())))],
                 names=["host", "layout", "content", "texts"],
@@ -260,13 +326,6 @@ def extract_main_text(pages: DataFrame, *, keep: list[str] | None = None, templa
 
 def main_text(html: str | None, slots: list[str], template: list[str]) -> str:
     """Text of the blocks of a page that are content under its host's wrapper."""
-    blocks = read_blocks(html)
     known, constant = set(slots), set(template)
-    mains = [in_article(one) for one in blocks]
-    out = []
-    for one, main in zip(blocks, mains):
-        if one.aside or (any(mains) and not main) or (one.path and "\x1f".join(one.path) not in known):
-            continue
-        if template_key(one) not in constant:
-            out.append(one.text)
-    return " ".join(out)
+    blocks = [one for one in content_blocks(html) if not one.path or "\x1f".join(one.path) in known]
+    return " ".join(one.text for one in blocks if template_key(one) not in constant)

@@ -281,6 +281,25 @@ def test_passages_that_articles_share_are_kept(spark):
     assert found == letters | {k: "One text, many copies" for k in range(20, 40)}
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<div>The text</div><aside><article>A teaser</article></aside>", "The text"),
+        ("<div>The text</div><div class=comments><article>Nice</article></div>", "The text"),
+        ("<article>The text</article><div class=comments><article>Nice</article></div>", "The text"),
+        ("<body class='has-sidebar'><p>The text</p></body>", "The text"),
+        ("<body class='sidebar'><main class='comments'><p>The text</p></main></body>", "The text"),
+        ("<div class='sidebar right'><article>The text</article></div><p>x</p>", "The text x"),
+        ("<div class='menu'><main>The text</main></div>", "The text"),
+        ("<div class='article-header'><h1>Headline</h1></div><p>The text</p>", "Headline The text"),
+        ("<article><div class='header'><h1>Headline</h1></div><p>The text</p></article>", "Headline The text"),
+        ("<div class='header'>Site</div><p>The text</p>", "The text"),
+    ],
+)
+def test_labels_do_not_hide_the_article(html, text):
+    assert " ".join(block.text for block in html_wrapper.content_blocks(html)) == text
+
+
 def test_word_hashes_of_a_long_text():
     from tankflow.llm.words import split_words
 
