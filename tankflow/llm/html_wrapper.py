@@ -1,17 +1,19 @@
 """Main text of web pages by wrappers learnt from all pages of a host.
 
-A page is reduced to its layout: the tree of its block elements, in which
-neighbours of one kind count once.  The layouts of a host are aligned by simple
-tree matching into one wrapper that knows, for each node, in how many pages it
-occurs.  Text that is the same in most pages of the host belongs to the
-template; other nodes are slots with content.  Slots inside menus, headers,
-footers, sidebars, notices, adverts, forms and reader comments are left out.
+A page is reduced to its layout: the tree of its lists, tables and quotes with
+the texts in each.  Class names, ids and elements that only group others do not
+count, as they differ from page to page.  The layouts of a host are aligned by
+simple tree matching into one wrapper that knows, for each node, in how many
+pages it holds which text.  What an aligned node has in most pages belongs to
+the template; all else is content.  Menus, headers, footers, sidebars, notices,
+adverts, forms and reader comments are left out by element and label.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -49,6 +51,11 @@ ASIDE_WORDS = frozenset(
 FRAME = frozenset("html body main article".split())
 #: Words that tell the header of an article from that of the site.
 OWN_WORDS = frozenset("article content entry post story".split())
+#: Elements that are nodes of a layout, and how deep they count.
+NODES = frozenset("ul ol dl table blockquote figure details".split())
+MOST_LEVELS = 8
+#: Pages of a host for each of its partial wrappers.
+PART_PAGES = 1000
 _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 #: Most words of a label inside an article, such as "Share this", and the mark of its key.
 LABEL_WORDS = 4
@@ -61,7 +68,6 @@ class Element:
     """An open block element; the flags of its ancestors hold for it too once settled."""
 
     tag: str
-    name: str
     above: Element | None
     aside: bool
     labelled: bool
@@ -82,18 +88,19 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text and the path of block elements to it.
+    """A run of text and the layout nodes around it, outermost first.
 
     ``aside`` marks text of menus, adverts and the like.  ``doubtful`` text lies
     in an element that is labelled so but holds an article: it may be a list of
     comments or teasers as well as the frame of the page.
     """
 
-    path: tuple[str, ...]
+    path: tuple[Element, ...]
     text: str
-    aside: bool
-    doubtful: bool
-    article: bool
+    heading: bool
+    aside: bool = False
+    doubtful: bool = False
+    article: bool = False
 
 
 def _labels(attributes: str) -> str:
@@ -112,7 +119,7 @@ def _marks_aside(tag: str, labels: str, in_article: bool) -> bool:
 
 def read_blocks(html: str | None) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space joined."""
-    found: list[tuple[Element | None, tuple[str, ...], str]] = []
+    found: list[tuple[Element | None, Block]] = []
     elements: list[Element] = []
     open_: list[Element] = []
     text: list[str] = []
@@ -121,7 +128,9 @@ def read_blocks(html: str | None) -> list[Block]:
         joined = _SPACE.sub(" ", unescape("".join(text))).strip(" ")
         text.clear()
         if joined:
-            found.append((open_[-1] if open_ else None, tuple(one.name for one in open_), joined))
+            path = tuple(one for one in open_ if one.tag in NODES)[:MOST_LEVELS]
+            heading = any(_HEADING.fullmatch(one.tag) for one in open_)
+            found.append((open_[-1] if open_ else None, Block(path, joined, heading)))
 
     for match in _TOKEN.finditer(html or ""):
         hidden, closing, tag, attributes, plain = match.groups()
@@ -145,8 +154,7 @@ def read_blocks(html: str | None) -> list[Block]:
             above, labels = open_[-1] if open_ else None, _labels(attributes)
             inside = above is not None and above.article
             aside = tag in ASIDE or (tag == "header" and not inside)
-            name = f"{tag}.{labels}" if labels else tag
-            one = Element(tag, name, above, aside, _marks_aside(tag, labels, inside), inside or tag in ("article", "main"))
+            one = Element(tag, above, aside, _marks_aside(tag, labels, inside), inside or tag in ("article", "main"))
             if tag in ("article", "main"):
                 for outer in open_:
                     outer.holds.add(tag)
@@ -155,10 +163,10 @@ def read_blocks(html: str | None) -> list[Block]:
     flush()
     for one in elements:
         one.settle()
-    return [
-        Block(path, text, one.aside, one.doubtful, one.article) if one else Block(path, text, False, False, False)
-        for one, path, text in found
-    ]
+    for one, block in found:
+        if one:
+            block.aside, block.doubtful, block.article = one.aside, one.doubtful, one.article
+    return [block for _, block in found]
 
 
 def content_blocks(html: str | None) -> list[Block]:
@@ -175,38 +183,67 @@ def content_blocks(html: str | None) -> list[Block]:
     return shown if sum(len(one.text) for one in shown) > 2 * length else clear
 
 
+def template_key(block: Block) -> str | None:
+    """What the block is counted by as a part of the template; None if it is none on any account.
+
+    Passages and headlines of an article belong to it however many pages share
+    them.  Only a label of a few words that is no sentence may be template there.
+    """
+    digest = xxhash.xxh64_hexdigest(block.text)
+    if not block.article:
+        return digest
+    label = len(block.text.split()) <= LABEL_WORDS and not _SENTENCE.search(block.text)
+    return LABEL + digest if label and not block.heading else None
+
+
 @dataclass
 class Layout:
-    """A node of a page's or wrapper's tree: pages that have it and its kinds of children in order."""
+    """A node of a page's or wrapper's tree: pages that have each of its texts, and its child nodes in order."""
 
-    name: str
-    pages: int
+    name: str = ""
+    texts: dict[str, int] = field(default_factory=dict)
     children: list[Layout] = field(default_factory=list)
 
     @classmethod
-    def of(cls, paths: Iterator[tuple[str, ...]], pages: int = 1) -> Layout:
-        root = cls("", pages)
-        for path in paths:
+    def of(cls, blocks: list[Block]) -> tuple[Layout, list[tuple[Layout, str | None]]]:
+        """The layout of a page, and the node and key of each of its blocks."""
+        root, nodes, places = cls(), {}, []
+        for block in blocks:
             node = root
-            for name in path:
-                if not node.children or node.children[-1].name != name:
-                    known = next((child for child in node.children if child.name == name), None)
-                    if known is None:
-                        known = cls(name, pages)
-                        node.children.append(known)
-                    node = known
-                else:
-                    node = node.children[-1]
-        return root
-
-    def paths(self, above: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], int]]:
-        for child in self.children:
-            yield (*above, child.name), child.pages
-            yield from child.paths((*above, child.name))
+            for element in block.path:
+                if element not in nodes:
+                    nodes[element] = cls(element.tag)
+                    node.children.append(nodes[element])
+                node = nodes[element]
+            key = template_key(block)
+            if key:
+                node.texts[key] = 1
+            places.append((node, key))
+        return root, places
+
+    @classmethod
+    def load(cls, data: list) -> Layout:
+        name, texts, children = data
+        return cls(name, texts, [cls.load(child) for child in children])
+
+    def dump(self) -> list:
+        return [self.name, self.texts, [child.dump() for child in self.children]]
+
+    def all_texts(self) -> set[str]:
+        return set(self.texts).union(*(child.all_texts() for child in self.children))
+
+    def only(self, wanted: Callable[[str, int], bool]) -> Layout:
+        """The tree with the wanted texts, without nodes that have none."""
+        children = [child.only(wanted) for child in self.children]
+        texts = {key: n for key, n in self.texts.items() if wanted(key, n)}
+        return Layout(self.name, texts, [child for child in children if child.texts or child.children])
 
 
 def match_trees(a: Layout, b: Layout) -> tuple[int, list[tuple[Layout, Layout]]]:
-    """Simple tree matching: the most nodes that pair up in order, and the pairs of children."""
+    """Simple tree matching: the most nodes and texts that pair up in order, and the pairs of children.
+
+    Children left over are paired by name, so that nodes which moved stay one node.
+    """
     if a.name != b.name:
         return 0, []
     n, m = len(a.children), len(b.children)
@@ -215,21 +252,28 @@ def match_trees(a: Layout, b: Layout) -> tuple[int, list[tuple[Layout, Layout]]]
     for i in range(1, n + 1):
         for j in range(1, m + 1):
             best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + size[i - 1][j - 1])
-    pairs, i, j = [], n, m
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
+    pairs, left, free, i, j = [], {}, [], n, m
+    while i or j:
+        if i and best[i][j] == best[i - 1][j]:
             i -= 1
-        elif best[i][j] == best[i][j - 1]:
+            left.setdefault(a.children[i].name, []).append(a.children[i])
+        elif j and best[i][j] == best[i][j - 1]:
             j -= 1
+            free.append(b.children[j])
         else:
             i, j = i - 1, j - 1
             pairs.append((a.children[i], b.children[j]))
-    return best[n][m] + 1, pairs[::-1]
+    pairs.reverse()
+    for child in reversed(free):
+        if left.get(child.name):
+            pairs.append((left[child.name].pop(), child))
+    return best[n][m] + 1 + len(a.texts.keys() & b.texts.keys()), pairs
 
 
 def merge(wrapper: Layout, page: Layout) -> None:
-    """Align page with wrapper, add up matched nodes and take in the others."""
-    wrapper.pages += page.pages
+    """Align page with wrapper, add up the texts of matched nodes and take in the other nodes."""
+    for key, n in page.texts.items():
+        wrapper.texts[key] = wrapper.texts.get(key, 0) + n
     _, pairs = match_trees(wrapper, page)
     matched = {id(b) for _, b in pairs}
     for a, b in pairs:
@@ -237,27 +281,27 @@ def merge(wrapper: Layout, page: Layout) -> None:
     wrapper.children += [child for child in page.children if id(child) not in matched]
 
 
-def template_key(block: Block) -> str | None:
-    """What the block is counted by as a part of the template; None if it is none on any account.
+def aligned_nodes(wrapper: Layout, page: Layout) -> Iterator[tuple[int, Layout]]:
+    """The identity of each node of page that the wrapper has, and the wrapper's node."""
+    yield id(page), wrapper
+    for a, b in match_trees(wrapper, page)[1]:
+        yield from aligned_nodes(a, b)
 
-    Passages and headlines of an article belong to it however many pages share
-    them.  Only a label of a few words that is no sentence may be template there.
-    """
-    digest = xxhash.xxh64_hexdigest("\x1f".join((*block.path, block.text)))
-    if not block.article:
-        return digest
-    heading = any(_HEADING.fullmatch(name.split(".")[0]) for name in block.path)
-    label = len(block.text.split()) <= LABEL_WORDS and not _SENTENCE.search(block.text)
-    return LABEL + digest if label and not heading else None
+
+def _merge_all(layouts: Iterable[str]) -> Layout:
+    wrapper = Layout()
+    for layout in sorted(layouts):
+        merge(wrapper, Layout.load(json.loads(layout)))
+    return wrapper
 
 
 def learn_wrappers(pages: DataFrame, *, least_pages: int = 10, template_share: float = 0.5) -> DataFrame:
-    """host, slots and template of each host of pages (host, html).
+    """host and wrapper of each host of pages (host, html) that has a template.
 
-    ``slots`` are the paths of the aligned layouts.  ``template`` holds keys of
-    the texts that stand at one path in over template_share of the host's pages,
-    and of labels inside articles that all pages have.  Pages with the same
-    content count once; a host of fewer than least_pages such pages has none.
+    The wrapper is a layout as JSON with the texts that an aligned node holds in
+    over template_share of the host's pages, and labels inside articles that all
+    pages have.  Pages with the same content count once; a host of fewer than
+    least_pages such pages has no template.
     """
 
     def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,43 +309,64 @@ def learn_wrappers(pages: DataFrame, *, least_pages: int = 10, template_share: f
             rows = []
             for host, html in zip(block.column("host").to_pylist(), block.column("html").to_pylist()):
                 blocks = content_blocks(html)
-                kinds = [*dict.fromkeys("\x1f".join(one.path) for one in blocks)]
                 content = xxhash.xxh64_intdigest("\x1f".join(one.text for one in blocks)) - (1 << 63)
-                rows.append((host, "\x1e".join(kinds), content, sorted({*map(template_key, blocks)} - {None})))
+                layout = Layout.of(blocks)[0].only(lambda key, n: True)
+                rows.append((host, content, json.dumps(layout.dump()), sorted(layout.all_texts())))
+            kinds = (pa.string(), pa.int64(), pa.string(), pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, k) for x, k in zip(zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.list_(pa.string())))],
-                names=["host", "layout", "content", "texts"],
+                [pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names=["host", "content", "layout", "texts"]
             )
 
-    seen = settle(pages.mapInArrow(layouts, "host string, layout string, content long, texts array<string>"), "layouts")
-    unlike = seen.groupBy("host", "content").agg(F.min("texts").alias("texts"))
+    seen = pages.mapInArrow(layouts, "host string, content long, layout string, texts array<string>")
+    unlike = seen.groupBy("host", "content").agg(F.min(F.struct("layout", "texts")).alias("page"))
+    unlike = settle(unlike.select("host", "page.*"), "layouts")
     counts = unlike.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where(F.col("n_pages") >= least_pages)
     texts = unlike.select("host", F.explode("texts").alias("text")).groupBy("host", "text").agg(F.count(F.lit(1)).alias("n"))
     often = texts.where(F.col("n") >= template_share * least_pages).join(counts, "host")
-    everywhere = (F.col("n") == F.col("n_pages")) | ~F.col("text").startswith(LABEL)
-    often = often.where(everywhere & (F.col("n") > template_share * F.col("n_pages")))
-    template = often.groupBy("host").agg(F.collect_list("text").alias("template"))
-
-    def align(key, table):
-        wrapper = None
-        for layout, n in sorted(zip(table.column("layout").to_pylist(), table.column("n").to_pylist()), key=lambda x: (-x[1], x[0])):
-            page = Layout.of((tuple(p.split("\x1f")) for p in layout.split("\x1e") if p), n)
-            if wrapper is None:
-                wrapper = page
-            else:
-                merge(wrapper, page)
-        slots = ["\x1f".join(path) for path, _ in wrapper.paths()]
-        return pa.table({"host": pa.array([key[0].as_py()], pa.string()), "slots": pa.array([slots], pa.list_(pa.string()))})
-
-    distinct = seen.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("n"))
-    slots = distinct.groupBy("host").applyInArrow(align, "host string, slots array<string>")
-    return settle(slots.join(template, "host", "left"), "wrappers")
+    often = often.where(F.col("n") > template_share * F.col("n_pages"))
+    often = often.groupBy("host", "n_pages").agg(F.collect_list("text").alias("often"))
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = []
+            for layout, often in zip(batch.column("layout").to_pylist(), batch.column("often").to_pylist()):
+                wanted = set(often)
+                short.append(json.dumps(Layout.load(json.loads(layout)).only(lambda key, n: key in wanted).dump()))
+            columns = [batch.column("host"), batch.column("n_pages"), pa.array(short, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "n_pages", "layout"])
+
+    def times(layout: str, count: int) -> str:
+        def scaled(node: Layout) -> Layout:
+            return Layout(node.name, {key: n * count for key, n in node.texts.items()}, [*map(scaled, node.children)])
+
+        return json.dumps(scaled(Layout.load(json.loads(layout))).dump())
+
+    def align_part(key, table):
+        layouts = map(times, table.column("layout").to_pylist(), table.column("n").to_pylist())
+        wrapper = json.dumps(_merge_all(layouts).dump())
+        return pa.table({"host": [key[0].as_py()], "n_pages": [key[1].as_py()], "layout": [wrapper]})
+
+    def align_host(key, table):
+        total = key[1].as_py()
+
+        def constant(text: str, n: int) -> bool:
+            return n == total if text.startswith(LABEL) else n > template_share * total
+
+        wrapper = _merge_all(table.column("layout").to_pylist()).only(constant)
+        return pa.table({"host": [key[0].as_py()], "wrapper": [json.dumps(wrapper.dump())]})
+
+    schema = "host string, n_pages long, layout string"
+    short = unlike.select("host", "layout").join(often, "host").mapInArrow(shorten, schema)
+    short = short.groupBy("host", "n_pages", "layout").agg(F.count(F.lit(1)).alias("n"))
+    part = F.expr(f"pmod(xxhash64(layout), 1 + n_pages div {PART_PAGES})").alias("part")
+    parts = short.groupBy("host", "n_pages", part).applyInArrow(align_part, schema)
+    return settle(parts.groupBy("host", "n_pages").applyInArrow(align_host, "host string, wrapper string"), "wrappers")
 
 
 def extract_main_text(pages: DataFrame, *, keep: list[str] | None = None, template_share: float = 0.5) -> DataFrame:
     """pages (url, html) with the main text of each page.
 
-    Blocks that fill a slot of the host's wrapper and are no aside are joined by
+    Blocks that are no aside and not in the template of the host are joined by
     single spaces in page order.  If the page has an article or main element,
     only blocks in it count.  A null or empty page, or one without content, has
     an empty text.  Pages without a host in their URL count as one host.
@@ -309,23 +374,26 @@ def extract_main_text(pages: DataFrame, *, keep: list[str] | None = None, templa
     keep = pages.columns if keep is None else keep
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")).alias("host")
     wrappers = learn_wrappers(pages.select(host, "html"), template_share=template_share)
-    kept = [c for c in keep if c not in ("text", "html", "host", "slots", "template")]
+    kept = [c for c in keep if c not in ("text", "html", "host", "wrapper")]
     joined = pages.select(*kept, "html", host).join(wrappers, "host", "left")
-    joined = joined.select(*kept, F.struct("html", "slots", "template").alias("page"))
+    joined = joined.select(*kept, F.struct("html", "wrapper").alias("page"))
     schema = joined.select(*kept, F.lit("").alias("text")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             page = batch.column("page")
-            rows = zip(*(page.field(k).to_pylist() for k in range(3)))
-            texts = [main_text(html, slots or [], template or []) for html, slots, template in rows]
+            texts = [main_text(*row) for row in zip(*(page.field(k).to_pylist() for k in range(2)))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "text"])
 
     return joined.mapInArrow(run, schema)
 
 
-def main_text(html: str | None, slots: list[str], template: list[str]) -> str:
+def main_text(html: str | None, wrapper: str | None) -> str:
     """Text of the blocks of a page that are content under its host's wrapper."""
-    known, constant = set(slots), set(template)
-    blocks = [one for one in content_blocks(html) if not one.path or "\x1f".join(one.path) in known]
-    return " ".join(one.text for one in blocks if template_key(one) not in constant)
+    blocks = content_blocks(html)
+    if not wrapper:
+        return " ".join(one.text for one in blocks)
+    layout, places = Layout.of(blocks)
+    nodes = dict(aligned_nodes(Layout.load(json.loads(wrapper)), layout))
+    constant = [id(node) in nodes and key in nodes[id(node)].texts for node, key in places]
+    return " ".join(one.text for one, left_out in zip(blocks, constant) if not left_out)

@@ -300,6 +300,20 @@ def test_labels_do_not_hide_the_article(html, text):
     assert " ".join(block.text for block in html_wrapper.content_blocks(html)) == text
 
 
+def test_template_is_found_by_aligned_nodes(spark, monkeypatch):
+    monkeypatch.setattr(html_wrapper, "PART_PAGES", 7)
+    rows = []
+    for k in range(30):
+        links = f"<div id='box-{k}'><ul><li>Home<li>Contact us</ul></div>"
+        links = f"<div>{links}</div>" if k % 2 else links
+        extra = f"<ul><li>point {k}</ul>" if k % 3 else ""
+        quote = "<blockquote>Home</blockquote>" if k < 9 else ""
+        rows.append((k, "http://h.example/", f"{extra}{links}<p>story {k}</p>{quote}"))
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_wrapper.extract_main_text(frame).collect()}
+    assert found == {k: (f"point {k} " if k % 3 else "") + f"story {k}" + (" Home" if k < 9 else "") for k in range(30)}
+
+
 def test_word_hashes_of_a_long_text():
     from tankflow.llm.words import split_words
 
