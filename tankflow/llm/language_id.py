@@ -21,6 +21,9 @@ from tankflow.llm.words import _LOWER, _SPACE, mix
 
 GRAM_BYTES = 4
 UNDETERMINED = "und"
+HASH_RANGE = 1 << 40
+#: In place of an n-gram where the texts of a language are counted.
+ALL_TEXTS = -1
 
 
 def text_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,41 +49,47 @@ def text_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """Masks of up to 64 languages by slot, and how full each language's slice is."""
+    """Masks by slot with a bit per language, in as many rows as their number needs."""
 
     languages: list[str]
     masks: np.ndarray
     hashes: int = 2
 
     @classmethod
-    def build(cls, languages: list[str], grams: np.ndarray, masks: np.ndarray, bits: int = 22) -> LanguageFilter:
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= len(languages))
-        out = cls(languages, np.zeros(1 << bits, kind))
+    def build(cls, languages: list[str], grams: np.ndarray, owners: np.ndarray, bits: int = 22) -> LanguageFilter:
+        """The filter of n-grams, each with the number of a language that has it."""
+        kinds = (k for k in (np.uint8, np.uint16, np.uint32) if np.dtype(k).itemsize * 8 >= len(languages))
+        kind = next(kinds, np.uint64)
+        width = np.dtype(kind).itemsize * 8
+        out = cls(languages, np.zeros((-(-len(languages) // width), 1 << bits), kind))
         for slots in out._slots(grams):
-            np.bitwise_or.at(out.masks, slots, masks.astype(kind))
+            np.bitwise_or.at(out.masks, (owners // width, slots), kind(1) << (owners % width).astype(kind))
         return out
 
+    def _has(self, masks: np.ndarray, language: int) -> np.ndarray:
+        """Whether the language's bit is set in each column of masks."""
+        row, bit = divmod(language, self.masks.itemsize * 8)
+        return (masks[row] & (self.masks.dtype.type(1) << self.masks.dtype.type(bit))) != 0
+
     def _slots(self, grams: np.ndarray) -> Iterator[np.ndarray]:
-        mixed, top = mix(grams), np.uint64(len(self.masks) - 1)
+        mixed, top = mix(grams), np.uint64(self.masks.shape[1] - 1)
         for k in range(self.hashes):
             yield ((mixed >> np.uint64(32 * k)) & top).astype(np.int64)
 
     def false_rates(self) -> np.ndarray:
         """By language, the chance that an n-gram it lacks seems to be in it."""
-        one = self.masks.dtype.type(1)
-        fill = [np.count_nonzero((self.masks >> self.masks.dtype.type(k)) & one) for k in range(len(self.languages))]
-        return (np.array(fill) / len(self.masks)) ** self.hashes
+        fill = [np.count_nonzero(self._has(self.masks, k)) for k in range(len(self.languages))]
+        return (np.array(fill) / self.masks.shape[1]) ** self.hashes
 
     def shares(self, grams: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
         """Per row and language, the share of the row's n-grams that the language contains."""
-        found = np.full(len(grams), np.iinfo(self.masks.dtype).max, self.masks.dtype)
+        found = np.full((len(self.masks), len(grams)), np.iinfo(self.masks.dtype).max, self.masks.dtype)
         for slots in self._slots(grams):
-            found &= self.masks[slots]
+            found &= self.masks[:, slots]
         total = np.maximum(np.bincount(rows, minlength=count), 1)
-        one, out = self.masks.dtype.type(1), np.zeros((count, len(self.languages)))
+        out = np.zeros((count, len(self.languages)))
         for k in range(len(self.languages)):
-            bit = ((found >> self.masks.dtype.type(k)) & one).astype(bool)
-            out[:, k] = np.bincount(rows[bit], minlength=count) / total
+            out[:, k] = np.bincount(rows[self._has(found, k)], minlength=count) / total
         rates = self.false_rates()
         return np.clip((out - rates) / (1 - rates), 0, 1)
 
@@ -90,16 +99,20 @@ def train_language_filter(
 ) -> LanguageFilter:
     """Learn the n-grams of each language from rows with text and lang.
 
-    About ``sample_rows`` rows, chosen by a hash of their text, are used whole.
-    An n-gram belongs to a language if at least ``least_texts`` of its texts
-    have it, and ``least_share`` of all texts that have it are in the language,
-    so that single mislabelled or mixed texts teach nothing.
+    Of each language about ``sample_rows`` rows are used whole, chosen by a hash
+    of their text, or all if it has no more.  An n-gram belongs to a language if
+    at least ``least_texts`` of its texts have it, and its share of the
+    language's texts is at least ``least_share`` of the sum of these shares over
+    all languages.  So single mislabelled or mixed texts teach nothing, and a
+    small language keeps what it has in common with a large one.
     """
     labelled = labelled.where("text is not null and lang is not null").select("lang", "text")
-    total = labelled.count()
-    if total > sample_rows:
-        share = int(sample_rows / total * (1 << 20))
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
+    sizes = labelled.groupBy("lang").count().where(F.col("count") > sample_rows).collect()
+    if sizes:
+        limits = {row["lang"]: int(sample_rows / row["count"] * HASH_RANGE) for row in sizes}
+        limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))
+        limit = F.coalesce(F.try_element_at(limit, F.col("lang")), F.lit(HASH_RANGE))
+        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < limit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
@@ -113,16 +126,24 @@ def train_language_filter(
             names = langs.dictionary.take(pa.array((keys >> np.uint64(8 * GRAM_BYTES)).astype(np.int64)))
             low = (keys & np.uint64((1 << 8 * GRAM_BYTES) - 1)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([names, pa.array(low), pa.array(texts)], names=["lang", "gram", "texts"])
+            sizes = np.bincount(codes.astype(np.int64), minlength=len(langs.dictionary))
+            every = np.full(len(sizes), ALL_TEXTS)
+            yield pa.RecordBatch.from_arrays(
+                [langs.dictionary, pa.array(every), pa.array(sizes)], names=["lang", "gram", "texts"]
+            )
 
     counts = labelled.mapInArrow(run, "lang string, gram long, texts long")
     rows = counts.groupBy("lang", "gram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least_texts)
     table = rows.toArrow().to_pandas()
+    sizes = table[table.gram == ALL_TEXTS].set_index("lang").texts
+    table = table[table.gram != ALL_TEXTS]
     if not len(table):
-        return LanguageFilter([], np.zeros(1, np.uint8))
-    table = table[table.texts >= least_share * table.groupby("gram").texts.transform("sum")]
+        return LanguageFilter([], np.zeros((1, 1), np.uint8))
+    share = table.texts / table.lang.map(sizes)
+    table = table[share >= least_share * share.groupby(table.gram).transform("sum")]
     languages = sorted(table.lang.unique())
-    bit = table.lang.map({name: k for k, name in enumerate(languages)}).to_numpy(np.uint64)
-    return LanguageFilter.build(languages, table.gram.to_numpy(np.uint64), np.uint64(1) << bit)
+    owners = table.lang.map({name: k for k, name in enumerate(languages)}).to_numpy(np.int64)
+    return LanguageFilter.build(languages, table.gram.to_numpy(np.uint64), owners)
 
 
 def identify_language(frame: DataFrame, model: LanguageFilter, *, keep: list[str] | None = None) -> DataFrame:

@@ -232,6 +232,26 @@ def test_language_of_held_out_texts(spark, empty):
     assert language_id.identify_language(empty, model).count() == 0
 
 
+def test_small_language_beside_a_large_one(spark):
+    pick, parts = random.Random(9), {"xa": ["ba", "do", "gu"], "xb": ["ba", "do", "lü"]}
+    sizes = {"xa": 4000, "xb": 40}
+    rows = [(" ".join("".join(pick.choices(parts[k], k=3)) for _ in range(30)), k) for k in parts for _ in range(sizes[k])]
+    frame = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train_language_filter(frame, sample_rows=400)
+    found = language_id.identify_language(frame.where("lang = 'xb'"), model).collect()
+    assert {r.lang_pred for r in found} == {"xb"} and min(r.score for r in found) > 0.9
+    # Without a sample the large language has a hundred times the texts.
+    model = language_id.train_language_filter(frame)
+    found = language_id.identify_language(frame.where("lang = 'xb'"), model).collect()
+    assert {r.lang_pred for r in found} == {"xb"} and min(r.score for r in found) > 0.9
+
+
+def test_more_languages_than_bits_in_a_mask():
+    names, grams = [f"x{k:02}" for k in range(70)], np.arange(70, dtype=np.uint64)
+    model = language_id.LanguageFilter.build(names, grams, np.arange(70))
+    assert model.shares(grams, np.arange(70), 70).argmax(1).tolist() == list(range(70))
+
+
 def test_top_products(spark):
     random_ = np.random.default_rng(8)
     vectors = random_.integers(-9, 9, (700, 6))
