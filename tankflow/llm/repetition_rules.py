@@ -93,7 +93,7 @@ def measure_repetition(
     frame: DataFrame,
     *,
     least_repeat: int = 10,
-    most_covered: float = 0.2,
+    most_covered: float = 0.1,
     longest_repeat: int = 100,
     keep: list[str] | None = None,
 ) -> DataFrame:
@@ -105,6 +105,8 @@ def measure_repetition(
     words repeated.  Of the others kept is false if repeated substrings of at
     least ``least_repeat`` words cover more than ``most_covered`` of the words
     (``repeat_share``), or one (``repeat_longest``) has over ``longest_repeat``.
+    Long repeats are rarer by chance than short ones, so their limit is lower: a
+    tenth, as in the published Gopher rules for repeated runs of 10 words.
     Null and empty texts have no words, so they fail.  Rows count by themselves.
     """
 

@@ -218,6 +218,13 @@ def test_repetition_measures(documents, empty):
     assert repetition_rules.measure_repetition(empty).count() == 0
 
 
+def test_long_repeats_have_a_limit_of_their_own(spark):
+    words = [f"w{k}" for k in range(200)]
+    rows = [(size, " ".join(words + words[:size])) for size in (8, 15, 30)]
+    found = by_id(repetition_rules.measure_repetition(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: (row.base_failed, row.kept) for i, row in found.items()} == {8: (False, True), 15: (False, False), 30: (True, False)}
+
+
 def test_language_of_held_out_texts(spark, empty):
     pick, parts = random.Random(7), {"xa": ["ba", "do", "gu"], "xb": ["ké", "lü", "ba"]}
     rows = [(k, " ".join("".join(pick.choices(parts[lang], k=3)) for _ in range(30)), lang) for k in range(200) for lang in parts]
