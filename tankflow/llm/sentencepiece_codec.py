@@ -152,7 +152,8 @@ class Codec:
             for text, _, kind in model.pieces
         ]
         self.memo: dict[str, bytes] = {}
-        self.limit, self.mismatches = memo_parts, 0
+        self.differing: set[str] = set()  # parts that sentencepiece encodes otherwise
+        self.limit = memo_parts
 
     def _parts(self, text: str) -> list[str]:
         if not text:
@@ -163,17 +164,21 @@ class Codec:
             return self.cut.split(text)
         return text.split(" ")
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[int]]:
+        """Ids of each text as little-endian unsigned 32-bit integers, and its parts that sentencepiece encodes otherwise."""
         parts = [self._parts(text or "") for text in texts]
         if len(self.memo) > self.limit:
             self.memo.clear()
+            self.differing.clear()
         new = [*{part for one in parts for part in one if part not in self.memo}]
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         for part, mine, theirs in zip(new, found, self.check.encode(new, num_threads=1)):
-            self.mismatches += mine.ids != theirs
-            self.memo[part] = array("I", theirs).tobytes()
-        return [b"".join(map(self.memo.__getitem__, one)) for one in parts]
+            ids = mine.ids
+            if ids != theirs:
+                self.differing.add(part)
+            self.memo[part] = array("I", ids).tobytes()
+        mismatches = [sum(map(self.differing.__contains__, one)) if self.differing else 0 for one in parts]
+        return [b"".join(map(self.memo.__getitem__, one)) for one in parts], mismatches
 
     def decode(self, ids: list[bytes]) -> list[str]:
         """Texts of ids; bytes that are no valid UTF-8 are left to the library's decoder."""
@@ -199,19 +204,17 @@ def sentencepiece_ids(frame: DataFrame, model: str, *, keep: list[str] | None =
 
     ``ids`` are little-endian unsigned 32-bit integers without begin or end id.
     ``decoded`` is the text that they stand for.  ``mismatches`` counts the
-    parts first seen in this block of rows where the tokenizers library and
-    sentencepiece differ; the ids are then sentencepiece's.  Null and empty
-    texts have no ids.  Repeated rows stay.
+    parts of the text that the sentencepiece library encodes otherwise; the ids
+    are those of the tokenizers library.  Null and empty texts have no ids.
+    Repeated rows stay.
     """
 
     def make():
         coder = codec(model)
 
         def compute(texts: pa.Array) -> dict:
-            before = coder.mismatches
-            ids = coder.encode(texts.to_pylist())
-            found = [coder.mismatches - before] * len(texts)
-            return {"ids": pa.array(ids, pa.binary()), "decoded": coder.decode(ids), "mismatches": found}
+            ids, mismatches = coder.encode(texts.to_pylist())
+            return {"ids": pa.array(ids, pa.binary()), "decoded": coder.decode(ids), "mismatches": mismatches}
 
         return compute
 

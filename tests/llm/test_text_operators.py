@@ -129,6 +129,19 @@ def test_sentencepiece_parity(documents, empty):
     assert sentencepiece_codec.sentencepiece_ids(empty, PIECES).count() == 0
 
 
+def test_every_text_reports_its_own_mismatches():
+    class Other:
+        """Encodes one word unlike the model."""
+
+        def encode(self, parts, num_threads):
+            return [[1] if part == "odd" else ids for part, ids in zip(parts, library.encode(parts))]
+
+    library, codec = SentencePieceProcessor(model_file=PIECES), sentencepiece_codec.Codec(PIECES)
+    codec.check = Other()
+    assert codec.encode(["an odd odd word", "a word", None])[1] == [2, 0, 0]
+    assert codec.encode(["odd"]) == ([pack_ids(library.encode("odd"))], [1])
+
+
 def test_packing_covers_every_token_without_padding(documents, empty):
     frame, texts = documents
     tokenizer = Tokenizer.from_file(WORDS)
