@@ -31,6 +31,7 @@ class PerfectHash:
     sizes: np.ndarray  # slots of each level
     taken: np.ndarray  # packed bits of all levels' slots
     fingerprints: np.ndarray  # by number
+    before: np.ndarray  # taken slots in front of each byte of taken
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
@@ -44,18 +45,19 @@ class PerfectHash:
             levels.append(alone)
             rest = rest[~alone[slots]]
         taken = np.packbits(np.concatenate(levels)) if levels else np.zeros(0, np.uint8)
-        out = cls(np.array(sizes, np.int64), taken, np.zeros(len(keys), np.uint32))
+        before = np.cumsum(np.bitwise_count(taken), dtype=np.int64) - np.bitwise_count(taken)
+        out = cls(np.array(sizes, np.int64), taken, np.zeros(len(keys), np.uint32), before.astype(np.uint32))
         out.fingerprints[out._numbers(keys)] = _fingerprints(keys)
         return out
 
     def _numbers(self, keys: np.ndarray) -> np.ndarray:
-        taken = np.unpackbits(self.taken).astype(bool)
-        before = np.cumsum(taken) - 1
         numbers, open_, base = np.full(len(keys), -1, np.int64), np.arange(len(keys)), 0
         for level, size in enumerate(self.sizes.tolist()):
             slots = base + _slots(keys[open_], level, size)
-            hit = taken[slots]
-            numbers[open_[hit]] = before[slots[hit]]
+            # The first slot of a byte is its highest bit.
+            byte, upto = slots >> 3, self.taken[slots >> 3].astype(np.int64) >> (7 - (slots & 7))
+            hit = (upto & 1).astype(bool)
+            numbers[open_[hit]] = self.before[byte[hit]] + np.bitwise_count(upto[hit]).astype(np.int64) - 1
             open_, base = open_[~hit], base + size
         return numbers
 

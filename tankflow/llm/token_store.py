@@ -3,7 +3,8 @@
 A store is a folder with two Parquet tables.  ``shards`` has one row per shard:
 the raw ids of consecutive documents in ascending order of doc_id, and an index
 that maps a document to its place in them by minimal perfect hashing.
-``starts`` says how many ids lie in front of each shard.  Spark writes both, so
+``starts`` says how many ids lie in front of each shard and which doc_ids it
+spans, so that a lookup reads only the shards of the wanted documents.  Spark writes both, so
 a store works on any file system that the cluster reads, and a task that is run
 again leaves no partial file.
 """
@@ -25,8 +26,8 @@ from tankflow.llm.perfect_hash import PerfectHash
 
 SHARD_IDS = 400_000
 _SHARDS = (
-    "part int, shard int, n_ids long, width int, ids binary, doc_ids binary, ends binary,"
-    " sizes binary, taken binary, fingerprints binary, places binary"
+    "part int, shard int, first_id long, last_id long, n_ids long, width int, ids binary, doc_ids binary, ends binary,"
+    " sizes binary, taken binary, fingerprints binary, before binary, places binary"
 )
 
 
@@ -54,6 +55,8 @@ class Shard:
         return {
             "part": part,
             "shard": number,
+            "first_id": int(self.doc_ids[0]),
+            "last_id": int(self.doc_ids[-1]),
             "n_ids": len(self.ids),
             "width": self.ids.itemsize,
             "ids": self.ids.tobytes(),
@@ -62,6 +65,7 @@ class Shard:
             "sizes": self.index.sizes.tobytes(),
             "taken": self.index.taken.tobytes(),
             "fingerprints": self.index.fingerprints.tobytes(),
+            "before": self.index.before.tobytes(),
             "places": self.places.tobytes(),
         }
 
@@ -71,6 +75,7 @@ class Shard:
             np.frombuffer(row["sizes"], np.int64),
             np.frombuffer(row["taken"], np.uint8),
             np.frombuffer(row["fingerprints"], np.uint32),
+            np.frombuffer(row["before"], np.uint32),
         )
         return cls(
             np.frombuffer(row["doc_ids"], np.int64),
@@ -89,7 +94,9 @@ class Shard:
         return int(self.ends[place - 1]) if place else 0, int(self.ends[place])
 
 
-def write_store(documents: DataFrame, path: str, tokenizer: str, *, end_id: int = 2) -> None:
+def write_store(
+    documents: DataFrame, path: str, tokenizer: str, *, end_id: int = 2, shard_ids: int = SHARD_IDS
+) -> None:
     """Write the ids of every text, each followed by end_id, in ascending order of doc_id.
 
     A null or empty text is the end id alone.  Rows with the same doc_id are all
@@ -116,7 +123,7 @@ def write_store(documents: DataFrame, path: str, tokenizer: str, *, end_id: int
                 doc_ids.append(doc_id)
                 payloads.append(encoder.encode(text) + end)
                 held += len(payloads[-1]) // 4
-                if held >= SHARD_IDS:
+                if held >= shard_ids:
                     yield flush()
                     doc_ids, payloads, held, number = [], [], 0, number + 1
         if doc_ids:
@@ -124,15 +131,16 @@ def write_store(documents: DataFrame, path: str, tokenizer: str, *, end_id: int
 
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     shards = ordered.sortWithinPartitions("doc_id").mapInArrow(run, _SHARDS)
-    shards.write.option("compression", "none").parquet(f"{path}/shards")
+    # A row group for each shard lets a lookup skip the others.
+    shards.write.options(**{"compression": "none", "parquet.block.row.count.limit": 1}).parquet(f"{path}/shards")
 
-    sizes = documents.sparkSession.read.parquet(f"{path}/shards").select("part", "shard", "n_ids")
+    sizes = documents.sparkSession.read.parquet(f"{path}/shards").select("part", "shard", "first_id", "last_id", "n_ids")
     parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n_part"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("n_part").over(before), F.lit(0)).alias("part_start"))
     starts = sizes.join(parts, "part").select(
-        "part", "shard", (F.col("part_start") + F.coalesce(F.sum("n_ids").over(inside), F.lit(0))).alias("shard_start")
+        "part", "shard", "first_id", "last_id", (F.col("part_start") + F.coalesce(F.sum("n_ids").over(inside), F.lit(0))).alias("shard_start")
     )
     starts.write.parquet(f"{path}/starts")
 
@@ -160,4 +168,35 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     shards, starts = spark.read.parquet(f"{path}/shards"), spark.read.parquet(f"{path}/starts")
+    starts = starts.select("part", "shard", "shard_start")
     return shards.join(starts, ["part", "shard"]).mapInArrow(run, "doc_id long, start long, ids binary")
+
+
+def find_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The documents of a store with the given ids, as read_store returns them.
+
+    Only shards that span one of the ids are read, and each id is looked up in
+    their indexes.  Ids that the store lacks have no row; copies have one each.
+    """
+    wanted = np.unique(np.array(doc_ids, np.int64))
+    spans = spark.read.parquet(f"{path}/starts").toArrow()
+    first, last = (spans.column(c).to_numpy() for c in ("first_id", "last_id"))
+    spans = spans.filter(pa.array(np.searchsorted(wanted, first) < np.searchsorted(wanted, last, side="right")))
+    starts = {(row["part"], row["shard"]): row["shard_start"] for row in spans.to_pylist()}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                start = starts.get((row["part"], row["shard"]))
+                if start is None:
+                    continue
+                shard, found = Shard.read(row), []
+                for doc_id, place in zip(wanted.tolist(), shard.place(wanted).tolist()):
+                    while 0 <= place < len(shard.doc_ids) and shard.doc_ids[place] == doc_id:
+                        a, b = shard.span(place)
+                        found.append({"doc_id": doc_id, "start": start + a, "ids": shard.ids[a:b].astype("<u4").tobytes()})
+                        place += 1
+                yield pa.RecordBatch.from_pylist(found, pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()}))
+
+    shards = spark.read.parquet(f"{path}/shards").where(F.col("first_id").isin(spans.column("first_id").to_pylist()))
+    return shards.mapInArrow(run, "doc_id long, start long, ids binary")

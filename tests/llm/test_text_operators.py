@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
 import re
@@ -9,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -113,6 +115,18 @@ def test_token_store_round_trip(spark, documents, empty, scratch):
     assert token_store.read_store(spark, f"{scratch}/empty").count() == 0
 
 
+def test_token_store_lookup_reads_only_wanted_shards(spark, scratch):
+    rows = [(2 * i, f"text number {i} of the store") for i in range(300)] + [(40, "a copy of the id")]
+    path = f"{scratch}/lookup"
+    token_store.write_store(spark.createDataFrame(rows, "doc_id long, text string"), path, BYTES, shard_ids=20)
+    files = [pq.ParquetFile(file).metadata for file in glob.glob(f"{path}/shards/*.parquet")]
+    assert sum(one.num_row_groups for one in files) == sum(one.num_rows for one in files) > len(files)
+    everything = sorted(map(tuple, token_store.read_store(spark, path).collect()))
+    found = sorted(map(tuple, token_store.find_documents(spark, path, [40, 598, 41, -7, 10**9]).collect()))
+    assert found == [row for row in everything if row[0] in (40, 598)] and len(found) == 3
+    assert token_store.find_documents(spark, path, []).count() == 0
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(-(10**15), 10**15, 5000))
     index = PerfectHash.build(keys)
