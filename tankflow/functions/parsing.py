@@ -88,9 +88,15 @@ def is_bad_text(text: str) -> Column:
     return F.expr(bad_text_sql(text))
 
 
-def sanitize_tag_name(tag: str) -> Column:
-    """Historian lookups cannot take ``#``; it is sent as ``*``."""
-    return F.expr(f"translate({tag}, '#', '*')")
+def whole_json_sql(text: str) -> str:
+    """The text as a variant if all of it is one JSON value, otherwise null.
+
+    Spark's parser stops behind the first value and ignores what follows.  So the
+    text is parsed as the first of two array elements; the second, a hash of the
+    text, is only found in its place if nothing but one value stands before it.
+    """
+    pair = f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"
+    return f"CASE WHEN try_variant_get({pair}, '$[1]', 'bigint') = xxhash64({text}) THEN variant_get({pair}, '$[0]', 'variant') END"
 
 
 def split_pump_list(text: str) -> Column:

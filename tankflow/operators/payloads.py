@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from tankflow.functions.parsing import is_bad_text, numeric_value, sample_time
+from tankflow.functions.parsing import is_bad_text, numeric_value, sample_time, whole_json_sql
+from tankflow.session import accept_repeated_keys
 
 SAMPLE = StructType([
     StructField("TimeStamp", StringType()),
@@ -41,13 +42,14 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each distinct payload and mark it readable or rejected.
 
-    ``reason`` is ``corrupt`` for text that is not JSON and ``no_data`` for
+    ``reason`` is ``corrupt`` for text that is not one JSON value and ``no_data`` for
     JSON without a non-empty ``Data`` list; null for readable payloads.
     """
+    accept_repeated_keys(payloads.sparkSession)
     unique = distinct_payloads(payloads)
     parsed = unique.select(
         "payload_id", "tag", "mode", "request_start", "request_end",
-        F.try_parse_json("body").isNotNull().alias("is_json"),
+        F.expr(whole_json_sql("body")).isNotNull().alias("is_json"),
         F.from_json("body", BODY)["Data"].alias("data"),
     )
     reason = F.when(~F.col("is_json"), F.lit("corrupt")).when(

@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tankflow.functions.parsing import whole_json_sql
 from tankflow.operators.payloads import payload_ingest
 from tankflow.operators.phases import event_report, phase_summary
 from tankflow.plans import jobs
 from tankflow.plans import pipeline as P
 from tankflow.plans import runs as R
 from tankflow.plans.jobs_sql import DAILY_CALIBRATION_SQL, TANK_EVENT_REPORT_SQL
-from tankflow.session import use_utc
+from tankflow.session import accept_repeated_keys, use_utc
 from tankflow.settings import DEFAULT_SETTINGS, ReportSettings
 from tankflow.sources.tables import Tables
 
@@ -194,11 +195,12 @@ def payload_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     ``error_message`` is that of the latest response without data.
     """
     use_utc(spark)
+    accept_repeated_keys(spark)
     payloads = Tables.load(spark, root).payloads
     first = "try_variant_get(body, '$.Data[0]', 'variant')"
     sample = "try_variant_get(body, '$.Data[0].Samples[0]', 'variant')"
     responses = payloads.selectExpr(
-        "payload_id", "tag", "fetched_at", "to_date(fetched_at) AS fetch_day", "try_parse_json(body) AS body"
+        "payload_id", "tag", "fetched_at", "to_date(fetched_at) AS fetch_day", f"{whole_json_sql('body')} AS body"
     ).selectExpr(
         "payload_id", "tag", "fetched_at", "fetch_day", "try_variant_get(body, '$.ErrorMessage', 'string') AS message",
         f"CASE WHEN body IS NULL THEN 'corrupt' WHEN {first} IS NULL THEN 'no_data' WHEN {sample} IS NULL THEN 'empty' END AS fault",

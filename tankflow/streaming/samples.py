@@ -6,6 +6,7 @@ is an ordinary DataFrame:
 
 * ``start_sample_ingest`` keeps a typed, de-duplicated sample table (one row
   per tag and whole second, lowest ``seq``).
+* ``LiveTankState`` keeps the latest value of every tank's signals.
 * ``start_report_stream`` keeps the event report current per tank-day.
 * ``start_calibration_stream`` keeps the daily calibration current per tank-day.
 
@@ -24,17 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tankflow.operators.samples import dedup_samples, type_samples
+from tankflow.operators.catalog import matchable_roles
+from tankflow.operators.samples import type_samples
 from tankflow.plans import pipeline as P
 from tankflow.plans.daily import recompute_runs, samples_of_runs, tank_tags, touched_runs
+from tankflow.plans.jobs_sql import ROLES_CTE, TYPED_SAMPLES_CTE
 from tankflow.plans.runs import lab_runs
+from tankflow.plans.storage import sample_store
 from tankflow.schemas import CALIBRATION_DDL, REPORT_DDL, TAG_SAMPLES
 from tankflow.settings import DEFAULT_SETTINGS, ReportSettings
 from tankflow.sources.batches import read_batches, read_runs, write_batch, write_runs
+from tankflow.sources.store import BatchStore
 from tankflow.sources.tables import Tables
 
-STORED_SAMPLES = "seq long, tag string, ts timestamp_ntz, value double, value_text string, quality int"
-
 LANDED_ROWS = (
     "seq long, tag string, time_stamp string, value string, quality int, received_at timestamp_ntz, "
     "day date, bucket int"
@@ -70,25 +73,86 @@ def _start(stream: DataFrame, handle, progress: str, available_now: bool, name:
 # ---------------------------------------------------------------- de-duplicated sample table
 
 
-def add_sample_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Store one batch of raw rows, typed, with the lowest ``seq`` per tag and second."""
-    write_batch(dedup_samples(type_samples(batch)), path, batch_id)
-
-
 def start_sample_ingest(
-    stream: DataFrame, path: str, progress: str, available_now: bool = True
+    stream: DataFrame, path: str, progress: str, available_now: bool = True, merge_every: int = 100
 ) -> StreamingQuery:
-    """Keep the de-duplicated sample table at ``path`` up to date from ``stream``."""
+    """Keep the de-duplicated sample table at ``path`` up to date from ``stream``.
+
+    Every ``merge_every`` batches are merged into one clean version.
+    """
+    return _start(stream, _keep(sample_store(stream.sparkSession, path), type_samples, merge_every), progress,
+                  available_now, "sample-ingest")
+
+
+def _keep(store: BatchStore, prepare, merge_every: int):
+    """A batch handler that adds prepared rows to a store and merges it from time to time."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        add_sample_batch(batch, path, batch_id)
+        store.add(prepare(batch), batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            store.merge_batches()
+            store.drop_merged()
 
-    return _start(stream, handle, progress, available_now, "sample-ingest")
+    return handle
 
 
 def read_sample_table(spark: SparkSession, path: str) -> DataFrame:
     """The sample table: over all batches, the lowest ``seq`` per tag and second."""
-    return dedup_samples(read_batches(spark, path, STORED_SAMPLES))
+    return sample_store(spark, path).read()
+
+
+# ---------------------------------------------------------------- latest values
+
+LATEST_SIGNALS = (
+    "tank string, signal string, ts timestamp_ntz, seq long, value double, value_text string, quality int, "
+    "received_at timestamp"
+)
+
+
+def latest_samples(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` the sample with the greatest ``ts``, of several at that second the lowest ``seq``."""
+    sample = "struct(ts, -seq AS nseq, value, value_text, quality, received_at)"
+    latest = rows.where("ts IS NOT NULL").groupBy(*keys).agg(F.expr(f"max({sample}) AS s"))
+    return latest.selectExpr(
+        *keys, "s.ts", "-s.nseq AS seq", "s.value", "s.value_text", "s.quality", "CAST(s.received_at AS TIMESTAMP) AS received_at"
+    )
+
+
+class LiveTankState:
+    """The latest value of every catalog tank's signals, kept current from a sample stream.
+
+    Each batch shrinks to one row per tank and signal before it is stored, so the
+    table's size follows the number of tags.  The newest sample time wins, in
+    whatever order rows arrive.
+    """
+
+    def __init__(self, catalog: DataFrame, path: str, merge_every: int = 100) -> None:
+        self.roles = matchable_roles(catalog).select("tank", "signal", "tag")
+        self.merge_every = merge_every
+        keys = ["tank", "signal"]
+        self.store = BatchStore(catalog.sparkSession, path, LATEST_SIGNALS, keys, lambda rows: latest_samples(rows, *keys))
+
+    def _by_signal(self, batch: DataFrame) -> DataFrame:
+        return latest_samples(type_samples(batch), "tag").join(self.roles, "tag")
+
+    def start(self, stream: DataFrame, progress: str, available_now: bool = True) -> StreamingQuery:
+        return _start(stream, _keep(self.store, self._by_signal, self.merge_every), progress, available_now, "live-tanks")
+
+    def read(self) -> DataFrame:
+        """One row per tank and signal; a value of quality 0 is blank."""
+        return self.store.read().selectExpr(
+            "tank", "signal", "ts", "CASE WHEN quality <> 0 THEN value END AS value",
+            "CASE WHEN quality <> 0 THEN value_text END AS value_text", "quality", "received_at",
+        )
+
+
+LIVE_TANK_STATE_SQL = f"""
+WITH {TYPED_SAMPLES_CTE}, {ROLES_CTE},
+latest AS (SELECT * FROM dedup QUALIFY row_number() OVER (PARTITION BY tag ORDER BY ts DESC) = 1)
+SELECT r.tank, r.signal, l.ts, CASE WHEN l.quality <> 0 THEN l.value END AS value,
+  CASE WHEN l.quality <> 0 THEN l.value_text END AS value_text, l.quality, t.received_at
+FROM latest l JOIN usable_roles r ON r.tag = l.tag JOIN typed t ON t.seq = l.seq
+"""
 
 
 # ---------------------------------------------------------------- tank-day tables

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -9,6 +11,11 @@ import pandas as pd
 TABLE_NAMES = ["tag_samples", "tag_payloads", "tank_catalog", "tank_config", "tank_factors"]
 
 
+def data_dir() -> str:
+    """The folder holding the table sets."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck_frame(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

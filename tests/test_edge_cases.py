@@ -13,7 +13,7 @@ from tankflow.operators.cycles import filled_series, pump_cycles
 from tankflow.operators.grid import RunFrame, resample_hold, resample_linear
 from tankflow.operators.payloads import payload_rejects, payload_samples
 from tankflow.operators.samples import dedup_samples, good_quality, mask_bad_quality, type_samples
-from tankflow.schemas import TAG_SAMPLES
+from tankflow.schemas import TAG_PAYLOADS, TAG_SAMPLES
 
 SERIES = (
     "tank string, run date, pos long, ts timestamp_ntz, level double, temp double, density double, "
@@ -148,3 +148,15 @@ def test_payload_rejects_and_empty_samples(spark):
     assert [(r.tag, r.value, r.value_text) for r in samples] == [("T0#LIT", 80.5, "80.5")]
     rejects = {(r.tag, r.reason) for r in payload_rejects(payloads).collect()}
     assert rejects == {("T1#LIT", "corrupt"), ("T2#LIT", "no_data")}
+
+
+def test_only_one_whole_json_value_is_readable(spark):
+    # Made-up bodies.
+    good = '{"Data":[{"Samples":[{"TimeStamp":"2024-01-07T00:00:00Z","Value":1,"Quality":3}]}]}'
+    corrupt = [good + " xyz", good + good, f"{good},{good}", f"{good}],[{good}", "", "  ", good[:-1]]
+    readable = [good, f" {good}\n", '{"Data":null,' + good[1:]]
+    rows = [(i, f"T{i}", "lab", 0, None, None, None, body) for i, body in enumerate(corrupt + readable)]
+    payloads = spark.createDataFrame(rows, TAG_PAYLOADS)
+    rejects = {(r.payload_id, r.reason) for r in payload_rejects(payloads).collect()}
+    assert rejects == {(i, "corrupt") for i in range(len(corrupt))}
+    assert payload_samples(payloads).count() == len(readable)

@@ -8,8 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from oracle import compare
+from oracle import compare, data_dir
 from tankflow.plans import insights, jobs
 from tankflow.schemas import TAG_PAYLOADS
 
@@ -46,11 +45,13 @@ def test_product_tonnes_equal_the_report(spark, small_root):
 
 
 def test_payload_faults_are_counted_by_kind(spark, scratch):
-    # Made-up responses: good, fetched again, cut off, an error, no list, and no samples.
+    # Made-up responses: good, fetched again, cut off, an error, no list, no samples,
+    # text behind the JSON, two values, no text, and a repeated key.
     good = '{"Data":[{"Samples":[{"TimeStamp":"2026-02-27T00:00:00.000Z","Value":"1","Quality":3}]}]}'
     bodies = [
         good, good, good[:40], '{"ErrorMessage":"first","Data":null}', '{"ErrorMessage":"last","Data":{"a":1}}',
         '{"Data":[{"Samples":[]},{"Samples":[{"Value":"1"}]}]}', '{"Data":[]}',
+        good + " xyz", good + "," + good, "", '{"Data":1,"Data":[{"Samples":[]}]}',
     ]
     start, end = datetime(2026, 2, 27), datetime(2026, 2, 27, 23, 59, 59)
     rows = [(i, "T#LIT", "lab", 120000, start, end, datetime(2026, 2, 28, i), b) for i, b in enumerate(bodies)]
@@ -58,5 +59,5 @@ def test_payload_faults_are_counted_by_kind(spark, scratch):
     for name in ["tag_samples", "tank_catalog", "tank_config", "tank_factors"]:
         spark.range(0).write.parquet(f"{scratch}/{name}.parquet")
     (got,) = insights.payload_reject_summary(spark, scratch).collect()
-    assert (got.responses, got.corrupt, got.no_data, got.empty, got.samples) == (7, 1, 3, 1, 1)
+    assert (got.responses, got.corrupt, got.no_data, got.empty, got.samples) == (11, 4, 3, 2, 1)
     assert got.error_message is None  # the latest response without data has no message

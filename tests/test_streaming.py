@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tankflow.operators.samples import dedup_samples, type_samples
 from tankflow.operators.wide import WIDE_NAMES
 from tankflow.plans import daily, jobs
-from tankflow.schemas import TAG_SAMPLES
+from tankflow.schemas import TAG_SAMPLES, TANK_CATALOG
 from tankflow.sources.tables import Tables, read_table
 from tankflow.streaming import samples as S
 
@@ -64,6 +64,31 @@ def test_ingest_keeps_lowest_seq_across_late_rows_replays_and_restarts(spark, sc
     assert S.read_sample_table(spark, table).count() == 3
 
 
+def test_live_state_takes_the_newest_time_whatever_arrives_last(spark, scratch):
+    landing, table, progress = (os.path.join(scratch, n) for n in ("landing", "live", "progress"))
+    got_at, late = datetime(2024, 1, 7, 1), datetime(2024, 1, 9, 0, 30)
+    catalog = spark.createDataFrame(
+        [("1", None, "A#LIT", "A#PMP", None, None, None, None), ("2", None, "A#LIT", " ", None, None, None, None)], TANK_CATALOG
+    )
+    # Made-up samples: a late older value, a late resend of the latest second, a blanked latest value, a replay.
+    first = [
+        (5, "A#LIT", "2024-01-07T00:00:09.7Z", "1.5", 3, got_at), (6, "A#PMP", "2024-01-07T00:00:00Z", "1", 3, got_at),
+        (7, "B#LIT", "2024-01-07T00:00:00Z", "7", 3, got_at),
+    ]
+    second = [
+        (8, "A#LIT", "2024-01-07T00:00:08Z", "2", 3, late), (9, "A#LIT", "2024-01-07T00:00:09Z", "3", 3, late),
+        (10, "A#PMP", "2024-01-07T00:01:00Z", "0", 0, late), first[0],
+    ]
+    for name, rows in enumerate([first, second]):
+        _land(spark, landing, name, rows)
+        live = S.LiveTankState(catalog, table, merge_every=2)  # a restarted process starts anew
+        _run(spark, landing, lambda stream: live.start(stream, progress))
+    got = {(r.tank, r.signal): (r.ts.minute, r.value, r.value_text, r.quality) for r in live.read().collect()}
+    level = (0, 1.5, "1.5", 3)
+    assert got == {("1", "level"): level, ("2", "level"): level, ("1", "pump"): (1, None, None, 0)}
+    assert live.store.merged_upto() == 1
+
+
 def test_report_stream_ends_equal_to_the_batch_report(spark, small_root, scratch):
     landing, store, progress = (os.path.join(scratch, n) for n in ("landing", "store", "progress"))
     tables = Tables.load(spark, small_root)
