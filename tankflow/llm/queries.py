@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankflow.llm import (
+    centroid_clusters,
     html_wrapper,
     language_id,
     metric_tree,
@@ -18,6 +19,7 @@ from tankflow.llm import (
     sentencepiece_codec,
     token_counts,
     token_store,
+    url_rules,
 )
 from tankflow.session import fresh_folder
 
@@ -107,3 +109,30 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     found = html_wrapper.extract_main_text(read_table(spark, root, "pages"), keep=["page_id", "url"])
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of the embeddings, started from vectors picked by a hash of their ids."""
+    finite = F.expr("size(embedding) = 64 AND forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    whole = F.expr("transform(embedding, x -> floor(256 * double(x)))")
+    vectors = read_table(spark, root, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    picked = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    seeds = [row.vector for row in vectors.orderBy(picked).limit(40).collect()]
+    return centroid_clusters.cluster_vectors(vectors, seeds)
+
+
+#: Hosts and path starts whose pages are wanted or not.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by URL_RULES and what is mined from them."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = url_rules.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
