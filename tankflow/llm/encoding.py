@@ -21,6 +21,8 @@ _CUT = re.compile(r" (?=\S)")
 _MARKS = ".,"
 #: Letters below it have one lower-case form and are already composed.
 _LIMIT = "İ"
+#: Longest word that is remembered, and the memory that an entry takes on average.
+_LONG, _ENTRY = 64, 200
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -29,22 +31,30 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class _Memo(dict):
-    """Ids by word, filled on first use; emptied when it holds limit words."""
+    """Ids by word, filled on first use; emptied when it holds about limit bytes.
+
+    Longer words than _LONG characters are encoded each time.
+    """
 
     def __init__(self, encode, limit: int) -> None:
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit = encode, limit // _ENTRY
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = self[word] = self.encode(word)
+        ids = self.encode(word)
+        if len(word) <= _LONG:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = ids
         return ids
 
 
 class WordEncoder:
-    """Encodes texts like the tokenizer file at path, without added special tokens."""
+    """Encodes texts like the tokenizer file at path, without added special tokens.
+
+    It remembers words in up to about ``memo_bytes`` of memory.
+    """
 
-    def __init__(self, path: str, memo_words: int = 700_000) -> None:
+    def __init__(self, path: str, memo_bytes: int = 120 << 20) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         spec = json.loads(self.tokenizer.to_str())
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])
@@ -53,8 +63,8 @@ class WordEncoder:
         byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         # The characters that stand for the bytes of each character below _LIMIT.
         self.stand_ins = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(ord(_LIMIT))}
-        self.letters = _Memo(self._letters, memo_words)
-        self.words = _Memo(self._word, memo_words)
+        self.letters = _Memo(self._letters, memo_bytes // 4 * 3)
+        self.words = _Memo(self._word, memo_bytes // 4)
         self.marks = {mark: self._whole(mark) for mark in _MARKS}
 
     def _whole(self, text: str) -> bytes:

@@ -139,7 +139,7 @@ class Codec:
     has a space marker after another character; otherwise texts stay whole.
     """
 
-    def __init__(self, path: str, memo_parts: int = 700_000) -> None:
+    def __init__(self, path: str, memo_bytes: int = 120 << 20) -> None:
         with open(path, "rb") as file:
             model = Model.parse(file.read())
         self.tokenizer = build_tokenizer(model)
@@ -153,7 +153,7 @@ class Codec:
         ]
         self.memo: dict[str, bytes] = {}
         self.differing: set[str] = set()  # parts that sentencepiece encodes otherwise
-        self.limit = memo_parts
+        self.held, self.limit = 0, memo_bytes
 
     def _parts(self, text: str) -> list[str]:
         if not text:
@@ -167,9 +167,10 @@ class Codec:
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[int]]:
         """Ids of each text as little-endian unsigned 32-bit integers, and its parts that sentencepiece encodes otherwise."""
         parts = [self._parts(text or "") for text in texts]
-        if len(self.memo) > self.limit:
+        if self.held > self.limit:
             self.memo.clear()
             self.differing.clear()
+            self.held = 0
         new = [*{part for one in parts for part in one if part not in self.memo}]
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         for part, mine, theirs in zip(new, found, self.check.encode(new, num_threads=1)):
@@ -177,6 +178,7 @@ class Codec:
             if ids != theirs:
                 self.differing.add(part)
             self.memo[part] = array("I", ids).tobytes()
+            self.held += 150 + len(part) + len(self.memo[part])
         mismatches = [sum(map(self.differing.__contains__, one)) if self.differing else 0 for one in parts]
         return [b"".join(map(self.memo.__getitem__, one)) for one in parts], mismatches
 

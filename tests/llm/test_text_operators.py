@@ -73,7 +73,7 @@ def by_id(frame) -> dict:
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_encoder_equals_library(path):
-    encoder = WordEncoder(path, memo_words=50)
+    encoder = WordEncoder(path, memo_bytes=20_000)
     pick = random.Random(3)
     parts = [" ", "  ", "\n", "a", "B", ".", ",", "é", "'s", "1", "<|endoftext|>", "　", "İ", "word"]
     texts = invented(4) + ["".join(pick.choices(parts, k=pick.randint(1, 20))) for _ in range(2000)]
