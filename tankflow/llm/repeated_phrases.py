@@ -105,13 +105,15 @@ def find_phrases(group: Words, doc_ids: np.ndarray, size: int, wanted: np.ndarra
 
 
 def remove_repeats(
-    documents: DataFrame, *, size: int = 13, shard_bytes: int = 3 << 20, automaton_phrases: int = 20_000
+    documents: DataFrame, *, size: int = 13, layout: bool = False, shard_bytes: int = 1 << 20, automaton_phrases: int = 20_000
 ) -> DataFrame:
     """Take out every word in a window of size words that also starts in a document with a smaller doc_id.
 
     Returns doc_id, text (the words left, joined by single spaces), n_words and
     n_removed for each document.  Windows are judged on the input.  Null and
-    empty texts have no words and come back empty.  Rows with the same doc_id
+    empty texts have no words and come back empty.  With ``layout`` the passages are
+    cut out of the text as it is, each with the white space behind it, so that a text
+    without repeats stays the same.  Rows with the same doc_id
     are one document to this rule, so they keep what they share.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -173,7 +175,12 @@ def remove_repeats(
             left = kept[words.first[1:]] - kept[words.first[:-1]]
             count = np.diff(words.first)
             texts, flags = [], keep.tolist()
-            for row in range(len(doc_ids)):
+            if layout:
+                follow = np.minimum(np.append(words.starts, len(words.data))[1:], words.offsets[words.text_of_word() + 1])
+                stays = ~covered(words.starts[~keep], (follow - words.starts)[~keep], len(words.data))
+                for a, b in zip(words.offsets[:-1], words.offsets[1:]):
+                    texts.append(words.data[a:b][stays[a:b]].tobytes())
+            for row in range(0 if layout else len(doc_ids)):
                 parts = words.data[words.offsets[row] : words.offsets[row + 1]].tobytes().split()
                 if left[row] < count[row]:
                     parts = compress(parts, flags[words.first[row] : words.first[row + 1]])

@@ -24,7 +24,7 @@ class Steps:
         """Write frame as a table of this run and read it back."""
         if name in self.written:
             raise ValueError(f"step {name} is already written")
-        frame.write.parquet(f"{self.folder}/{name}")
+        frame.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
         self.written.add(name)
         self.free_shuffles()
         return self.spark.read.parquet(f"{self.folder}/{name}")
