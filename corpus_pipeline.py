@@ -17,17 +17,27 @@ from tankflow.llm.stages import settle
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """text, and all columns of docs in one, so that none clashes with those that a stage adds."""
+    return docs.select("text", F.struct("*").alias("document"))
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of docs from rows that _aside prepared."""
+    return found.select(*(F.col("document").getField(name).alias(name) for name in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, or in no language that the labelled documents teach."""
     model = language_id.train_language_filter(docs)
-    found = language_id.identify_language(docs, model)
+    found = language_id.identify_language(_aside(docs), model)
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    return _restored(found.where(known), docs)
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves too much."""
-    return repetition_rules.measure_repetition(docs).where("kept").select(docs.columns)
+    return _restored(repetition_rules.measure_repetition(_aside(docs)).where("kept"), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +48,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out of each document that an earlier one has; n_chars follows the text."""
-    left = repeated_phrases.remove_repeats(docs).select("doc_id", "text")
+    left = repeated_phrases.remove_repeats(docs, layout=True).select("doc_id", "text")
     others = docs.drop("text").join(left, "doc_id")
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
