@@ -16,7 +16,7 @@ from tankflow.plans import jobs
 from tankflow.plans import pipeline as P
 from tankflow.plans import runs as R
 from tankflow.plans.jobs_sql import DAILY_CALIBRATION_SQL, TANK_EVENT_REPORT_SQL
-from tankflow.session import accept_repeated_keys, use_utc
+from tankflow.session import accept_repeated_keys, fresh_folder, use_utc
 from tankflow.settings import DEFAULT_SETTINGS, ReportSettings
 from tankflow.sources.tables import Tables
 
@@ -211,3 +211,60 @@ def payload_reject_summary(spark: SparkSession, root: str) -> DataFrame:
         "count(1) AS responses", "count_if(fault = 'corrupt') AS corrupt", "count_if(fault = 'no_data') AS no_data",
         "count_if(fault = 'empty') AS empty", latest, "coalesce(sum(loaded), 0) AS samples",
     ]])
+
+
+def longest_overlaps(intervals: DataFrame) -> DataFrame:
+    """For each interval (tank, event_id, first_ts, last_ts), the one of another tank that overlaps it longest.
+
+    Intervals meet in the hour in which their overlap starts, so each pair is found
+    once, and only those that run at the same time are compared.
+    """
+    hours = "sequence(date_trunc('hour', first_ts), date_trunc('hour', last_ts - INTERVAL 1 SECOND), INTERVAL 1 HOUR)"
+    spread = intervals.selectExpr("*", f"explode({hours}) AS hour")
+    other = spread.selectExpr("tank AS other_tank", "event_id AS other_event_id", "first_ts AS a", "last_ts AS b", "hour")
+    pairs = spread.join(other, "hour").where(
+        "tank <> other_tank AND a < last_ts AND first_ts < b AND hour = date_trunc('hour', greatest(a, first_ts))"
+    ).selectExpr(
+        "tank", "event_id", "other_tank", "other_event_id", "greatest(a, first_ts) AS a", "least(b, last_ts) AS b"
+    )
+    # The part of each overlap that no earlier one covers.
+    before = "max(b) OVER (PARTITION BY tank, event_id ORDER BY a, b, other_tank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    fresh = pairs.selectExpr("*", f"greatest(a, coalesce({before}, a)) AS fresh_from", "timestampdiff(SECOND, a, b) AS seconds")
+    best = "min(struct(-seconds AS order, other_event_id, other_tank))"
+    found = fresh.groupBy("tank", "event_id").agg(
+        F.count(F.lit(1)).alias("others"), F.expr(f"{best} AS best"),
+        F.expr("sum(greatest(timestampdiff(SECOND, fresh_from, b), 0)) AS shared"),
+    )
+    return intervals.join(found, ["tank", "event_id"], "left").selectExpr(
+        "tank", "event_id", "coalesce(others, 0) AS others", "best.other_tank", "best.other_event_id",
+        "coalesce(-best.order, 0) / 60D AS overlap_minutes", "coalesce(shared, 0) / 60D AS shared_minutes",
+    )
+
+
+def unload_overlaps(spark: SparkSession, root: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """For each delivery, the other tank's delivery that runs alongside it longest, and how long any does."""
+    report = jobs.tank_event_report(spark, root, settings).where("event_type = 'Unloading'")
+    path = fresh_folder(spark, "deliveries")  # read three times below
+    report.select("tank", "event_id", "first_ts", "last_ts").write.parquet(path)
+    return longest_overlaps(spark.read.parquet(path))
+
+
+UNLOAD_OVERLAPS_SQL = f"""
+WITH d AS (SELECT tank, event_id, first_ts, last_ts FROM ({TANK_EVENT_REPORT_SQL}) WHERE event_type = 'Unloading'),
+p AS (
+  SELECT x.tank, x.event_id, y.tank AS other_tank, y.event_id AS other_event_id,
+    greatest(x.first_ts, y.first_ts) AS a, least(x.last_ts, y.last_ts) AS b
+  FROM d x JOIN d y ON x.tank <> y.tank AND x.first_ts < y.last_ts AND y.first_ts < x.last_ts
+),
+best AS (
+  SELECT *, count(*) OVER (PARTITION BY tank, event_id) AS others FROM p
+  QUALIFY row_number() OVER (PARTITION BY tank, event_id ORDER BY b - a DESC, other_event_id, other_tank) = 1
+),
+shared AS (
+  SELECT tank, event_id, count(DISTINCT minute) AS minutes
+  FROM (SELECT tank, event_id, unnest(generate_series(a, b - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS minute FROM p) GROUP BY ALL
+)
+SELECT d.tank, d.event_id, coalesce(others, 0) AS others, other_tank, other_event_id,
+  coalesce(epoch(b - a) / 60, 0) AS overlap_minutes, coalesce(minutes, 0) AS shared_minutes
+FROM d LEFT JOIN best USING (tank, event_id) LEFT JOIN shared USING (tank, event_id)
+"""

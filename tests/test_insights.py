@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tankflow.schemas import TAG_PAYLOADS
 CASES = [
     (insights.calibration_drift, insights.CALIBRATION_DRIFT_SQL, ["tank", "day"]),
     (insights.phase_rate_outliers, insights.PHASE_RATE_OUTLIERS_SQL, ["tank", "event_id", "event_type"]),
+    (insights.unload_overlaps, insights.UNLOAD_OVERLAPS_SQL, ["tank", "event_id"]),
     (insights.unload_occupancy, insights.UNLOAD_OCCUPANCY_SQL, ["hour"]),
 ]
 
@@ -61,3 +62,24 @@ def test_payload_faults_are_counted_by_kind(spark, scratch):
     (got,) = insights.payload_reject_summary(spark, scratch).collect()
     assert (got.responses, got.corrupt, got.no_data, got.empty, got.samples) == (11, 4, 3, 2, 1)
     assert got.error_message is None  # the latest response without data has no message
+
+
+def test_overlaps_ties_and_touching_ends(spark):
+    def at(minute):
+        return datetime(2024, 1, 7, 23, 30) + timedelta(minutes=minute)
+
+    rows = [("A", 0, 90), ("B", 0, 30), ("C", 60, 90), ("D", 90, 120), ("A", 90, 100), ("E", 10, 40), ("F", 300, 400)]
+    frame = spark.createDataFrame(
+        [(tank, at(a), at(a), at(b)) for tank, a, b in rows],
+        "tank string, event_id timestamp_ntz, first_ts timestamp_ntz, last_ts timestamp_ntz",
+    )
+    found = insights.longest_overlaps(frame)
+    got = {(r.tank, r.event_id): tuple(r)[2:] for r in found.collect()}
+    # B, C and E each run for 30 minutes of A; B starts first.  B and E share 20 of A's minutes.
+    assert got["A", at(0)] == (3, "B", at(0), 30.0, 70.0)
+    assert got["B", at(0)] == (2, "A", at(0), 30.0, 30.0)
+    assert got["C", at(60)] == (1, "A", at(0), 30.0, 30.0)
+    assert got["D", at(90)] == (1, "A", at(90), 10.0, 10.0)
+    assert got["F", at(300)] == (0, None, None, 0.0, 0.0)
+    plan = found._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

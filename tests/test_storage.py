@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,76 @@ def test_raw_scan_takes_tags_and_both_time_limits(spark, scratch):
     assert found(["A"]) == [1, 2]
     assert found(spark.createDataFrame([("B",), ("B",), ("none",)], "name string")) == [6, 7]
     assert found([]) == []
+
+
+def plain_kept(seconds, values, good, limit):
+    """The archive's rule as stated: test every sample between two ends of a line."""
+    kept, place = [], 0
+    while place < len(values):
+        end = place
+        while good[place] and end + 1 < len(values) and good[end + 1]:
+            end += 1
+        start = place
+        kept.append(start)
+        while start < end:
+            stop = start + 1
+            while stop < end and all(
+                abs(values[b] - values[start] - (values[stop + 1] - values[start]) * (seconds[b] - seconds[start])
+                    / (seconds[stop + 1] - seconds[start])) <= limit
+                for b in range(start + 1, stop + 1)
+            ):
+                stop += 1
+            kept.append(stop)
+            start = stop
+        place = end + 1
+    return kept
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_archive_keeps_what_lines_miss(seed):
+    random = np.random.default_rng(seed)
+    count = int(random.integers(1, 120))
+    seconds = np.cumsum(random.integers(1, 90, count)).astype(float)
+    values = np.cumsum(random.choice([0, 0, 1, -1, 3], count)) / 8 + random.choice([0, 0.01], count)
+    good = random.random(count) > 0.05
+    limit = random.choice([0.05, 0.125, 0.5, 4])
+    assert storage.kept_samples(seconds, values, good, limit) == plain_kept(seconds, values, good, limit)
+
+
+def test_archive_replaces_only_its_day(spark, scratch):
+    rows = [(i, "T", datetime(2024, 1, 7 + i // 50, 0, i % 50), float(i % 50), "", 3) for i in range(100)]
+    rows += [(100, "T", datetime(2024, 1, 7, 0, 20, 30), None, "Fault", 3), (101, "U", datetime(2024, 1, 7), 5.0, "", 0)]
+    samples = spark.createDataFrame(rows, storage.STORED_SAMPLES)
+    days = [date(2024, 1, 7), date(2024, 1, 8)]
+    storage.write_archive(samples, f"{scratch}/archive", days)
+
+    def stored(day):
+        return sorted((r.tag, r.seq, r.max_dev) for r in spark.read.parquet(f"{scratch}/archive").where(F.col("day") == day).collect())
+
+    # Each day is a straight line, which the message cuts in two.
+    first = [("T", 0, 0.245), ("T", 20, 0.245), ("T", 21, 0.245), ("T", 49, 0.245), ("T", 100, 0.245), ("U", 101, None)]
+    assert stored(days[0]) == first and [r[1] for r in stored(days[1])] == [50, 99]
+    storage.write_archive(samples.where("seq < 55"), f"{scratch}/archive", days[1:])
+    assert stored(days[0]) == first and [r[1] for r in stored(days[1])] == [50, 54]
+
+
+def test_combined_quantiles_stay_within_their_error(spark, scratch):
+    samples = spark.range(90_000).selectExpr(
+        "id AS seq", "IF(id % 3 = 0, 'few', 'many') AS tag", "TIMESTAMP_NTZ '2024-01-07 00:00:00' + make_dt_interval(0, 0, 0, id * 2) AS ts",
+        "CAST(IF(id % 3 = 0, id % 5, pmod(xxhash64(id), 100000)) AS DOUBLE) AS value", "'' AS value_text", "3 AS quality",
+    )
+    path, days = f"{scratch}/summaries", [date(2024, 1, 7), date(2024, 1, 8), date(2024, 1, 9)]
+    storage.write_day_summaries(samples, path, days)
+    found = {r.tag: r for r in storage.combined_quantiles(spark.read.parquet(path)).collect()}
+    for tag, row in found.items():
+        values = np.array([r.value for r in samples.where(F.col("tag") == tag).collect()])
+        assert (row.samples, row.days, row.value_min, row.value_max) == (len(values), 3, values.min(), values.max())
+        for name, p in [("p01", 0.01), ("p05", 0.05), ("p50", 0.5), ("p95", 0.95), ("p99", 0.99)]:
+            assert row[name] in values
+            assert (values < row[name]).mean() <= p + 0.005 and (values <= row[name]).mean() >= p - 0.005
+    # A late sample renews its own day.
+    late = samples.where("to_date(ts) = DATE '2024-01-08'").unionByName(samples.limit(1).selectExpr(
+        "-1L AS seq", "'new' AS tag", "TIMESTAMP_NTZ '2024-01-08 01:00:00' AS ts", "7D AS value", "'' AS value_text", "3 AS quality"))
+    storage.write_day_summaries(late, path, days[1:2])
+    again = {r.tag: r for r in storage.combined_quantiles(spark.read.parquet(path)).collect()}
+    assert again["new"].p50 == 7 and again["many"][:5] == found["many"][:5]
