@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -25,14 +26,22 @@ from pyspark.sql import functions as F
 from tankflow.llm.blocks import text_blocks
 from tankflow.llm.stages import settle
 
+#: A comment, a tag with its attributes, other markup, or text.  What has no end runs to the end of the page.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|math|title|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
-    re.S | re.I,
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?>=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)|([^<]++|<)",
+    re.S,
 )
+#: Elements whose content is no markup, by the start of their end tag.
+RAW = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in "script style noscript iframe textarea title".split()
+}
+#: Elements whose content is not part of the text around them.
+HIDDEN = frozenset("template select svg math button".split())
 _STATE = re.compile(r"(?:has|with|without|no|is)[-_]")
 _HEADING = re.compile(r"h[1-6]")
-_LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_LABEL = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Elements that flow inside a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small"
@@ -51,6 +60,10 @@ ASIDE_WORDS = frozenset(
 FRAME = frozenset("html body main article".split())
 #: Words that tell the header of an article from that of the site.
 OWN_WORDS = frozenset("article content entry post story".split())
+#: Labels of articles that are comments or lead to other pages.
+OTHER_ARTICLES = frozenset("comment comments reply replies teaser related promo promoted sponsored ad advert".split())
+#: Elements in an article whose id names a topic, not a part of the page.
+TOPICS = frozenset("section p ul ol dl table figure blockquote".split())
 #: Elements that are nodes of a layout, and how deep they count.
 NODES = frozenset("ul ol dl table blockquote figure details".split())
 MOST_LEVELS = 8
@@ -60,6 +73,8 @@ _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 #: Most words of a label inside an article, such as "Share this", and the mark of its key.
 LABEL_WORDS = 4
 LABEL = "label "
+#: First words of labels that ask readers to do something.
+ACTIONS = frozenset("comment email follow like login print reply save share subscribe tweet".split())
 _SENTENCE = re.compile(r"[.!?:;…。！？\d]")
 
 
@@ -72,7 +87,10 @@ class Element:
     aside: bool
     labelled: bool
     article: bool
-    #: The article or main elements found in it so far.
+    heading: bool
+    #: The layout nodes around it, itself included, outermost first.
+    path: tuple[Element, ...] = ()
+    #: The article or main elements found in it.
     holds: set[str] = field(default_factory=set)
     doubtful: bool = False
 
@@ -103,64 +121,98 @@ class Block:
     article: bool = False
 
 
-def _labels(attributes: str) -> str:
-    return " ".join(a or b or c for a, b, c in _LABEL.findall(attributes)).lower() if "=" in attributes else ""
-
-
-def _marks_aside(tag: str, labels: str, in_article: bool) -> bool:
+def _marks_aside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether class, id or role call the element something other than the article."""
-    if not labels or tag in FRAME:
+    if "=" not in attributes or _HEADING.fullmatch(tag) or tag in FRAME - {"article"}:
         return False
-    words = {word for label in labels.split() if not _STATE.match(label) for word in re.split(r"[^a-z]+", label)}
-    if "header" in words and (in_article or _HEADING.fullmatch(tag) or not OWN_WORDS.isdisjoint(words)):
+    words = set()
+    for name, *values in _LABEL.findall(attributes):
+        found = {word for label in "".join(values).lower().split() if not _STATE.match(label) for word in re.split(r"[^a-z]+", label)}
+        if in_article and tag in TOPICS and name.lower() == "id":
+            found &= OTHER_ARTICLES
+        words |= found
+    if tag == "article":
+        return not OTHER_ARTICLES.isdisjoint(words)
+    if "header" in words and (in_article or not OWN_WORDS.isdisjoint(words)):
         words.remove("header")
     return not ASIDE_WORDS.isdisjoint(words)
 
 
 def read_blocks(html: str | None) -> list[Block]:
     """The text blocks of a page in order, with references decoded and white space joined."""
+    html = html or ""
     found: list[tuple[Element | None, Block]] = []
     elements: list[Element] = []
     open_: list[Element] = []
+    count: Counter[str] = Counter()  # open elements by tag
+    hidden: list[str] = []  # open tags from a hidden element inwards
     text: list[str] = []
+    place = 0
 
     def flush() -> None:
         joined = _SPACE.sub(" ", unescape("".join(text))).strip(" ")
         text.clear()
         if joined:
-            path = tuple(one for one in open_ if one.tag in NODES)[:MOST_LEVELS]
-            heading = any(_HEADING.fullmatch(one.tag) for one in open_)
-            found.append((open_[-1] if open_ else None, Block(path, joined, heading)))
+            one = open_[-1] if open_ else None
+            found.append((one, Block(one.path if one else (), joined, bool(one and one.heading))))
+
+    def close() -> str:
+        tag = open_.pop().tag
+        count[tag] -= 1
+        return tag
 
-    for match in _TOKEN.finditer(html or ""):
-        hidden, closing, tag, attributes, plain = match.groups()
+    while match := _TOKEN.match(html, place):
+        place = match.end()
+        closing, tag, attributes, plain = match.groups()
         if plain is not None:
-            text.append(plain)
+            if not hidden:
+                text.append(plain)
             continue
-        if hidden is not None or tag is None:
+        if tag is None:
             continue
         tag = tag.lower()
-        if tag in INLINE:
+        if not closing and tag in RAW:
+            end = RAW[tag].search(html, place)
+            place = end.start() if end else len(html)
+            continue
+        if hidden:
+            if closing and tag in hidden:
+                while hidden.pop() != tag:
+                    pass
+                continue
+            if not closing and tag not in VOID and not attributes.endswith("/"):
+                hidden.append(tag)
+            if not closing or not count[tag]:
+                continue
+            hidden.clear()  # the element around it ends, and so does the hidden one
+        elif tag in HIDDEN:
+            if not closing and not attributes.endswith("/"):
+                hidden.append(tag)
+            continue
+        if tag in INLINE or tag in RAW:
             continue
         flush()
         if closing:
-            for k in range(len(open_) - 1, -1, -1):
-                if open_[k].tag == tag:
-                    del open_[k:]
-                    break
-        elif tag not in VOID and not attributes.endswith("/"):
+            while count[tag] and close() != tag:
+                pass
+        elif tag not in VOID:
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and open_ and open_[-1].tag == tag:
-                open_.pop()
-            above, labels = open_[-1] if open_ else None, _labels(attributes)
+                close()
+            above = open_[-1] if open_ else None
             inside = above is not None and above.article
             aside = tag in ASIDE or (tag == "header" and not inside)
-            one = Element(tag, above, aside, _marks_aside(tag, labels, inside), inside or tag in ("article", "main"))
-            if tag in ("article", "main"):
-                for outer in open_:
-                    outer.holds.add(tag)
+            heading = bool(_HEADING.fullmatch(tag)) or (above is not None and above.heading)
+            one = Element(tag, above, aside, _marks_aside(tag, attributes, inside), inside or tag in ("article", "main"), heading)
+            one.path = above.path if above else ()
+            if tag in NODES and len(one.path) < MOST_LEVELS:
+                one.path += (one,)
             elements.append(one)
             open_.append(one)
+            count[tag] += 1
     flush()
+    for one in reversed(elements):
+        if one.above:
+            one.above.holds |= one.holds | ({one.tag} & {"article", "main"})
     for one in elements:
         one.settle()
     for one, block in found:
@@ -172,13 +224,18 @@ def read_blocks(html: str | None) -> list[Block]:
 def content_blocks(html: str | None) -> list[Block]:
     """The blocks of a page that are no aside, and only those in its article or main element if it has one.
 
+    An article that is short beside the other text is a teaser, and left out.
+
     Doubtful blocks count if the page has no other article and they hold more
     text than the rest: then they are the page, not an addition to it.
     """
     shown = [one for one in read_blocks(html) if not one.aside]
     clear = [one for one in shown if not one.doubtful]
-    if any(one.article for one in clear):
-        return [one for one in clear if one.article]
+    inside = [one for one in clear if one.article]
+    outside = [one for one in clear if not one.article]
+    if inside:
+        sizes = [sum(len(one.text) for one in part) for part in (inside, outside)]
+        return outside if sizes[1] > 2 * sizes[0] else inside
     length = sum(len(one.text) for one in clear)
     return shown if sum(len(one.text) for one in shown) > 2 * length else clear
 
@@ -187,12 +244,13 @@ def template_key(block: Block) -> str | None:
     """What the block is counted by as a part of the template; None if it is none on any account.
 
     Passages and headlines of an article belong to it however many pages share
-    them.  Only a label of a few words that is no sentence may be template there.
+    them.  Only a label such as "Share this" may be template there.
     """
     digest = xxhash.xxh64_hexdigest(block.text)
     if not block.article:
         return digest
-    label = len(block.text.split()) <= LABEL_WORDS and not _SENTENCE.search(block.text)
+    words = block.text.lower().split()
+    label = len(words) <= LABEL_WORDS and words[0] in ACTIONS and not _SENTENCE.search(block.text)
     return LABEL + digest if label and not block.heading else None
 
 
@@ -374,16 +432,17 @@ def extract_main_text(pages: DataFrame, *, keep: list[str] | None = None, templa
     keep = pages.columns if keep is None else keep
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit("")).alias("host")
     wrappers = learn_wrappers(pages.select(host, "html"), template_share=template_share)
-    kept = [c for c in keep if c not in ("text", "html", "host", "wrapper")]
-    joined = pages.select(*kept, "html", host).join(wrappers, "host", "left")
-    joined = joined.select(*kept, F.struct("html", "wrapper").alias("page"))
-    schema = joined.select(*kept, F.lit("").alias("text")).schema
+    kept = [c for c in keep if c not in ("text", "html")]
+    row = F.struct(*(F.col(f"`{c}`") for c in kept), F.lit("").alias("text")).alias("row")  # names in it cannot clash
+    joined = pages.select(row, "html", host).join(wrappers, "host", "left").select("row", "html", "wrapper")
+    schema = joined.select("row.*").schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            page = batch.column("page")
-            texts = [main_text(*row) for row in zip(*(page.field(k).to_pylist() for k in range(2)))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], names=[*kept, "text"])
+            row = batch.column("row")
+            texts = [main_text(*page) for page in zip(batch.column("html").to_pylist(), batch.column("wrapper").to_pylist())]
+            columns = [row.field(k) for k in range(len(kept))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=[*kept, "text"])
 
     return joined.mapInArrow(run, schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import random
+import time
 import re
 from collections import Counter
 
@@ -348,12 +349,49 @@ def test_passages_that_articles_share_are_kept(spark):
         ("<div class='article-header'><h1>Headline</h1></div><p>The text</p>", "Headline The text"),
         ("<article><div class='header'><h1>Headline</h1></div><p>The text</p></article>", "Headline The text"),
         ("<div class='header'>Site</div><p>The text</p>", "The text"),
+        ("<article><h2 id='copyright'>Copyright law</h2><h2 id='menu'>Menus</h2><p>The text</p></article>", "Copyright law Menus The text"),
+        ("<article><section id='social'>Social life</section><section id='comments'>Nice</section></article>", "Social life"),
+        ("<div>The text of a long story, told in full</div><article class='teaser'>Next story</article>", "The text of a long story, told in full"),
+        ("<div>The text of a long story, told in full</div><article>Next</article>", "The text of a long story, told in full"),
     ],
 )
 def test_labels_do_not_hide_the_article(html, text):
     assert " ".join(block.text for block in html_wrapper.content_blocks(html)) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<p>a <svg/>b</p><p>c</p>", "a b c"),
+        ("<div><p>a</p><button>Buy</div><p>b</p>", "a b"),
+        ("<p>a <button>Buy <b>now</b></button>b <select><option>1<option>2</select>c", "a b c"),
+        ("<p title=it's>Hello, don't worry</p>", "Hello, don't worry"),
+        ('<p class="x"">a</p>', "a"),
+        ('<p title="1 > 0">a</p>', "a"),
+        ("a<!-- > --><b>b</b><!-->c<!doctype x></ >d<!-- e", "abcd"),
+        ("a < b <script>if (a<b) '</p>'</script >c <style>d", "a < b c"),
+        ("<p>a</i></p></div></section>b<a href='", "a b"),
+    ],
+)
+def test_broken_markup_keeps_its_text(html, text):
+    assert " ".join(block.text for block in html_wrapper.content_blocks(html)) == text
+
+
+@pytest.mark.parametrize("part", ["<div>", "<article>x", "<ul><li>", "<a b='", "<", "<!--", "</div>", "<p x=\">\"", "<button><p>"])
+def test_time_grows_with_the_page(part):
+    start = time.process_time()
+    html_wrapper.content_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
+def test_short_text_that_all_articles_have_is_kept(spark):
+    rows = [(k, "http://h.example/", "h", f"<article><p>Pasta</p><ul><li>Red wine</ul><p>dish {k}</p></article>") for k in range(20)]
+    frame = spark.createDataFrame(rows, "page long, url string, wrapper string, html string")
+    found = html_wrapper.extract_main_text(frame)
+    assert found.columns == ["page", "url", "wrapper", "text"]
+    assert {(r.page, r.wrapper, r.text) for r in found.collect()} == {(k, "h", f"Pasta Red wine dish {k}") for k in range(20)}
+
+
 def test_template_is_found_by_aligned_nodes(spark, monkeypatch):
     monkeypatch.setattr(html_wrapper, "PART_PAGES", 7)
     rows = []
