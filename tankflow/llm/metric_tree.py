@@ -24,6 +24,9 @@ PAGE = 256
 BRANCHES = 16
 #: Relative room for rounding when bounds are compared; scores themselves are exact.
 SLACK = 1e-9
+LONGEST = 2**63 - 1
+#: Products of vectors with a smaller sum of squares are exact in floating point.
+EXACT = 2.0**53
 
 
 @dataclass
@@ -50,7 +53,7 @@ class MetricTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order].astype(np.float64)
+        self.ids, self.whole, self.vectors = ids[order], vectors[order], vectors[order].astype(np.float64)
         squares = (self.vectors**2).sum(1)
         self.limit = float(squares.max(initial=0))
         self.points = np.concatenate([self.vectors, np.sqrt(self.limit - squares)[:, None]], 1)
@@ -74,10 +77,11 @@ class MetricTree:
 
     def search(self, query_id: int, query: np.ndarray, count: int) -> list[tuple[int, int]]:
         """Score and id of the count best vectors but query_id's own; ties go to smaller ids."""
-        query = query.astype(np.float64)
+        whole, query = query.astype(object), query.astype(np.float64)
         point = np.append(query, 0.0)
         base = float(query @ query) + self.limit
         room = SLACK * (base + 1)
+        rounded = base >= EXACT
         best: list[tuple[int, int]] = []  # score and negated id, worst first
         reach = np.inf  # no vector farther away can be among the best
         start = float(np.sqrt(((point - self.root.center) ** 2).sum()))
@@ -100,9 +104,13 @@ class MetricTree:
             rows = node.rows[gaps <= reach]
             scores = self.vectors[rows] @ query
             if len(best) == count:
-                hit = scores >= best[0][0]
+                hit = scores >= best[0][0] - room * rounded
                 rows, scores = rows[hit], scores[hit]
-            if len(rows) > count + 1:  # of one page only so many can count
+            if rounded and len(rows):  # what rounding may have moved is multiplied again in whole numbers
+                least = np.sort(scores)[-count - 1 :][0] - room
+                rows = rows[scores >= least]
+                scores = self.whole[rows].astype(object) @ whole
+            elif len(rows) > count + 1:  # of one page only so many can count
                 top = np.lexsort((self.ids[rows], -scores))[: count + 1]
                 rows, scores = rows[top], scores[top]
             for score, one in zip(scores.tolist(), self.ids[rows].tolist()):
@@ -128,7 +136,7 @@ def top_products(
     """query_id, rank, vec_id and score of the count best vectors for each query.
 
     Both tables have vec_id and vector, an array of whole numbers.  Products
-    are exact while they stay below 2^53.  A query is not its own neighbour and
+    are exact; one beyond a long counts as the greatest or least long.  A query is not its own neighbour and
     meets only vectors of its own length.  Null and empty vectors take no part.
     Vectors are dealt into trees and queries into blocks; each tree answers each
     block, and the answers are merged per query.
@@ -152,7 +160,8 @@ def top_products(
         if len(held) and len(asked):
             tree = MetricTree(held.column("vec_id").to_numpy(), _matrix(held.column("vector")))
             for query_id, query in zip(asked.column("vec_id").to_pylist(), _matrix(asked.column("vector"))):
-                out += [(query_id, one, score) for score, one in tree.search(query_id, query, count)]
+                found = tree.search(query_id, query, count)
+                out += [(query_id, one, min(max(score, -LONGEST - 1), LONGEST)) for score, one in found]
         columns = np.array(out, np.int64).reshape(-1, 3).T
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
 

@@ -302,6 +302,16 @@ def test_top_products(spark):
     assert metric_tree.top_products(frame.where("false"), frame.where("false")).count() == 0
 
 
+def test_products_beyond_floating_point_are_exact():
+    random = np.random.default_rng(8)
+    vectors = 10**8 + random.integers(-3, 4, (1500, 16))
+    tree = metric_tree.MetricTree(np.arange(1500), vectors)
+    for i in range(0, 1500, 100):
+        scores = vectors @ vectors[i]  # fits in 64 bits
+        best = [k for k in np.lexsort((np.arange(1500), -scores)) if k != i][:10]
+        assert tree.search(i, vectors[i], 10) == [(scores[k], k) for k in best]
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li>Menu</ul></nav>"
