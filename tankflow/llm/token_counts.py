@@ -4,7 +4,7 @@ A text of up to ``chunk`` characters is encoded word by word.  A longer one is
 cut into overlapping chunks, encoded with offsets.  Two neighbours are spliced
 at a position inside their overlap where both have a token boundary that no
 context can move: in front of a space that a character other than white space
-follows.  Where an overlap has no such position it is widened.
+follows, and between a letter or digit and a line break or common punctuation.  Where an overlap has no such position it is widened.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from tankflow.llm.blocks import append_columns
 from tankflow.llm.encoding import word_encoder
 
-_STABLE = re.compile(r" (?=\S)")
+_STABLE = re.compile(r" (?=\S)|(?<=[^\W_])(?=[,.;:!?、。，！？；：\n])")
 
 
 def _token_starts(tokenizer: Tokenizer, text: str, spans: list[tuple[int, int]]) -> list[np.ndarray]:

@@ -84,12 +84,24 @@ def test_encoder_equals_library(path):
 
 def test_chunked_counts_equal_whole():
     tokenizer = Tokenizer.from_file(BYTES)
-    for text in [*invented(5), "a" * 500, " " * 100 + "b"]:
+    pick = random.Random(6)
+    unspaced = ["".join(pick.choices("天地人。，\nab1's.²!?", k=300)) for _ in range(20)]
+    for text in [*invented(5), "a" * 500, " " * 100 + "b", *unspaced]:
         whole = len(tokenizer.encode(text, add_special_tokens=False).ids)
         for chunk, overlap in ((10, 3), (50, 9)):
             assert token_counts.count_by_chunks(tokenizer, text, chunk, overlap) == whole
 
 
+def test_long_texts_without_spaces_take_no_longer_a_character():
+    tokenizer, times = Tokenizer.from_file(BYTES), []
+    for sentences in (2_000, 16_000):
+        text = "天地玄黄宇宙洪荒日月盈昃，辰宿列张。" * sentences
+        start = time.process_time()
+        token_counts.count_by_chunks(tokenizer, text, 4096, 256)
+        times.append((time.process_time() - start) / sentences)
+    assert times[1] < 3 * times[0]
+
+
 def test_token_counts(documents, empty):
     frame, texts = documents
     tokenizer, found = Tokenizer.from_file(BYTES), by_id(token_counts.token_counts(frame, BYTES, limit=20))
