@@ -54,7 +54,7 @@ class WordEncoder:
     It remembers words in up to about ``memo_bytes`` of memory.
     """
 
-    def __init__(self, path: str, memo_bytes: int = 120 << 20) -> None:
+    def __init__(self, path: str, memo_bytes: int = 64 << 20) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         spec = json.loads(self.tokenizer.to_str())
         self.lower = "Lowercase" in json.dumps(spec["normalizer"])

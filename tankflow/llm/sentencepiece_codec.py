@@ -139,7 +139,7 @@ class Codec:
     has a space marker after another character; otherwise texts stay whole.
     """
 
-    def __init__(self, path: str, memo_bytes: int = 120 << 20) -> None:
+    def __init__(self, path: str, memo_bytes: int = 64 << 20) -> None:
         with open(path, "rb") as file:
             model = Model.parse(file.read())
         self.tokenizer = build_tokenizer(model)
