@@ -18,9 +18,12 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 _RUN_OF_SPACE = re.compile(r" \s")
 _CUT = re.compile(r" (?=\S)")
-_MARKS = ".,"
 #: Letters below it have one lower-case form and are already composed.
 _LIMIT = "İ"
+_LETTERS = "[" + "".join(c for c in map(chr, range(ord(_LIMIT))) if c.isalpha()) + "]+"
+#: Letters with a mark or one line break behind them, and perhaps the first word of the next line.
+_PLAIN = re.compile(rf"({_LETTERS})([.,]?\n?)(?:(?<=\n)({_LETTERS})([.,]?))?")
+_MARKS = ["", ".", ",", "\n", ".\n", ",\n"]
 #: Longest word that is remembered, and the memory that an entry takes on average.
 _LONG, _ENTRY = 64, 200
 
@@ -31,18 +34,22 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class _Memo(dict):
-    """Ids by word, filled on first use; emptied when it holds about limit bytes.
+    """Ids by word, filled on first use, in up to about limit bytes.
 
+    When half of the memory is full, only words that are used again stay.
     Longer words than _LONG characters are encoded each time.
     """
 
     def __init__(self, encode, limit: int) -> None:
-        self.encode, self.limit = encode, limit // _ENTRY
+        self.encode, self.limit, self.older = encode, limit // _ENTRY // 2, {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
         if len(word) <= _LONG:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -63,25 +70,27 @@ class WordEncoder:
         byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         # The characters that stand for the bytes of each character below _LIMIT.
         self.stand_ins = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(ord(_LIMIT))}
-        self.letters = _Memo(self._letters, memo_bytes // 4 * 3)
-        self.words = _Memo(self._word, memo_bytes // 4)
+        self.letters = _Memo(self._letters, memo_bytes // 2)
+        self.words = _Memo(self._word, memo_bytes // 2)
         self.marks = {mark: self._whole(mark) for mark in _MARKS}
 
     def _whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _letters(self, word: str) -> bytes:
-        """A run of letters is one match of the split patterns, so the model alone decides."""
-        piece = (self.space + word).translate(self.stand_ins)
-        return pack_ids([token.id for token in self.tokenizer.model.tokenize(piece)])
+    def _letters(self, letters: str) -> bytes:
+        """Letters, with the space in front of them if there is one, match the split patterns as a whole."""
+        return pack_ids([token.id for token in self.tokenizer.model.tokenize(letters.translate(self.stand_ins))])
 
     def _word(self, word: str) -> bytes:
         """Ids of a word that follows a space."""
-        bare = word[:-1] if word[-1:] in self.marks else word
-        if bare.isalpha() and max(bare) < _LIMIT:
-            ids = self.letters[bare.lower() if self.lower else bare]
-            return ids if bare is word else ids + self.marks[word[-1]]
-        return self._whole(" " + word)
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            return self._whole(" " + word)
+        first, marks, second, last = plain.groups()
+        if self.lower:
+            first, second = first.lower(), second and second.lower()
+        ids = self.letters[self.space + first] + self.marks[marks]
+        return ids + self.letters[second] + self.marks[last] if second else ids
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text, packed; none for null."""
