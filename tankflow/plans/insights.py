@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tankflow.functions.parsing import whole_json_sql
+from tankflow.operators import samples as S
 from tankflow.operators.payloads import payload_ingest
 from tankflow.operators.phases import event_report, phase_summary
 from tankflow.plans import jobs
 from tankflow.plans import pipeline as P
 from tankflow.plans import runs as R
-from tankflow.plans.jobs_sql import DAILY_CALIBRATION_SQL, TANK_EVENT_REPORT_SQL
+from tankflow.plans.jobs_sql import DAILY_CALIBRATION_SQL, PAYLOAD_INGEST_SQL, SAMPLE_DEDUP_SQL, TANK_EVENT_REPORT_SQL
 from tankflow.session import accept_repeated_keys, fresh_folder, use_utc
 from tankflow.settings import DEFAULT_SETTINGS, ReportSettings
 from tankflow.sources.tables import Tables
@@ -268,3 +269,103 @@ SELECT d.tank, d.event_id, coalesce(others, 0) AS others, other_tank, other_even
   coalesce(epoch(b - a) / 60, 0) AS overlap_minutes, coalesce(minutes, 0) AS shared_minutes
 FROM d LEFT JOIN best USING (tank, event_id) LEFT JOIN shared USING (tank, event_id)
 """
+
+
+def refill_forecast(
+    spark: SparkSession, root: str, reorder_level: float = 20.0, settings: ReportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """When each reported tank will be down to ``reorder_level`` percent, from its use in the report's window.
+
+    Use is the level drawn per hour of the tank's draw-down phases.  A tank without use,
+    or with enough for over a year, has no due time; one at or below the level is due at once.
+    """
+    use_utc(spark)
+    t = Tables.load(spark, root)
+    levels = t.catalog.join(t.config, "tank", "left_semi").select("tank", F.col("level_tag").alias("tag"))
+    read = S.dedup_samples(S.type_samples(t.samples.join(levels, "tag", "left_semi")))
+    good = read.where(F.col("ts").between(F.lit(settings.span_start).cast("timestamp_ntz"), F.lit(settings.span_end).cast("timestamp_ntz")))
+    latest = good.where("quality <> 0 AND value IS NOT NULL").groupBy("tag").agg(
+        F.max("ts").alias("level_ts"), F.max_by("value", "ts").alias("level")
+    )
+    drawn = jobs.tank_event_report(spark, root, settings).where(
+        "event_type = 'Discharge' AND level_min IS NOT NULL AND level_max IS NOT NULL"
+    ).groupBy("tank").agg(F.sum("hours").alias("hours"), F.sum(F.expr("level_max - level_min")).alias("used"))
+    tanks = levels.join(latest, "tag").join(drawn, "tank", "left").selectExpr(
+        "tank", "level_ts", "level", "coalesce(hours, 0.0D) AS draw_hours", "try_divide(used, hours) AS use_per_hour"
+    )
+    left = f"IF(level <= {reorder_level}D, 0.0D, try_divide(level - {reorder_level}D, use_per_hour))"
+    return tanks.withColumn("hours_left", F.expr(left)).withColumn(
+        "refill_due", F.expr("IF(hours_left <= 8760, timestampadd(SECOND, CAST(floor(hours_left * 3600) AS INT), level_ts), NULL)")
+    )
+
+
+REFILL_FORECAST_SQL = f"""
+WITH d AS (
+  SELECT tank, sum(hours) AS hours, sum(level_max - level_min) AS used FROM ({TANK_EVENT_REPORT_SQL})
+  WHERE event_type = 'Discharge' AND level_min IS NOT NULL AND level_max IS NOT NULL GROUP BY tank
+),
+s AS (
+  SELECT tag, ts, value FROM ({SAMPLE_DEDUP_SQL}) WHERE quality <> 0 AND value IS NOT NULL
+    AND ts BETWEEN TIMESTAMP '2026-02-25 00:00:00' AND TIMESTAMP '2026-03-03 23:59:59'
+  QUALIFY row_number() OVER (PARTITION BY tag ORDER BY ts DESC) = 1
+),
+u AS (
+  SELECT c.tank, s.ts AS level_ts, s.value AS level, coalesce(d.hours, 0) AS draw_hours, d.used / nullif(d.hours, 0) AS use_per_hour
+  FROM tank_config JOIN tank_catalog c USING (tank) JOIN s ON s.tag = c.level_tag LEFT JOIN d ON d.tank = c.tank
+),
+h AS (SELECT *, CASE WHEN level <= 20 THEN 0 ELSE (level - 20) / nullif(use_per_hour, 0) END AS hours_left FROM u)
+SELECT *, CASE WHEN hours_left <= 8760 THEN level_ts + to_seconds(CAST(floor(hours_left * 3600) AS BIGINT)) END AS refill_due FROM h
+"""
+
+
+def fetch_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag and day, how the stored samples differ from the historian's own responses.
+
+    Each response row is held against the latest stored sample of its day that is not
+    later.  Bad-quality values count as missing on both sides.  Fetching a response again
+    changes nothing.
+    """
+    use_utc(spark)
+    t = Tables.load(spark, root)
+    known = ["IF(quality = 0, NULL, value) AS value", "IF(quality = 0, NULL, value_text) AS text"]
+    fetched = payload_ingest(t.payloads).where("ts IS NOT NULL").groupBy("tag", "ts").agg(
+        F.min_by(F.struct("value", "value_text", "quality"), F.struct("payload_id", "pos")).alias("r")
+    ).select("tag", "ts", "r.*").selectExpr("tag", "ts", *known)
+    stored = S.dedup_samples(S.type_samples(t.samples.join(t.payloads.select("tag"), "tag", "left_semi")))
+    # At the same second the stored sample comes first, so the response row sees it.
+    both = stored.selectExpr("tag", "ts", *known).selectExpr(
+        "tag", "ts", "0 AS side", "CAST(NULL AS DOUBLE) AS value", "CAST(NULL AS STRING) AS text", "struct(value, text) AS held"
+    ).unionByName(fetched.selectExpr("tag", "ts", "1 AS side", "value", "text", "NULL AS held"))
+    held = both.selectExpr(
+        "tag", "to_date(ts) AS day", "side", "value", "text",
+        "last_value(held) IGNORE NULLS OVER (PARTITION BY tag, to_date(ts) ORDER BY ts, side ROWS UNBOUNDED PRECEDING) AS held",
+    ).where("side = 1")
+    return held.groupBy("tag", "day").agg(*[F.expr(e) for e in [
+        "count(*) AS samples",
+        "count_if(text IS NOT NULL AND held.text IS NULL) AS not_stored",
+        "count_if(text IS NULL AND held.text IS NOT NULL) AS only_stored",
+        "count(value - held.value) AS compared",
+        "avg(abs(value - held.value)) AS mean_abs_diff", "max(abs(value - held.value)) AS max_abs_diff",
+        "count_if((value IS NULL OR held.value IS NULL) AND text <> held.text) AS text_diffs",
+    ]])
+
+
+FETCH_RECONCILE_SQL = f"""
+WITH r AS (
+  SELECT * FROM ({PAYLOAD_INGEST_SQL}) WHERE ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY tag, ts ORDER BY payload_id, pos) = 1
+),
+s AS (SELECT * FROM ({SAMPLE_DEDUP_SQL})),
+j AS (
+  SELECT r.tag, CAST(r.ts AS DATE) AS day,
+    CASE WHEN r.quality = 0 THEN NULL ELSE r.value END AS rv, CASE WHEN r.quality = 0 THEN NULL ELSE r.value_text END AS rt,
+    CASE WHEN s.quality <> 0 AND CAST(s.ts AS DATE) = CAST(r.ts AS DATE) THEN s.value END AS sv,
+    CASE WHEN s.quality <> 0 AND CAST(s.ts AS DATE) = CAST(r.ts AS DATE) THEN s.value_text END AS st
+  FROM r ASOF LEFT JOIN s ON r.tag = s.tag AND r.ts >= s.ts
+)
+SELECT tag, day, count(*) AS samples, count(*) FILTER (WHERE rt IS NOT NULL AND st IS NULL) AS not_stored,
+  count(*) FILTER (WHERE rt IS NULL AND st IS NOT NULL) AS only_stored, count(rv - sv) AS compared,
+  avg(abs(rv - sv)) AS mean_abs_diff, max(abs(rv - sv)) AS max_abs_diff,
+  count(*) FILTER (WHERE (rv IS NULL OR sv IS NULL) AND rt <> st) AS text_diffs
+FROM j GROUP BY tag, day
+"""

@@ -17,6 +17,8 @@ CASES = [
     (insights.phase_rate_outliers, insights.PHASE_RATE_OUTLIERS_SQL, ["tank", "event_id", "event_type"]),
     (insights.unload_overlaps, insights.UNLOAD_OVERLAPS_SQL, ["tank", "event_id"]),
     (insights.unload_occupancy, insights.UNLOAD_OCCUPANCY_SQL, ["hour"]),
+    (insights.refill_forecast, insights.REFILL_FORECAST_SQL, ["tank"]),
+    (insights.fetch_reconcile, insights.FETCH_RECONCILE_SQL, ["tag", "day"]),
 ]
 
 
