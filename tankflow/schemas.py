@@ -57,12 +57,15 @@ TANK_CONFIG = _schema(
 
 TANK_FACTORS = _schema(("tank", StringType()), ("factor", DoubleType()))
 
+TAG_SITES = _schema(("tag", StringType()), ("site", StringType()), ("plant_code", IntegerType()))
+
 TABLES = {
     "tag_samples": TAG_SAMPLES,
     "tag_payloads": TAG_PAYLOADS,
     "tank_catalog": TANK_CATALOG,
     "tank_config": TANK_CONFIG,
     "tank_factors": TANK_FACTORS,
+    "tag_sites": TAG_SITES,
 }
 
 # Per-tank readings, the input of the transformation.
@@ -110,6 +113,6 @@ CALIBRATION_COLUMNS = [column.split()[0] for column in CALIBRATION_DDL.split(",
 
 __all__ = [
     "BooleanType", "TAG_SAMPLES", "TAG_PAYLOADS", "TANK_CATALOG", "TANK_CONFIG",
-    "TANK_FACTORS", "TABLES", "READINGS", "READING_COLUMNS", "REPORT_COLUMNS",
+    "TANK_FACTORS", "TAG_SITES", "TABLES", "READINGS", "READING_COLUMNS", "REPORT_COLUMNS",
     "REPORT_DISPLAY_NAMES", "CALIBRATION_COLUMNS", "REPORT_DDL", "CALIBRATION_DDL",
 ]

@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLE_NAMES = ["tag_samples", "tag_payloads", "tank_catalog", "tank_config", "tank_factors"]
+TABLE_NAMES = ["tag_samples", "tag_payloads", "tank_catalog", "tank_config", "tank_factors", "tag_sites"]
 
 
 def data_dir() -> str:
