@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tankflow.plans import jobs
@@ -30,3 +32,19 @@ def test_time_filter_reaches_the_scan(spark, small_root):
 def test_position_alignment_reads_samples_once(spark, small_root):
     plan = _plan(jobs.position_aligned_readings(spark, small_root))
     assert sum("FileScan parquet" in line and "time_stamp" in line for line in plan.splitlines()) == 1
+
+
+# Jobs on long series, and how often each may scan the samples.
+SERIES = {
+    jobs.filled_readings: 2,
+}
+
+
+@pytest.mark.parametrize("job", SERIES, ids=lambda job: job.__name__)
+def test_long_series_are_built_once_and_stay_in_place(spark, small_root, job):
+    lines = _plan(job(spark, small_root)).splitlines()
+    # Readings are far more than the samples behind them: none is dealt out by its position.
+    assert not [x for x in lines if "Exchange hashpartitioning" in x and re.search(r"\bpos#", x)]
+    # Spark merges no partitions of the runs, whose rows multiply afterwards.
+    assert any("REPARTITION_BY_NUM" in x for x in lines)
+    assert sum("FileScan parquet" in x and "time_stamp" in x for x in lines) <= SERIES[job]
