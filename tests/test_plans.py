@@ -37,6 +37,7 @@ def test_position_alignment_reads_samples_once(spark, small_root):
 # Jobs on long series, and how often each may scan the samples.
 SERIES = {
     jobs.filled_readings: 2,
+    jobs.phase_summary: 2,
 }
 
 
