@@ -38,6 +38,7 @@ def test_position_alignment_reads_samples_once(spark, small_root):
 SERIES = {
     jobs.filled_readings: 2,
     jobs.phase_summary: 2,
+    jobs.raw_mode_event_report: 3,
 }
 
 
