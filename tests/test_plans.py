@@ -39,6 +39,7 @@ SERIES = {
     jobs.filled_readings: 2,
     jobs.phase_summary: 2,
     jobs.raw_mode_event_report: 3,
+    jobs.tank_event_report: 2,
 }
 
 
