@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tankflow.functions.parsing import whole_json_sql
 from tankflow.operators import samples as S
 from tankflow.operators.payloads import payload_ingest
-from tankflow.operators.phases import event_report, phase_summary
+from tankflow.operators.phases import audited_phases, event_report, phase_summary
 from tankflow.plans import jobs
 from tankflow.plans import pipeline as P
 from tankflow.plans import runs as R
@@ -134,11 +134,10 @@ FROM h
 """
 
 
-def _series_and_report(spark: SparkSession, root: str, settings: ReportSettings) -> tuple[DataFrame, DataFrame]:
+def _good_series(spark: SparkSession, root: str, settings: ReportSettings) -> tuple[DataFrame, Tables]:
     use_utc(spark)
     tables = Tables.load(spark, root)
-    series = P.good_series(R.lab_runs(tables, settings))
-    return series, event_report(phase_summary(series), tables.factors, settings, extra=["run"])
+    return P.good_series(R.lab_runs(tables, settings)), tables
 
 
 def stock_balance(spark: SparkSession, root: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -147,24 +146,21 @@ def stock_balance(spark: SparkSession, root: str, settings: ReportSettings = DEF
     The three changes add up to closing minus opening mass; the quantities that the
     report states for the day stand beside them.
     """
-    series, report = _series_and_report(spark, root, settings)
-    steps = series.selectExpr(
-        "tank", "run", "pos", "kilos", "pump",
-        "lead(kilos) OVER (PARTITION BY tank, run ORDER BY pos) - kilos AS change",
-    ).where("kilos IS NOT NULL")
-    days = steps.groupBy("tank", "run").agg(*[F.expr(e) for e in [
-        "min_by(kilos, pos) AS opening_kg", "max_by(kilos, pos) AS closing_kg",
-        "coalesce(sum(change) FILTER (WHERE pump = 1), 0.0D) AS unload_change_kg",
-        "coalesce(sum(change) FILTER (WHERE pump = 0), 0.0D) AS discharge_change_kg",
-        "coalesce(sum(change) FILTER (WHERE pump IS NULL OR pump NOT IN (0, 1)), 0.0D) AS other_change_kg",
-    ]])
-    stated = report.groupBy("tank", "run").agg(*[
-        F.expr(f"1000 * sum(quantity) FILTER (WHERE event_type = '{kind}') AS {name}")
-        for kind, name in [("Unloading", "reported_unload_kg"), ("Discharge", "reported_discharge_kg")]
+    series, tables = _good_series(spark, root, settings)
+    steps = series.selectExpr("*", "lead(kilos) OVER (PARTITION BY tank, run ORDER BY pos) - kilos AS change")
+    known = "FILTER (WHERE kilos IS NOT NULL)"
+    phases = phase_summary(steps, others=True, more=[
+        f"min(struct(pos, kilos)) {known} AS opening", f"max(struct(pos, kilos)) {known} AS closing", "sum(change) AS change",
     ])
-    return days.join(stated, ["tank", "run"], "left").withColumnRenamed("run", "day").fillna(
-        0.0, ["reported_unload_kg", "reported_discharge_kg"]
-    )
+    measured = audited_phases(phases, tables.factors, settings, extra=["run", "opening", "closing", "change"])
+    return measured.groupBy("tank", F.col("run").alias("day")).agg(*[F.expr(e) for e in [
+        "min(opening).kilos AS opening_kg", "max(closing).kilos AS closing_kg",
+        "coalesce(sum(change) FILTER (WHERE event_type = 'Unloading'), 0.0D) AS unload_change_kg",
+        "coalesce(sum(change) FILTER (WHERE event_type = 'Discharge'), 0.0D) AS discharge_change_kg",
+        "coalesce(sum(change) FILTER (WHERE event_type IS NULL), 0.0D) AS other_change_kg",
+        *[f"coalesce(1000 * sum(quantity) FILTER (WHERE drop_reason IS NULL AND event_type = '{kind}'), 0.0D) AS {name}"
+          for kind, name in [("Unloading", "reported_unload_kg"), ("Discharge", "reported_discharge_kg")]],
+    ]]).where("opening_kg IS NOT NULL")
 
 
 def product_movements(spark: SparkSession, root: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -172,15 +168,13 @@ def product_movements(spark: SparkSession, root: str, settings: ReportSettings =
 
     A phase's product is the first code its tank reports in it, null if there is none.
     """
-    series, report = _series_and_report(spark, root, settings)
-    kind = "CASE pump WHEN 1 THEN 'Unloading' WHEN 0 THEN 'Discharge' END AS event_type"
-    phases = series.selectExpr("tank", "event_id", "pos", "gcas", "density", kind).groupBy(
-        "tank", "event_id", "event_type"
-    ).agg(*[F.expr(e) for e in [
-        r"min_by(gcas, pos) FILTER (WHERE gcas RLIKE '\\S') AS product",
-        "sum(density) AS density_sum", "count(density) AS density_count",
-    ]])
-    moved = report.select("tank", "event_id", "event_type", "quantity").join(phases, ["tank", "event_id", "event_type"])
+    series, tables = _good_series(spark, root, settings)
+    sums = {
+        "product": r"min_by(gcas, pos) FILTER (WHERE gcas RLIKE '\\S')",
+        "density_sum": "sum(density)", "density_count": "count(density)",
+    }
+    phases = phase_summary(series, more=[f"{sql} AS {name}" for name, sql in sums.items()])
+    moved = event_report(phases, tables.factors, settings, extra=[*sums])
     return moved.groupBy("product", F.to_date("event_id").alias("day")).agg(*[F.expr(e) for e in [
         "count(DISTINCT tank) AS tanks",
         "count_if(event_type = 'Unloading') AS unloadings", "count_if(event_type = 'Discharge') AS discharges",

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tankflow.plans import jobs
+from tankflow.plans import insights, jobs
 
 PLANS = ["tank_event_report", "raw_mode_event_report", "lab_readings", "interpolated_readings", "daily_calibration"]
 
@@ -40,6 +40,8 @@ SERIES = {
     jobs.phase_summary: 2,
     jobs.raw_mode_event_report: 3,
     jobs.tank_event_report: 2,
+    insights.stock_balance: 2,
+    insights.product_movements: 2,
 }
 
 
