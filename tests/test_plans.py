@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tankflow.plans import insights, jobs
+from tankflow.plans import insights, jobs, watch
 
 PLANS = ["tank_event_report", "raw_mode_event_report", "lab_readings", "interpolated_readings", "daily_calibration"]
 
@@ -42,6 +42,7 @@ SERIES = {
     jobs.tank_event_report: 2,
     insights.stock_balance: 2,
     insights.product_movements: 2,
+    watch.slow_loss_rates: 3,
 }
 
 
