@@ -43,6 +43,7 @@ SERIES = {
     insights.stock_balance: 2,
     insights.product_movements: 2,
     watch.slow_loss_rates: 3,
+    jobs.interpolated_readings: 1,
 }
 
 
