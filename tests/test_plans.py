@@ -44,6 +44,7 @@ SERIES = {
     insights.product_movements: 2,
     watch.slow_loss_rates: 3,
     jobs.interpolated_readings: 1,
+    jobs.phase_measures: 2,
 }
 
 
