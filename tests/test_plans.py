@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tankflow.plans import insights, jobs, watch
+from tankflow.plans import insights, jobs, plants, watch
 
 PLANS = ["tank_event_report", "raw_mode_event_report", "lab_readings", "interpolated_readings", "daily_calibration"]
 
@@ -45,6 +45,7 @@ SERIES = {
     watch.slow_loss_rates: 3,
     jobs.interpolated_readings: 1,
     jobs.phase_measures: 2,
+    plants.plant_daily_overview: 4,
 }
 
 
