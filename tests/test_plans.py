@@ -46,6 +46,7 @@ SERIES = {
     jobs.interpolated_readings: 1,
     jobs.phase_measures: 2,
     plants.plant_daily_overview: 4,
+    jobs.span_event_report: 2,
 }
 
 
