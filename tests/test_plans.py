@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tankflow.plans import insights, jobs, plants, watch
+from tankflow.plans import daily, insights, jobs, plants, watch
 
 PLANS = ["tank_event_report", "raw_mode_event_report", "lab_readings", "interpolated_readings", "daily_calibration"]
 
@@ -47,6 +47,7 @@ SERIES = {
     jobs.phase_measures: 2,
     plants.plant_daily_overview: 4,
     jobs.span_event_report: 2,
+    daily.report_backfill: 2,
 }
 
 
