@@ -59,3 +59,15 @@ def test_long_series_are_built_once_and_stay_in_place(spark, small_root, job):
     # Spark merges no partitions of the runs, whose rows multiply afterwards.
     assert any("REPARTITION_BY_NUM" in x for x in lines)
     assert sum("FileScan parquet" in x and "time_stamp" in x for x in lines) <= SERIES[job]
+
+
+def test_each_known_point_is_found_once(spark, small_root):
+    lines = _plan(jobs.phase_summary(spark, small_root)).splitlines()
+    # Seven filled signals and a few other columns, however often the formulas name them.
+    assert max(line.count("windowspecdefinition") for line in lines) < 10
+
+
+def test_held_samples_are_narrow_when_runs_are_dealt_out(spark, small_root):
+    lines = jobs.lab_readings(spark, small_root)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = next(k for k, line in enumerate(lines) if "RepartitionByExpression" in line)
+    assert "named_struct(reading" in lines[dealt + 1]
