@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tankflow.operators.catalog import matchable_roles
 from tankflow.operators.samples import type_samples
 from tankflow.plans import pipeline as P
-from tankflow.plans.daily import recompute_runs, samples_of_runs, tank_tags, touched_runs
+from tankflow.plans.daily import recompute_runs, tank_tags, touched_runs
 from tankflow.plans.jobs_sql import ROLES_CTE, TYPED_SAMPLES_CTE
 from tankflow.plans.runs import lab_runs
 from tankflow.plans.storage import sample_store
@@ -214,8 +214,7 @@ def calibration_stream(tables: Tables, store: str, settings: ReportSettings = DE
     """The daily calibration kept per tank-day (``run`` is the calibration day)."""
 
     def build(subset: Tables, runs: DataFrame) -> DataFrame:
-        scoped = subset.with_samples(samples_of_runs(subset.samples, runs, subset))
-        rows = P.calibration_rows(lab_runs(scoped, settings, daily=True, only_eligible=True))
+        rows = P.calibration_rows(lab_runs(subset, settings, daily=True, only_runs=runs))
         return rows.withColumn("run", F.col("day")).join(runs, ["tank", "run"], "left_semi")
 
     return TankDayStream(tables, store, build, CALIBRATION_DDL)

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
-from tankflow.plans import daily, insights, jobs, plants, watch
+from tankflow.operators.grid import RunFrame
+from tankflow.plans import daily, insights, jobs, plants, runs, watch
+from tankflow.settings import DEFAULT_SETTINGS
+from tankflow.sources.tables import Tables
 
 PLANS = ["tank_event_report", "raw_mode_event_report", "lab_readings", "interpolated_readings", "daily_calibration"]
 
@@ -71,3 +74,9 @@ def test_held_samples_are_narrow_when_runs_are_dealt_out(spark, small_root):
     lines = jobs.lab_readings(spark, small_root)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     dealt = next(k for k, line in enumerate(lines) if "RepartitionByExpression" in line)
     assert "named_struct(reading" in lines[dealt + 1]
+
+
+def test_times_of_other_tags_are_not_parsed_for_extra_pumps(spark, small_root):
+    tables, frame = Tables.load(spark, small_root), RunFrame.daily_runs(DEFAULT_SETTINGS)
+    plan = _plan(runs.pump_samples(tables, frame, runs.report_config(tables)))
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
