@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
@@ -80,3 +81,16 @@ def test_times_of_other_tags_are_not_parsed_for_extra_pumps(spark, small_root):
     tables, frame = Tables.load(spark, small_root), RunFrame.daily_runs(DEFAULT_SETTINGS)
     plan = _plan(runs.pump_samples(tables, frame, runs.report_config(tables)))
     assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
+def test_samples_stay_in_place_when_few_runs_are_built(spark, small_root):
+    tables = Tables.load(spark, small_root)
+    some = spark.createDataFrame([("100003E", date(2026, 2, 27))], "tank string, run date")
+    # Even if the list of runs is too long for Spark to send it by itself.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(daily.recompute_runs(tables, some, DEFAULT_SETTINGS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"Exchange hashpartitioning\((tag|_day)#", plan)
