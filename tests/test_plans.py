@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from tankflow.operators import series
 from tankflow.operators.grid import RunFrame
 from tankflow.plans import daily, insights, jobs, plants, runs, watch
 from tankflow.settings import DEFAULT_SETTINGS
@@ -94,3 +95,20 @@ def test_samples_stay_in_place_when_few_runs_are_built(spark, small_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not re.search(r"Exchange hashpartitioning\((tag|_day)#", plan)
+
+
+# Jobs whose tasks keep their size when there are more tanks.
+GROWING = [
+    jobs.tank_event_report,
+]
+
+
+def _run_partitions(df) -> list[int]:
+    """Into how many partitions each series of the plan is dealt out."""
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\([^\n]*, (\d+)\), REPARTITION_BY_NUM", _plan(df))]
+
+
+@pytest.mark.parametrize("job", GROWING, ids=lambda job: job.__name__)
+def test_more_rows_are_dealt_out_to_more_tasks(spark, small_root, monkeypatch, job):
+    monkeypatch.setattr(series, "TASK_ROWS", 100)
+    assert min(_run_partitions(job(spark, small_root))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
