@@ -100,6 +100,7 @@ def test_samples_stay_in_place_when_few_runs_are_built(spark, small_root):
 # Jobs whose tasks keep their size when there are more tanks.
 GROWING = [
     jobs.tank_event_report,
+    jobs.raw_mode_event_report,
 ]
 
 
