@@ -101,6 +101,7 @@ def test_samples_stay_in_place_when_few_runs_are_built(spark, small_root):
 GROWING = [
     jobs.tank_event_report,
     jobs.raw_mode_event_report,
+    watch.slow_loss_rates,
 ]
 
 
