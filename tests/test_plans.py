@@ -102,6 +102,7 @@ GROWING = [
     jobs.tank_event_report,
     jobs.raw_mode_event_report,
     watch.slow_loss_rates,
+    jobs.interpolated_readings,
 ]
 
 
