@@ -101,6 +101,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, memo_bytes: int = 64 << 20) -> WordEncoder:
     """The encoder of this Python worker, kept from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(path, memo_bytes)

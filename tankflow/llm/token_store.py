@@ -25,6 +25,8 @@ from tankflow.llm.encoding import pack_ids, word_encoder
 from tankflow.llm.perfect_hash import PerfectHash
 
 SHARD_IDS = 400_000
+#: Memory for words whose ids are known: with less, words that come back are encoded again and again.
+MEMO_BYTES = 256 << 20
 _SHARDS = (
     "part int, shard int, first_id long, last_id long, n_ids long, width int, ids binary, doc_ids binary, ends binary,"
     " sizes binary, taken binary, fingerprints binary, before binary, places binary"
@@ -104,7 +106,7 @@ def write_store(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), pack_ids([end_id])
+        encoder, end = word_encoder(tokenizer, MEMO_BYTES), pack_ids([end_id])
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         part, number = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []

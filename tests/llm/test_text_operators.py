@@ -128,6 +128,15 @@ def test_token_store_round_trip(spark, documents, empty, scratch):
     assert token_store.read_store(spark, f"{scratch}/empty").count() == 0
 
 
+def test_token_store_remembers_the_words_of_a_large_vocabulary():
+    memo, encoded = WordEncoder(BYTES, token_store.MEMO_BYTES).words, []
+    memo.encode = lambda word: encoded.append(word) or b""
+    for _ in range(2):
+        for number in range(300_000):
+            memo[str(number)]
+    assert len(encoded) == 300_000
+
+
 def test_token_store_lookup_reads_only_wanted_shards(spark, scratch):
     rows = [(2 * i, f"text number {i} of the store") for i in range(300)] + [(40, "a copy of the id")]
     path = f"{scratch}/lookup"
