@@ -103,6 +103,7 @@ GROWING = [
     jobs.raw_mode_event_report,
     watch.slow_loss_rates,
     jobs.interpolated_readings,
+    jobs.phase_measures,
 ]
 
 
