@@ -104,6 +104,7 @@ GROWING = [
     watch.slow_loss_rates,
     jobs.interpolated_readings,
     jobs.phase_measures,
+    plants.plant_daily_overview,
 ]
 
 
