@@ -105,6 +105,7 @@ GROWING = [
     jobs.interpolated_readings,
     jobs.phase_measures,
     plants.plant_daily_overview,
+    jobs.span_event_report,
 ]
 
 
