@@ -106,6 +106,7 @@ GROWING = [
     jobs.phase_measures,
     plants.plant_daily_overview,
     jobs.span_event_report,
+    daily.report_backfill,
 ]
 
 
