@@ -119,3 +119,10 @@ def _run_partitions(df) -> list[int]:
 def test_more_rows_are_dealt_out_to_more_tasks(spark, small_root, monkeypatch, job):
     monkeypatch.setattr(series, "TASK_ROWS", 100)
     assert min(_run_partitions(job(spark, small_root))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_rows_are_dealt_out_to_more_tasks_in_a_refresh(spark, small_root, monkeypatch):
+    monkeypatch.setattr(series, "TASK_ROWS", 100)
+    some = spark.createDataFrame([("100003E", date(2026, 2, 27))], "tank string, run date")
+    plan = daily.recompute_runs(Tables.load(spark, small_root), some, DEFAULT_SETTINGS)
+    assert min(_run_partitions(plan)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
