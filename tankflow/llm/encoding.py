@@ -21,11 +21,14 @@ _CUT = re.compile(r" (?=\S)")
 #: Letters below it have one lower-case form and are already composed.
 _LIMIT = "İ"
 _LETTERS = "[" + "".join(c for c in map(chr, range(ord(_LIMIT))) if c.isalpha()) + "]+"
-#: Letters with a mark or one line break behind them, and perhaps the first word of the next line.
-_PLAIN = re.compile(rf"({_LETTERS})([.,]?\n?)(?:(?<=\n)({_LETTERS})([.,]?))?")
-_MARKS = ["", ".", ",", "\n", ".\n", ",\n"]
+#: ASCII marks but the apostrophe, which the split patterns may take together with letters.
+_MARKS = r"[!-&(-/:-@\[-`{-~]*"
+#: Letters with marks or one line break behind them, and perhaps the first word of the next line.
+_PLAIN = re.compile(rf"({_LETTERS})({_MARKS}\n?)(?:(?<=\n)({_LETTERS})({_MARKS}))?")
 #: Longest word that is remembered, and the memory that an entry takes on average.
 _LONG, _ENTRY = 64, 200
+#: Memory for the known words of a large vocabulary: with less, words that come back are encoded again and again.
+MEMO_BYTES = 256 << 20
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -72,7 +75,7 @@ class WordEncoder:
         self.stand_ins = {c: byte_level.pre_tokenize_str(chr(c))[0][0] for c in range(ord(_LIMIT))}
         self.letters = _Memo(self._letters, memo_bytes // 2)
         self.words = _Memo(self._word, memo_bytes // 2)
-        self.marks = {mark: self._whole(mark) for mark in _MARKS}
+        self.marks = _Memo(self._whole, memo_bytes // 64)
 
     def _whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tankflow.llm.blocks import text_blocks
-from tankflow.llm.encoding import pack_ids, word_encoder
+from tankflow.llm.encoding import MEMO_BYTES, pack_ids, word_encoder
 
 Piece = tuple[int, int, int]  # document, first token, tokens
 
@@ -153,7 +153,7 @@ def pack_documents(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), pack_ids([end_id])
+        encoder, end = word_encoder(tokenizer, MEMO_BYTES), pack_ids([end_id])
         sequence_id = TaskContext.get().partitionId() << 33
         keys, ids, held = [], [], 0
 

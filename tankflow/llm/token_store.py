@@ -21,12 +21,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tankflow.llm.blocks import text_blocks
-from tankflow.llm.encoding import pack_ids, word_encoder
+from tankflow.llm.encoding import MEMO_BYTES, pack_ids, word_encoder
 from tankflow.llm.perfect_hash import PerfectHash
 
 SHARD_IDS = 400_000
-#: Memory for words whose ids are known: with less, words that come back are encoded again and again.
-MEMO_BYTES = 256 << 20
 _SHARDS = (
     "part int, shard int, first_id long, last_id long, n_ids long, width int, ids binary, doc_ids binary, ends binary,"
     " sizes binary, taken binary, fingerprints binary, before binary, places binary"

@@ -82,6 +82,23 @@ def test_encoder_equals_library(path):
         assert encoder.encode(text) == pack_ids(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_marks_behind_words_do_not_slow_the_encoder(path):
+    encoder = WordEncoder(path, memo_bytes=20_000)
+    pick = random.Random(5)
+    marks = [*"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~", "<|", "|>", ""]
+    words = [
+        "".join([pick.choice(["Word", "été", "endoftext"]), *pick.choices(marks, k=pick.randint(0, 4)), pick.choice(["", "\n", "\nnext?!"])])
+        for _ in range(3000)
+    ]
+    text, whole = " ".join(words), []
+    expected = pack_ids(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+    encode = encoder._whole
+    encoder._whole = lambda part: whole.append(part) or encode(part)
+    assert encoder.encode(text) == expected
+    assert whole == words[:1]
+
+
 def test_chunked_counts_equal_whole():
     tokenizer = Tokenizer.from_file(BYTES)
     pick = random.Random(6)
