@@ -126,3 +126,11 @@ def test_more_rows_are_dealt_out_to_more_tasks_in_a_refresh(spark, small_root, m
     some = spark.createDataFrame([("100003E", date(2026, 2, 27))], "tank string, run date")
     plan = daily.recompute_runs(Tables.load(spark, small_root), some, DEFAULT_SETTINGS)
     assert min(_run_partitions(plan)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_times_of_other_tags_are_not_parsed_when_few_runs_are_built(spark, small_root):
+    some = spark.createDataFrame([("100003E", date(2026, 2, 27))], "tank string, run date")
+    tables, frame = Tables.load(spark, small_root), RunFrame.daily_runs(DEFAULT_SETTINGS)
+    pumps = runs.pump_samples(tables, frame, runs.report_config(tables))
+    filters = re.findall(r"\n[ :+-]*Filter [^\n]*time_stamp[^\n]*", _plan(runs.samples_of_runs(pumps, some)))
+    assert filters and not any("make_timestamp" in test for test in filters)
